@@ -3,7 +3,9 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
 
 from panelcast.defaults import FORECAST_MONTH
 from panelcast.filesystem import Location
@@ -24,6 +26,7 @@ from panelcast.plans import (
 from panelcast.runtime import build_session
 from panelcast.sources.csv import MissingColumnsError
 from panelcast.sources.tables import ParquetTable
+from panelcast.sources.versions import obsolete_versions
 from panelcast.streaming import late_reports, sales, scoring
 
 JOBS = (
@@ -32,6 +35,7 @@ JOBS = (
     inspection.missing_values_per_row,
     inspection.sales_preview,
     inspection.grid_sizes,
+    inspection.activity_spans,
     inspection.approx_grid_sizes,
     inspection.approx_units_quantiles,
     inspection.forecast_pair_coverage,
@@ -58,6 +62,7 @@ JOBS = (
     features.past_only_encodings,
     features.out_of_fold_encodings,
     features.forecast_pair_encodings,
+    features.pair_encodings,
     features.build_train_features,
     features.build_forecast_features,
     features.standardized_features,
@@ -120,37 +125,49 @@ _OPTIONS = {
 }
 
 
+def _run_job(spark: SparkSession, job: Callable, result: str | None, **options) -> None:
+    rows = job(spark, **options)
+    if result:
+        table = ParquetTable(Location(spark, result), rows.schema)
+        table.replace(rows)
+        rows = table.read()
+    rows.show(truncate=40)
+
+
+def _list_obsolete(spark: SparkSession, output_dir: str) -> None:
+    """Print the folders of replaced and abandoned versions, which are safe to remove."""
+    for version in obsolete_versions(Location(spark, output_dir)):
+        print(version.path)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """One subcommand per job, with those options that the job has."""
     parser = argparse.ArgumentParser(prog="panelcast", description="Monthly demand forecasting.")
-    commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for job in JOBS:
-        description = inspect.getdoc(job)
-        command = commands.add_parser(
-            job.__name__, help=description.splitlines()[0], description=description
-        )
-        command.set_defaults(job=job)
+    commands = parser.add_subparsers(title="jobs", dest="name", metavar="JOB", required=True)
+
+    def add_command(name: str, function: Callable) -> argparse.ArgumentParser:
+        purpose = inspect.getdoc(function)
+        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
         for parameter, (flag, settings) in _OPTIONS.items():
-            if parameter in inspect.signature(job).parameters:
+            if parameter in inspect.signature(function).parameters:
                 command.add_argument(flag, dest=parameter, **settings)
+        return command
+
+    for job in JOBS:
+        command = add_command(job.__name__, job)
         command.add_argument("--result", help="folder in which to store the job's result as well")
+        command.set_defaults(run=_run_job, job=job)
+    add_command("list_obsolete", _list_obsolete).set_defaults(run=_list_obsolete)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job and print the first rows of its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, result_dir = options.pop("job"), options.pop("result")
+    run, title = options.pop("run"), f"panelcast {options.pop('name')}"
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-
-    spark = build_session(f"panelcast {job.__name__}")
     try:
-        rows = job(spark, **options)
+        run(build_session(title), **options)
     except (FileNotFoundError, MissingColumnsError) as problem:
-        raise SystemExit(f"panelcast {job.__name__}: {problem}") from problem
-    if result_dir:
-        result = ParquetTable(Location(spark, result_dir), rows.schema)
-        result.replace(rows)
-        rows = result.read()
-    rows.show()
+        raise SystemExit(f"{title}: {problem}") from problem

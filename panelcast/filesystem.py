@@ -27,11 +27,12 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
-    def children(self) -> list["Location"]:
+    def children(self, folders_only: bool = False) -> list["Location"]:
         """The entries of this folder in name order; none if the folder is missing."""
         system, path = self._resolve()
         entries = system.listStatus(path) if system.exists(path) else []
-        return [self / name for name in sorted(entry.getPath().getName() for entry in entries)]
+        wanted = (entry for entry in entries if not folders_only or entry.isDirectory())
+        return [self / name for name in sorted(entry.getPath().getName() for entry in wanted)]
 
     def read_text(self) -> str:
         system, path = self._resolve()
@@ -39,7 +40,7 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
 
     def create(self, text: str = "", followed_by: Iterable["Location"] = ()) -> None:
-        """Write a new file: ``text``, then the bytes of other files. An existing file is an error."""
+        """Write this file, which must be new: ``text``, then the bytes of other files."""
         system, path = self._resolve()
         copy = self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
         with closing(system.create(path, False)) as target:

@@ -50,5 +50,5 @@ def words(text: Column) -> Column:
 
 
 def terms(text: Column, containing: str = LATIN_LETTER) -> Column:
-    """The words of lower-case ``text`` that contain a match, by default brands and media formats."""
+    """The words of lower-case ``text`` that contain a match, by default a Latin letter."""
     return F.filter(words(text), lambda word: word.rlike(containing))

@@ -28,7 +28,7 @@ def nan_to_null(value: Column) -> Column:
 
 
 def counted_units(units: Column, clamped: bool) -> Column:
-    """What a daily count adds to its month: nothing if it is missing, and no more than the clamp."""
+    """What a daily count adds to its month: nothing if it is missing."""
     known = or_zero(nan_to_null(units))
     return clamp(known) if clamped else known
 

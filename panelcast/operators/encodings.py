@@ -1,7 +1,8 @@
 """Mean encodings: a shop, item or category is represented by the mean target of its rows.
 
-Each encoder aggregates the panel's rows to one small table per key and attaches that to the
-panel's factors. A window over the key would put a whole shop or category into one task.
+A window over the key would put a whole shop or category into one task. Instead, each encoder makes
+one small table per key and attaches it to the panel's factors. Most rows need not even be produced
+for that: an item has one row per shop of its month, a shop one per item, and their sums are known.
 """
 
 from collections.abc import Callable, Sequence
@@ -10,64 +11,90 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import ENCODING_FOLDS, PRIOR
-from panelcast.operators.folds import GridOrder
+from panelcast.operators.folds import Folds, GridOrder
+from panelcast.operators.joins import broadcast_if_small
 from panelcast.operators.panel import Panel
 from panelcast.runtime import checkpoint, map_concurrently
-from panelcast.schemas import FOLD, MONTH, ROW_COUNT, TARGET, encoding_name
-
-
-def _totals(rows: DataFrame, *keys: str) -> DataFrame:
-    return rows.groupBy(*keys).agg(F.sum(TARGET).alias(TARGET), F.count("*").alias(ROW_COUNT))
-
-
-def _table_per_key(
-    panel: Panel, keys: Sequence[str], build: Callable[[str], DataFrame]
-) -> dict[str, DataFrame]:
-    spark = panel.shops.sparkSession
-    tables = map_concurrently(spark, lambda key: checkpoint(build(key)), keys)
-    return dict(zip(keys, tables, strict=True))
+from panelcast.schemas import (
+    FOLD,
+    ITEM_TOTAL,
+    MONTH,
+    ROW_COUNT,
+    SHOP,
+    SHOP_TOTAL,
+    TARGET,
+    encoding_name,
+)
+
+
+def _subtotals(panel: Panel, order: GridOrder, key: str) -> DataFrame:
+    """The panel's rows in runs of one key and month, each with its summed target and row count."""
+    if key == SHOP:
+        runs, total, length = panel.shop_months(), SHOP_TOTAL, "items"
+    else:
+        runs, total, length = panel.item_months(), ITEM_TOTAL, "shops"
+    sums = F.col(total).alias(TARGET), F.col(length).alias(ROW_COUNT)
+    return runs.join(order.months(), MONTH).select(key, MONTH, *sums)
+
+
+def _fold_subtotals(panel: Panel, order: GridOrder, folds: Folds, key: str) -> DataFrame:
+    """Subtotals with their fold. Only the few months that a fold begins in are read row by row."""
+    whole = _subtotals(panel.months(~folds.splits_month()), order, key)
+    split = folds.rows_of(panel.months(folds.splits_month()))
+    return whole.select(key, folds.of_month().alias(FOLD), TARGET, ROW_COUNT).union(
+        split.select(key, FOLD, TARGET, F.lit(1))
+    )
+
+
+def _attach_tables(
+    panel: Panel, keys: Sequence[str], build: Callable[[str], DataFrame], *more_keys: str
+) -> Panel:
+    def stored(key: str) -> DataFrame:
+        return broadcast_if_small(checkpoint(build(key)))
+
+    tables = map_concurrently(panel.shops.sparkSession, stored, keys)
+    for key, table in zip(keys, tables, strict=True):
+        panel = panel.attach(table, [key, *more_keys])
+    return panel
 
 
 def encode_by_group_mean(panel: Panel, keys: Sequence[str]) -> DataFrame:
     """The panel's rows, with each key's mean target over all rows, the row's own included."""
     panel = panel.checkpointed()
-    rows = panel.rows()
+    order = GridOrder.of_panel(panel)
 
     def means(key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.avg(TARGET).alias(encoding_name(key)))
+        mean = F.sum(TARGET) / F.sum(ROW_COUNT)
+        return _subtotals(panel, order, key).groupBy(key).agg(mean.alias(encoding_name(key)))
 
-    for key, table in _table_per_key(panel, keys, means).items():
-        panel = panel.attach(table, [key])
-    return panel.rows()
+    return _attach_tables(panel, keys, means).rows()
 
 
 def encode_from_past(panel: Panel, keys: Sequence[str], prior: float = PRIOR) -> DataFrame:
     """The panel's rows, with each key's mean target in strictly earlier months, or ``prior``."""
     panel = panel.checkpointed()
-    rows = panel.rows()
+    order = GridOrder.of_panel(panel)
 
     def means(key: str) -> DataFrame:
         past = Window.partitionBy(key).orderBy(MONTH).rowsBetween(Window.unboundedPreceding, -1)
-        mean = F.sum(TARGET).over(past) / F.sum(ROW_COUNT).over(past)
+        mean = F.sum(F.sum(TARGET)).over(past) / F.sum(F.sum(ROW_COUNT)).over(past)
         encoding = F.coalesce(mean, F.lit(prior)).alias(encoding_name(key))
-        return _totals(rows, key, MONTH).select(key, MONTH, encoding)
+        return _subtotals(panel, order, key).groupBy(key, MONTH).agg(encoding)
 
-    for key, table in _table_per_key(panel, keys, means).items():
-        panel = panel.attach(table, [key, MONTH])
-    return panel.rows()
+    return _attach_tables(panel, keys, means, MONTH).rows()
 
 
-def _means_outside_each_fold(folds: int) -> Column:
-    """Aggregates totals by fold to an array whose entry f is the mean of all folds but f."""
+def _means_outside_each_fold(fold_count: int) -> Column:
+    """Aggregates subtotals to an array whose entry f is the mean target of all folds but f."""
 
     def outside(fold: int, value: str) -> Column:
         return F.sum(F.when(F.col(FOLD) != fold, F.col(value)))
 
-    return F.array(*(outside(fold, TARGET) / outside(fold, ROW_COUNT) for fold in range(folds)))
+    return F.array(*(outside(f, TARGET) / outside(f, ROW_COUNT) for f in range(fold_count)))
 
 
 def encode_out_of_fold(
-    panel: Panel, keys: Sequence[str], folds: int = ENCODING_FOLDS, lags: Sequence[int] = ()
+    panel: Panel, keys: Sequence[str], fold_count: int = ENCODING_FOLDS, lags: Sequence[int] = ()
 ) -> DataFrame:
     """The panel's rows with their ``fold``, and each key's mean target in the other folds.
 
@@ -75,17 +102,20 @@ def encode_out_of_fold(
     all rows of the other folds. ``lags`` are passed on to ``Panel.rows``.
     """
     panel = panel.checkpointed()
-    fold = GridOrder.of_panel(panel).fold(folds)
-    rows = panel.rows().withColumn(FOLD, fold)
-    totals = _table_per_key(panel, keys, lambda key: _totals(rows, key, FOLD))
-
-    means = _means_outside_each_fold(folds)
-    overall = F.lit(totals[keys[0]].agg(means).first()[0]).cast("array<double>")
-    for key in keys:
-        panel = panel.attach(totals[key].groupBy(key).agg(means.alias(encoding_name(key))), [key])
-
-    own_fold = {
-        name: F.coalesce(F.get(name, FOLD), F.get(overall, FOLD))
-        for name in map(encoding_name, keys)
-    }
-    return panel.rows(lags).withColumn(FOLD, fold).withColumns(own_fold)
+    order = GridOrder.of_panel(panel)
+    folds = order.cut(fold_count)
+    sums = F.sum(TARGET).alias(TARGET), F.sum(ROW_COUNT).alias(ROW_COUNT)
+
+    def totals_by_fold(key: str) -> DataFrame:
+        return checkpoint(_fold_subtotals(panel, order, folds, key).groupBy(key, FOLD).agg(*sums))
+
+    totals = map_concurrently(panel.shops.sparkSession, totals_by_fold, keys)
+    means = _means_outside_each_fold(fold_count)
+    overall = F.lit(totals[0].agg(means).first()[0]).cast("array<double>")
+    filled = F.zip_with(means, overall, lambda own, fallback: F.coalesce(own, fallback))
+
+    def encodings(key: str) -> DataFrame:
+        return totals[keys.index(key)].groupBy(key).agg(filled.alias(encoding_name(key)))
+
+    rows = folds.rows_of(_attach_tables(panel, keys, encodings), lags)
+    return rows.withColumns({name: F.get(name, FOLD) for name in map(encoding_name, keys)})

@@ -11,7 +11,7 @@ from panelcast.functions.numbers import clamp, or_zero
 from panelcast.operators.encodings import encode_out_of_fold
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.monthly import with_category
-from panelcast.operators.pairs import carry_over, column_means, forecast_rows, lag_sums
+from panelcast.operators.pairs import average_by_pair, carry_over, forecast_rows, lag_sums
 from panelcast.operators.panel import Panel
 from panelcast.schemas import (
     CATEGORY,
@@ -22,8 +22,8 @@ from panelcast.schemas import (
     ITEM,
     ITEM_TOTAL,
     LABEL,
+    LAG_COLUMNS,
     MONTH,
-    PAIR,
     SHOP,
     SHOP_TOTAL,
     TARGET,
@@ -50,10 +50,8 @@ class PairProfiles:
     @classmethod
     def of(cls, train: DataFrame, month: int) -> "PairProfiles":
         """Each pair's lags and mean encodings; unseen pairs get zeros and the overall means."""
-        encodings = [F.avg(column).alias(column) for column in ENCODING_COLUMNS]
-        known = train.groupBy(*PAIR).agg(*lag_sums(month), *encodings)
-        fill = dict.fromkeys(known.drop(*PAIR).columns, 0.0) | column_means(train, ENCODING_COLUMNS)
-        return cls(month, known, fill)
+        known, overall = average_by_pair(train, ENCODING_COLUMNS, *lag_sums(month))
+        return cls(month, known, dict.fromkeys(LAG_COLUMNS, 0.0) | overall)
 
     def features(self, pairs: DataFrame, catalog: DataFrame) -> DataFrame:
         """``pairs`` with the columns of the training table. Works on streams."""
@@ -70,7 +68,7 @@ def forecast_features(
 
 
 def with_previous_totals(panel: Panel, pairs: DataFrame, month: int) -> DataFrame:
-    """The panel's rows and the pairs' rows for ``month``, with last month's shop and item totals."""
+    """Panel rows and the pairs' rows for ``month``, with last month's shop and item totals."""
     panel = panel.checkpointed()
     upcoming = forecast_rows(pairs, month)
     totals = []

@@ -5,21 +5,30 @@ its item. Only the lists of active shops and items are sorted, never the panel.
 """
 
 from bisect import bisect_right
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.operators.numbering import with_row_index
 from panelcast.operators.panel import Panel
 from panelcast.runtime import checkpoint, small_table
-from panelcast.schemas import ITEM, MONTH, ROW_INDEX, SHOP
+from panelcast.schemas import FOLD, ITEM, MONTH, ROW_INDEX, SHOP
+
+# A month's shops or items are ranked by one task only up to this many.
+MAX_WINDOW_ROWS = 250_000
 
 _AXIS = "axis"
 _MEMBER = "member"
 _RANK = "rank"
 
 
+def _count_true(conditions: Iterable[Column]) -> Column:
+    return sum((F.when(condition, 1).otherwise(0) for condition in conditions), F.lit(0))
+
+
 def fold_starts(rows: int, folds: int) -> list[int]:
     """The first row of each non-empty fold after fold 0. The first folds take the spare rows."""
     size, spare = divmod(rows, folds)
@@ -29,13 +38,41 @@ def fold_starts(rows: int, folds: int) -> list[int]:
 
 def fold_of_index(rows: int, folds: int) -> Column:
     """The fold of each of ``rows`` rows that have a ``row_index``."""
-    passed = (F.col(ROW_INDEX) >= start for start in fold_starts(rows, folds))
-    return sum((flag.cast("int") for flag in passed), F.lit(0))
+    return _count_true(F.col(ROW_INDEX) >= start for start in fold_starts(rows, folds))
+
+
+@dataclass(frozen=True)
+class Folds:
+    """Contiguous folds, given by the month, shop and item at which each after the first begins."""
 
+    first_cells: Sequence[tuple[int, int, int]]
 
-def _at_or_after(month: int, shop: int, item: int) -> Column:
-    in_month = (F.col(SHOP) > shop) | ((F.col(SHOP) == shop) & (F.col(ITEM) >= item))
-    return (F.col(MONTH) > month) | ((F.col(MONTH) == month) & in_month)
+    def splits_month(self) -> Column:
+        """Whether a fold begins in the row's month."""
+        return F.col(MONTH).isin([month for month, _, _ in self.first_cells])
+
+    def of_month(self) -> Column:
+        """The fold of a month that no fold begins in."""
+        return _count_true(F.col(MONTH) > month for month, _, _ in self.first_cells)
+
+    def of_cell(self) -> Column:
+        """The fold of a month, shop and item."""
+        return _count_true(F.col(ITEM) >= first for first in self._first_items())
+
+    def rows_of(self, panel: Panel, lags: Sequence[int] = ()) -> DataFrame:
+        """The panel's rows with their ``fold``. Month and shop are compared once per shop."""
+        firsts = {f"_first_item_{n}": first for n, first in enumerate(self._first_items())}
+        fold = _count_true(F.col(ITEM) >= F.col(first) for first in firsts)
+        return panel.with_shop_columns(firsts).rows(lags).withColumn(FOLD, fold).drop(*firsts)
+
+    def _first_items(self) -> list[Column]:
+        """Per fold, the least item with which a month and shop have reached it; null if none."""
+        firsts = []
+        for month, shop, item in self.first_cells:
+            in_month = F.col(MONTH) == month
+            passed = (F.col(MONTH) > month) | (in_month & (F.col(SHOP) > shop))
+            firsts.append(F.when(passed, -(2**63)).when(in_month & (F.col(SHOP) == shop), item))
+        return firsts
 
 
 class GridOrder:
@@ -47,15 +84,10 @@ class GridOrder:
             for key, active in ((SHOP, shop_months), (ITEM, item_months))
         )
         self._members = shops.unionByName(items)
-        sizes = sorted(
-            self._members.groupBy(MONTH)
-            .agg(*(F.count_if(F.col(_AXIS) == key).alias(key) for key in (SHOP, ITEM)))
-            .collect()
-        )
-        self._months = [size[MONTH] for size in sizes]
-        self._widths = [size[ITEM] for size in sizes]
+        counts = [F.count_if(F.col(_AXIS) == key) for key in (SHOP, ITEM)]
+        self._sizes = sorted(map(tuple, self._members.groupBy(MONTH).agg(*counts).collect()))
         *self._first_rows, self.row_count = accumulate(
-            (size[SHOP] * size[ITEM] for size in sizes), initial=0
+            (shops * items for _, shops, items in self._sizes), initial=0
         )
 
     @classmethod
@@ -67,47 +99,44 @@ class GridOrder:
         """The order of stored panel rows, which must cover whole months."""
         return cls(*(checkpoint(rows.select(MONTH, key).distinct()) for key in (SHOP, ITEM)))
 
-    def fold(self, folds: int) -> Column:
-        """Each row's fold, as comparisons of its key with the keys at which folds begin."""
-        first_cells = self._cells_at(fold_starts(self.row_count, folds))
-        return sum((_at_or_after(*cell).cast("int") for cell in first_cells), F.lit(0))
+    def months(self) -> DataFrame:
+        """One row per calendar month, to broadcast: its ``shops``, ``items`` and ``first_row``."""
+        rows = [(*size, first) for size, first in zip(self._sizes, self._first_rows, strict=True)]
+        schema = f"{MONTH} int, shops bigint, items bigint, first_row bigint"
+        return F.broadcast(small_table(self._members.sparkSession, rows, schema))
+
+    def cut(self, folds: int) -> Folds:
+        """Cut the rows into ``folds`` runs whose sizes differ by one at most."""
+        places = [self._place(row) for row in fold_starts(self.row_count, folds)]
+        if not places:
+            return Folds([])
+        months, shop_ranks, item_ranks = zip(*places, strict=True)
+        ranks = self._ranks(self._members.where(F.col(MONTH).isin(*months)))
+        found = ranks.where(F.col(_RANK).isin(*shop_ranks, *item_ranks)).collect()
+        member = {(row[MONTH], row[_AXIS], row[_RANK]): row[_MEMBER] for row in found}
+        return Folds([(m, member[m, SHOP, s], member[m, ITEM, i]) for m, s, i in places])
 
     def numbered_rows(self, panel: Panel) -> DataFrame:
         """The panel's rows with a gapless ``row_index`` from 0."""
-        months = small_table(
-            self._members.sparkSession,
-            zip(self._months, self._first_rows, self._widths, strict=True),
-            f"{MONTH} int, first_row bigint, width bigint",
-        )
         ranks = self._ranks(self._members)
-        shop_start = F.col("first_row") + F.col(_RANK) * F.col("width")
+        shop_start = F.col("first_row") + F.col(_RANK) * F.col("items")
         shops = (
             ranks.where(F.col(_AXIS) == SHOP)
-            .join(months, MONTH)
+            .join(self.months(), MONTH)
             .select(MONTH, F.col(_MEMBER).alias(SHOP), shop_start.alias(ROW_INDEX))
         )
         items = ranks.where(F.col(_AXIS) == ITEM).select(MONTH, F.col(_MEMBER).alias(ITEM), _RANK)
         rows = panel.attach(shops, [MONTH, SHOP]).attach(items, [MONTH, ITEM]).rows()
         return rows.withColumn(ROW_INDEX, F.col(ROW_INDEX) + F.col(_RANK)).drop(_RANK)
 
-    @staticmethod
-    def _ranks(members: DataFrame) -> DataFrame:
-        return with_row_index(members, [_MEMBER], within=[MONTH, _AXIS], name=_RANK)
+    def _ranks(self, members: DataFrame) -> DataFrame:
+        if any(max(shops, items) > MAX_WINDOW_ROWS for _, shops, items in self._sizes):
+            return with_row_index(members, [_MEMBER], within=[MONTH, _AXIS], name=_RANK)
+        in_order = Window.partitionBy(MONTH, _AXIS).orderBy(_MEMBER)
+        return members.withColumn(_RANK, F.row_number().over(in_order) - 1)
 
     def _place(self, row: int) -> tuple[int, int, int]:
         """The month of a row, and the ranks of its shop and its item in that month."""
         at = bisect_right(self._first_rows, row) - 1
-        return self._months[at], *divmod(row - self._first_rows[at], self._widths[at])
-
-    def _cells_at(self, rows: list[int]) -> list[tuple[int, int, int]]:
-        if not rows:
-            return []
-        places = [self._place(row) for row in rows]
-        months, shop_ranks, item_ranks = zip(*places, strict=True)
-        ranks = self._ranks(self._members.where(F.col(MONTH).isin(*months)))
-        found = ranks.where(F.col(_RANK).isin(*shop_ranks, *item_ranks)).collect()
-        member = {(row[MONTH], row[_AXIS], row[_RANK]): row[_MEMBER] for row in found}
-        return [
-            (month, member[month, SHOP, shop_rank], member[month, ITEM, item_rank])
-            for month, shop_rank, item_rank in places
-        ]
+        month, _, items = self._sizes[at]
+        return month, *divmod(row - self._first_rows[at], items)

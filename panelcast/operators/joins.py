@@ -12,6 +12,9 @@ BROADCAST_BYTES = 32 << 20
 
 _SLOT_BYTES = 8
 
+# Tiles reach tasks by hash, which only evens out if there are several for each.
+_TILES_PER_TASK = 4
+
 
 def union_all(tables: Sequence[DataFrame]) -> DataFrame:
     """All rows of tables that have the same columns."""
@@ -19,7 +22,7 @@ def union_all(tables: Sequence[DataFrame]) -> DataFrame:
 
 
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
-    """All rows of ``tables``, led by a column ``label`` with their name. Absent columns are null."""
+    """All rows of ``tables``, with their name in the column ``label``. Absent columns are null."""
     labelled = [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
 
@@ -36,10 +39,14 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     raise TypeError(f"Cannot measure values of type {kind.simpleString()}.")
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure ``table`` with one pass and tell whether every executor can hold a copy."""
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """Measure a stored or checkpointed table, and mark it for broadcast if it is small.
+
+    A larger one feeds its shuffle join directly, which lets Spark split the skewed partitions.
+    """
     row_bytes = sum(_value_bytes(F.col(field.name), field.dataType) for field in table.schema)
-    return (table.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES
+    size = table.agg(F.sum(row_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -50,12 +57,8 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def join_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add the columns of ``table``, which has one row per key, to ``rows``, whose keys may be hot.
-
-    ``table`` should be stored or checkpointed. It is measured, and broadcast if it is small.
-    Otherwise both sides feed a shuffle join directly, which lets Spark split its skewed partitions.
-    """
-    return join_null_safe(rows, F.broadcast(table) if fits_broadcast(table) else table, keys, "left")
+    """Give ``rows``, whose keys may be hot, the columns of a stored table with one row per key."""
+    return join_null_safe(rows, broadcast_if_small(table), keys, "left")
 
 
 def _tile(keys: Sequence[str], tiles: int) -> Column:
@@ -79,7 +82,7 @@ def join_in_tiles(
     A key's matches form a rectangle, which is cut into tiles by hashing the two id columns. Each
     input row is copied to one line of tiles, so copies grow only with the root of ``tasks``.
     """
-    side = math.ceil(math.sqrt(tasks))
+    side = math.ceil(math.sqrt(_TILES_PER_TASK * tasks))
     tile_keys = [*keys, "_tile_x", "_tile_y"]
     left = left.withColumns({"_tile_x": _tile([left_id], side), "_tile_y": _every_tile(side)})
     right = right.withColumns({"_tile_x": _every_tile(side), "_tile_y": _tile([right_id], side)})

@@ -1,4 +1,4 @@
-"""Daily sales summed by month. Everything here is sparse: cells without sales rows do not appear."""
+"""Daily sales summed by month. These tables are sparse: cells without sales rows do not appear."""
 
 from collections.abc import Sequence
 
@@ -43,7 +43,7 @@ def latest_month_sales(sales: DataFrame) -> DataFrame:
 
 
 def monthly_cells(sales: DataFrame) -> DataFrame:
-    """Each cell's clamped ``target``, unclamped ``net_units`` and ``row_count``. Works on streams."""
+    """Each cell's clamped ``target``, its ``net_units`` and ``row_count``. Works on streams."""
     units = F.col(UNITS)
     return (
         keyed_sales(sales)

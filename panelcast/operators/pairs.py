@@ -10,7 +10,7 @@ from panelcast.functions.numbers import or_zero
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import HAS_ROWS, Panel
 from panelcast.runtime import checkpoint
-from panelcast.schemas import FORECAST, ITEM, MONTH, PAIR, SHOP, TARGET, lag_name
+from panelcast.schemas import FORECAST, ITEM, MONTH, PAIR, ROW_COUNT, SHOP, TARGET, lag_name
 
 IS_FILLED = "is_filled"
 MEAN_TARGET = "mean_target"
@@ -21,13 +21,21 @@ def forecast_rows(pairs: DataFrame, month: int) -> DataFrame:
     return pairs.withColumns({MONTH: F.lit(month), TARGET: F.lit(None).cast("double")})
 
 
-def column_means(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
-    """Each column's mean over the rows that have a value."""
-    return rows.agg(*(F.avg(column).alias(column) for column in columns)).first().asDict()
+def average_by_pair(
+    rows: DataFrame, columns: Sequence[str], *aggregates: Column
+) -> tuple[DataFrame, dict[str, float | None]]:
+    """The means of ``columns`` per pair, beside any other ``aggregates``, and over all rows.
+
+    Both come from one pass: the overall means are the pairs' means, weighted by their rows.
+    """
+    means = [F.avg(column).alias(column) for column in columns]
+    pairs = checkpoint(rows.groupBy(*PAIR).agg(*aggregates, *means, F.count("*").alias(ROW_COUNT)))
+    weighted = [(F.sum(F.col(c) * F.col(ROW_COUNT)) / F.sum(ROW_COUNT)).alias(c) for c in columns]
+    return pairs.drop(ROW_COUNT), pairs.agg(*weighted).first().asDict()
 
 
 def carry_over(pairs: DataFrame, known: DataFrame, fill: dict[str, float | None]) -> DataFrame:
-    """Give ``pairs`` the columns of ``known``. Pairs that it lacks get ``fill`` and ``is_filled``."""
+    """Give ``pairs`` the columns of ``known``. Unknown pairs get ``fill`` and ``is_filled``."""
     unseen = F.col(IS_FILLED).isNull()
     values = {name: F.when(unseen, value).otherwise(F.col(name)) for name, value in fill.items()}
     joined = pairs.join(known.withColumn(IS_FILLED, F.lit(False)), PAIR, "left")
@@ -56,8 +64,7 @@ def with_lags(pairs: DataFrame, lags: DataFrame) -> DataFrame:
 
 def transfer_encodings(pairs: DataFrame, train: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Give each pair the mean encodings of its training rows, or else those of all rows."""
-    means = train.groupBy(*PAIR).agg(*(F.avg(column).alias(column) for column in columns))
-    return carry_over(pairs, means, column_means(train, columns))
+    return carry_over(pairs, *average_by_pair(train, columns))
 
 
 def mean_per_pair(panel: Panel) -> DataFrame:

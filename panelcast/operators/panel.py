@@ -12,14 +12,14 @@ item and month has one strip per block.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import or_zero
-from panelcast.operators.joins import join_in_tiles, join_lookup
+from panelcast.operators.joins import join_in_tiles, join_null_safe
 from panelcast.operators.monthly import daily_targets
 from panelcast.runtime import checkpoint, task_count
 from panelcast.schemas import (
@@ -42,7 +42,6 @@ BROADCAST_SHOP_MONTHS = 250_000
 
 _BLOCK = "_shop_block"
 _SOLD = "_sold"
-_LEAST_SALES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -56,13 +55,13 @@ class Layout:
     @classmethod
     def measure(cls, shop_months: DataFrame) -> "Layout":
         """Decide from the active shops of each month and their number of sales rows."""
-        size, shops, sales = shop_months.agg(
-            F.count("*"), F.approx_count_distinct(SHOP), F.sum(ROW_COUNT)
-        ).first()
+        per_month = shop_months.groupBy(MONTH).agg(F.count("*"), F.sum(ROW_COUNT)).collect()
+        shops = [count for _, count, _ in per_month]
+        sales = sum(rows for _, _, rows in per_month)
         return cls(
-            blocks=max(1, math.ceil(shops / SHOPS_PER_BLOCK)),
-            tasks=task_count(shop_months.sparkSession, sales or 0, _LEAST_SALES_PER_TASK),
-            few_shops=size <= BROADCAST_SHOP_MONTHS,
+            blocks=math.ceil(max(shops, default=1) / SHOPS_PER_BLOCK),
+            tasks=task_count(shop_months.sparkSession, sales),
+            few_shops=sum(shops) <= BROADCAST_SHOP_MONTHS,
         )
 
     @property
@@ -113,6 +112,7 @@ class Panel:
     shops: DataFrame
     strips: DataFrame
     layout: Layout
+    is_checkpointed: bool = False
 
     @classmethod
     def of(cls, sales: DataFrame, clamped: bool = True) -> "Panel":
@@ -133,31 +133,40 @@ class Panel:
 
     def checkpointed(self) -> "Panel":
         """The same panel with its strips computed once, for work that takes several passes."""
-        return replace(self, strips=checkpoint(self.strips))
+        if self.is_checkpointed:
+            return self
+        return replace(self, strips=checkpoint(self.strips), is_checkpointed=True)
 
     def months(self, condition: Column) -> "Panel":
         """The panel of the months that meet ``condition``, as if the others had no sales."""
         return replace(self, shops=self.shops.where(condition), strips=self.strips.where(condition))
 
     def shop_months(self) -> DataFrame:
-        """The active shops of each month, with their total."""
-        return self.shops.select(MONTH, SHOP, SHOP_TOTAL)
+        """The active shops of each month, with their total and attached columns."""
+        return self.shops.drop(_BLOCK)
 
     def item_months(self) -> DataFrame:
-        """The active items of each month, with their total."""
-        items = self.strips.select(MONTH, ITEM, ITEM_TOTAL)
+        """The active items of each month, with their total and attached columns."""
+        items = self.strips.drop(_SOLD, _BLOCK)
         return items.dropDuplicates([MONTH, ITEM]) if self.layout.blocks > 1 else items
 
     def attach(self, table: DataFrame, keys: Sequence[str]) -> "Panel":
         """Give the rows the columns of ``table``, which has one row per value of ``keys``.
 
-        The keys are the shop, the item or an attached item column, with or without the month.
+        The keys are the shop, the item or an attached item column, with or without the month. Such
+        a column may be null or hot, so its table should come from ``broadcast_if_small``.
         """
         if SHOP in keys:
             return replace(self, shops=self.shops.join(table, list(keys), "left"))
         if ITEM in keys:
-            return replace(self, strips=self.layout.by_item(self.strips).join(table, list(keys), "left"))
-        return replace(self, strips=join_lookup(self.strips, table, keys))
+            strips = self.layout.by_item(self.strips).join(table, list(keys), "left")
+        else:
+            strips = join_null_safe(self.strips, table, keys, "left")
+        return replace(self, strips=strips, is_checkpointed=False)
+
+    def with_shop_columns(self, columns: Mapping[str, Column]) -> "Panel":
+        """Give the rows columns that depend on month and shop only."""
+        return replace(self, shops=self.shops.withColumns(dict(columns)))
 
     def with_category(self, catalog: DataFrame) -> "Panel":
         """Give the rows their item's category, or null."""

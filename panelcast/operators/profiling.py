@@ -95,7 +95,7 @@ def check_repeats(name: str, table: DataFrame) -> DataFrame:
 
 
 def check_known(name: str, table: DataFrame, listed: DataFrame, key: str) -> DataFrame:
-    """Count the rows whose ``key`` is neither null nor ``listed``. Only distinct keys are joined."""
+    """Count the rows whose ``key`` is neither null nor ``listed``, joining each key once."""
     uses = table.groupBy(key).count()
     joined = uses.join(listed.select(key, F.lit(True).alias("listed")), key, "left")
     unknown = F.when(F.col(key).isNotNull() & F.col("listed").isNull(), F.col("count"))
@@ -117,6 +117,19 @@ def measure_grids(sales: DataFrame) -> DataFrame:
     )
 
 
+def measure_activity(sales: DataFrame) -> DataFrame:
+    """For each shop and each item: its first and last active month, and the months in between."""
+    members = [F.col(SHOP).alias("shop"), F.col(ITEM).alias("item")]
+    active = keyed_sales(sales).unpivot(MONTH, members, "kind", "member_id").distinct()
+    first, last, months = F.min(MONTH), F.max(MONTH), F.count("*")
+    return active.groupBy("kind", "member_id").agg(
+        first.alias("first_month"),
+        last.alias("last_month"),
+        months.alias("active_months"),
+        (last.cast("bigint") - first + 1 - months).alias("skipped_months"),
+    )
+
+
 def estimate_grids(sales: DataFrame) -> DataFrame:
     """Each month's grid size from sketches: one scan, and no shuffle of the rows."""
 

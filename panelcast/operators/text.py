@@ -101,7 +101,7 @@ class Corpus:
 
 
 def with_term_lists(items: DataFrame, weights: DataFrame, /, **lists: str) -> DataFrame:
-    """Give ``items`` columns of ``weights`` as arrays in term order, empty for items without any."""
+    """Give ``items`` columns of ``weights`` as arrays in term order, which may be empty."""
     entries = F.sort_array(F.collect_list(F.struct(F.col(TERM).alias("_order"), *lists.values())))
     gathered = weights.groupBy(ITEM).agg(entries.alias("_entries"))
     arrays = {name: F.coalesce(f"_entries.{column}", F.array()) for name, column in lists.items()}

@@ -119,6 +119,13 @@ def forecast_pair_encodings(spark: SparkSession, input_dir: str) -> DataFrame:
     return rows.select(ID, *PAIR_ENCODING_COLUMNS, IS_FILLED)
 
 
+def pair_encodings(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Every pair with history and its three mean encodings: what a forecast for it would use."""
+    train = derive_train_rows(spark, input_dir)
+    means = [F.avg(column).alias(column) for column in ENCODING_COLUMNS]
+    return train.groupBy(*PAIR, CATEGORY).agg(*means)
+
+
 def build_train_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:

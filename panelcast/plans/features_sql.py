@@ -28,7 +28,8 @@ PAST_ONLY_ENCODINGS = f"WITH {PANEL}, {CATEGORIZED} SELECT *, {_PAST_MEANS} FROM
 OUT_OF_FOLD_ENCODINGS = f"WITH {NET_PANEL}, {out_of_fold('panel', PAIR)} SELECT * FROM encoded"
 
 _PAIR_MEANS = ", ".join(
-    f"CASE WHEN count(fold) = 0 THEN (SELECT avg({name}) FROM encoded) ELSE avg({name}) END AS {name}"
+    f"""CASE WHEN count(fold) = 0 THEN (SELECT avg({name}) FROM encoded)
+             ELSE avg({name}) END AS {name}"""
     for name in PAIR_ENCODING_COLUMNS
 )
 
@@ -38,6 +39,12 @@ FORECAST_PAIR_ENCODINGS = f"""
     FROM forecast_pairs LEFT JOIN encoded USING (shop_id, item_id)
     GROUP BY id"""
 
+PAIR_ENCODINGS = f"""
+    WITH {FEATURES}
+    SELECT shop_id, item_id, item_category_id, avg(COLUMNS('.*_mean_enc'))
+    FROM train
+    GROUP BY ALL"""
+
 TRAIN_FEATURES = f"WITH {FEATURES} SELECT * FROM train"
 
 FORECAST_FEATURES = f"WITH {FEATURES} SELECT * FROM forecast"

@@ -71,6 +71,7 @@ ACCEPTED_SALES = f"""
     WITH {CHECKED_SALES} SELECT * EXCLUDE (line_text, reason) FROM checked WHERE reason IS NULL"""
 
 REJECTED_SALES = f"""
-    WITH {CHECKED_SALES} SELECT file_name, line_text, reason FROM checked WHERE reason IS NOT NULL"""
+    WITH {CHECKED_SALES}
+    SELECT file_name, line_text, reason FROM checked WHERE reason IS NOT NULL"""
 
 ACCEPTED_ITEMS = f"WITH {CHECKED_ITEMS} SELECT * EXCLUDE (line_number) FROM checked"

@@ -73,13 +73,18 @@ def grid_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     return profiling.measure_grids(read_input(spark, input_dir, "daily_sales"))
 
 
+def activity_spans(spark: SparkSession, input_dir: str) -> DataFrame:
+    """When each shop and item was active. A skipped month has no panel rows, and lags of 0."""
+    return profiling.measure_activity(read_input(spark, input_dir, "daily_sales"))
+
+
 def approx_grid_sizes(spark: SparkSession, input_dir: str) -> DataFrame:
     """The size of each month of the panel to within a few percent, at the cost of one scan."""
     return profiling.estimate_grids(read_input(spark, input_dir, "daily_sales"))
 
 
 def approx_units_quantiles(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Estimated quantiles of daily and monthly units, to judge how much the clamp cuts off."""
+    """Estimated quantiles of daily and monthly units, to see how much the clamp cuts off."""
     return profiling.estimate_unit_quantiles(read_input(spark, input_dir, "daily_sales"))
 
 

@@ -78,6 +78,14 @@ GRID_SIZES = f"""
     FROM panel LEFT JOIN cells USING (date_block_num, shop_id, item_id)
     GROUP BY date_block_num"""
 
+ACTIVITY_SPANS = f"WITH {PANEL} " + " UNION ALL ".join(
+    f"""SELECT '{kind}' AS kind, {kind}_id AS member_id, min(date_block_num) AS first_month,
+               max(date_block_num) AS last_month, count(DISTINCT date_block_num) AS active_months,
+               last_month - first_month + 1 - active_months AS skipped_months
+        FROM panel GROUP BY member_id"""
+    for kind in ("shop", "item")
+)
+
 FORECAST_PAIR_COVERAGE = f"""
     WITH {PANEL}
     SELECT id,

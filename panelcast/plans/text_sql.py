@@ -58,7 +58,8 @@ NAME_TOKENS_WITHOUT_STOP_WORDS = r"""
 NAME_VOCABULARY = f"WITH {_WEIGHTS} SELECT * FROM vocabulary"
 
 RAW_NAME_TFIDF = f"""
-    WITH {_WEIGHTS} SELECT item_id, term, term_count, weight FROM weighted WHERE name_form = 'raw'"""
+    WITH {_WEIGHTS}
+    SELECT item_id, term, term_count, weight FROM weighted WHERE name_form = 'raw'"""
 
 ITEM_TERM_VECTORS = f"""
     WITH {_WEIGHTS}

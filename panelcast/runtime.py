@@ -77,7 +77,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into scratch Parquet, for wide tables that are read column by column."""
+    """Compute ``rows`` once into scratch Parquet, for large tables that are read in parts."""
     path = (scratch_folder(rows.sparkSession) / "rows").path
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
@@ -86,7 +86,7 @@ def materialize(rows: DataFrame) -> DataFrame:
 def task_count(spark: SparkSession, rows: int, least_rows: int = 1) -> int:
     """Partitions for ``rows`` rows: all cores if each gets ``least_rows``, more as rows grow."""
     busy_cores = min(spark.sparkContext.defaultParallelism, rows // least_rows)
-    return max(1, busy_cores, math.ceil(rows / ROWS_PER_TASK))
+    return max(2, busy_cores, math.ceil(rows / ROWS_PER_TASK))
 
 
 def small_table(

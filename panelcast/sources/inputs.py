@@ -43,7 +43,8 @@ def _format_and_options(source: Location, table: str) -> tuple[str, dict[str, ob
 
 def _bind(stored: DataFrame, file_format: str, source: Location, table: str) -> DataFrame:
     if file_format == "text":
-        name = F.col("_metadata.file_name")
+        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
+        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
         return stored.select(name.alias(FILE_NAME), F.col("value").alias("content"))
     return bind_by_name(stored, INPUT_SCHEMAS[table], source.path, OPTIONAL_INPUT_COLUMNS)
 

@@ -32,7 +32,7 @@ def new_version(output: Location, kind: str = FULL) -> Iterator[Location]:
 
 
 def live_versions(output: Location) -> list[Location]:
-    """The finished versions from the last ``full`` one on, oldest first. It replaces all earlier."""
+    """The finished versions from the last ``full`` one on, which replaces all before it."""
     live = []
     for _, version in sorted(_numbered(output).items(), reverse=True):
         if (version / _MARKER).exists():
@@ -48,3 +48,16 @@ def current_version(output: Location) -> Location:
     if not live:
         raise FileNotFoundError(f"{output.path} holds no finished output.")
     return live[-1]
+
+
+def obsolete_versions(folder: Location) -> Iterator[Location]:
+    """The versions under ``folder``, at any depth, that are replaced or were abandoned.
+
+    No job will read them again, so an operator may remove them. A write in progress is not listed.
+    """
+    versions = [version for _, version in sorted(_numbered(folder).items())]
+    if live := live_versions(folder):
+        yield from (old for old in versions[: versions.index(live[-1])] if old not in live)
+    elif not versions:
+        for child in folder.children(folders_only=True):
+            yield from obsolete_versions(child)

@@ -73,7 +73,7 @@ _NAMES = [
     None,
     "",
     '  "Quoted", with\\backslash\tand tab ',
-    "café café 12м² ７x_y 🎁 mp3",
+    "cafe\u0301 café 12м² ７x_y 🎁 mp3",
     "line\nbreak\r\nand\rreturn Pro",
     "Alpha DVD 2 (Регион)",
     "#id ID И и РЕ2ГИОНы \U0001d400a ａa " + "long tv " * 900,
@@ -85,7 +85,7 @@ _HEADER = "sale_date,date_block_num,shop_id,item_id,item_price,item_cnt_day"
 _SALES_FILES = {
     "plain.csv": f"{_HEADER}\n02.01.2021,0,1,10,99.5,2\n02.01.2021,0,1,10,99.5,2\n",
     "again.csv": f"{_HEADER}\n02.01.2021,0,1,10,99.5,2\n02.01.2021,0,1,10,99.5,2\n",
-    "marked.csv": '﻿\r\n"item_cnt_day",note,item_id,shop_id,date_block_num\r\n'
+    "marked.csv": '\ufeff\r\n"item_cnt_day",note,item_id,shop_id,date_block_num\r\n'
     '"-1.5","a, ""b""", 007 ," 2 ",3\r\n\r\n,,1,1,1\r\n"",x,1,1,1',
     "values.csv": f"{_HEADER}\n"
     + "\n".join(
@@ -123,7 +123,7 @@ _SALES_FILES = {
 _ITEM_FILES = {
     "a.csv": 'item_name,item_id,item_category_id\nFirst,1,3\n"Big, ""new"" \\",500, 4 \n,2,\n',
     "Z.csv": "item_id,item_name,item_category_id\n1,Loses to a.csv,9\n3,Игра и 2014!,2\n",
-    "b.csv": "﻿item_category_id,item_id,item_name\r\n1, 4 , spaced \r\n2,4,Last line \r\n"
+    "b.csv": "\ufeffitem_category_id,item_id,item_name\r\n1, 4 , spaced \r\n2,4,Last line \r\n"
     'x,4,Bad category\r\n1,,No id\r\n1,4,"Cut\r\n,5,\r\n',
     "c.csv": "article,item_name,item_category_id\n1,Wrong header,1\n",
     "d.csv": None,

@@ -1,11 +1,14 @@
 """One Spark session and the input folders that the tests share."""
 
 import os
+import random
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from panelcast.runtime import materialize, small_table
+from panelcast.schemas import CELL_TYPES, DOUBLE, schema_of
 from tests import awkward
 from tests.support import write_inputs
 
@@ -46,6 +49,24 @@ def empty_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"), **dict.fromkeys(awkward.TABLES, ()))
 
 
+@pytest.fixture(scope="session")
+def sample_store(tmp_path_factory) -> str:
+    """An output folder in which model tests share the sample data's feature tables."""
+    return str(tmp_path_factory.mktemp("store"))
+
+
+@pytest.fixture(scope="session")
+def planted(spark):
+    """Rows whose label is 1 + 2 x1 + 5 x2 and a little noise; x3 is constant."""
+    chance = random.Random(1)
+    rows = []
+    for item in range(5000):
+        x1, x2 = chance.random(), chance.random()
+        rows.append((item % 34, 0, item, x1, x2, 0.1, 1 + 2 * x1 + 5 * x2 + chance.gauss(0, 0.1)))
+    numbers = dict.fromkeys(["x1", "x2", "x3", "label"], DOUBLE)
+    return materialize(small_table(spark, rows, schema_of(CELL_TYPES | numbers)).coalesce(1))
+
+
 @pytest.fixture(scope="session", params=["sample", "awkward"])
 def input_dir(request) -> str:
     return request.getfixturevalue(f"{request.param}_dir")

@@ -1,16 +1,25 @@
 """Writing small input folders, and comparing results with DuckDB."""
 
+import csv
+import gzip
+import itertools
 import math
+import random
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from panelcast.filesystem import Location
 from panelcast.schemas import INPUT_SCHEMAS
 
 
@@ -31,6 +40,58 @@ def write_inputs(folder: Path, **tables: Iterable[Sequence]) -> str:
     return str(folder)
 
 
+def deal_out(rows: Sequence, hands: int) -> list[list]:
+    """The rows in a fixed random order, split into ``hands`` lists."""
+    shuffled = random.Random(3).sample(rows, len(rows))
+    return [shuffled[hand::hands] for hand in range(hands)]
+
+
+class Stop(Exception):
+    """Stands for a lost application."""
+
+
+@contextmanager
+def _stopping(folder_name: str, after: int, finishes: bool):
+    create = Location.create
+    versions = itertools.count()
+
+    def create_or_stop(location: Location, *arguments, **options):
+        is_marker = location.name == "_FINISHED" and f"/{folder_name}/" in location.path
+        stops = is_marker and next(versions) >= after
+        if finishes or not stops:
+            create(location, *arguments, **options)
+        if stops:
+            raise Stop("stopped on purpose")
+
+    with (
+        patch.object(Location, "create", create_or_stop),
+        pytest.raises((Stop, StreamingQueryException), match="stopped on purpose"),
+    ):
+        yield
+
+
+def stopping_before_finish(folder_name: str, after: int = 0):
+    """Stop a job when it has written, but not finished, a version of that output."""
+    return _stopping(folder_name, after, finishes=False)
+
+
+def stopping_after_finish(folder_name: str):
+    """Stop a stream when it has finished a version, but not yet recorded its progress."""
+    return _stopping(folder_name, after=0, finishes=True)
+
+
+def write_csv_inputs(input_dir: str, folder: Path, tables: list[str], suffix: str = ".csv") -> str:
+    """Copy Parquet input tables to CSV files, with their columns in reverse order."""
+    for table in tables:
+        rows = run_sql(f"FROM {table}", input_dir)
+        opener = gzip.open if suffix.endswith(".gz") else open
+        with opener(folder / f"{table}{suffix}", "wt", newline="", encoding="utf-8") as file:
+            writer = csv.DictWriter(file, rows.column_names[::-1], lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(rows.to_pylist())
+    return str(folder)
+
+
 def run_sql(sql: str, input_dir: str) -> pa.Table:
     """Run DuckDB SQL with the Parquet tables of an input folder as views."""
     with duckdb.connect() as connection:
@@ -72,6 +133,11 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     return sorted(zip(*columns, strict=True), key=_sort_key)
 
 
+def frame(table: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    """All rows as a pandas frame, sorted by the columns ``order``."""
+    return _as_arrow(table).to_pandas().sort_values(list(order), ignore_index=True)
+
+
 def _type_name(kind: pa.DataType) -> str:
     return f"list of {kind.value_type}" if pa.types.is_list(kind) else str(kind)
 

@@ -29,6 +29,7 @@ SQL_OF = {
     inspection.missing_values_per_row: inspection_sql.MISSING_VALUES_PER_ROW,
     inspection.sales_preview: inspection_sql.SALES_PREVIEW,
     inspection.grid_sizes: inspection_sql.GRID_SIZES,
+    inspection.activity_spans: inspection_sql.ACTIVITY_SPANS,
     inspection.forecast_pair_coverage: inspection_sql.FORECAST_PAIR_COVERAGE,
     ingest.ingest_sales_files: ingest_sql.ACCEPTED_SALES,
     ingest.sales_file_rejects: ingest_sql.REJECTED_SALES,
@@ -52,6 +53,7 @@ SQL_OF = {
     features.past_only_encodings: features_sql.PAST_ONLY_ENCODINGS,
     features.out_of_fold_encodings: features_sql.OUT_OF_FOLD_ENCODINGS,
     features.forecast_pair_encodings: features_sql.FORECAST_PAIR_ENCODINGS,
+    features.pair_encodings: features_sql.PAIR_ENCODINGS,
     features.build_train_features: features_sql.TRAIN_FEATURES,
     features.build_forecast_features: features_sql.FORECAST_FEATURES,
     features.standardized_features: features_sql.STANDARDIZED_FEATURES,
