@@ -27,6 +27,15 @@ class Location:
         system, path = self._resolve()
         return system.exists(path)
 
+    def is_folder(self) -> bool:
+        system, path = self._resolve()
+        return system.getFileStatus(path).isDirectory()
+
+    def is_empty(self) -> bool:
+        """Whether this is a folder without entries."""
+        system, path = self._resolve()
+        return len(system.listStatus(path)) == 0
+
     def children(self, folders_only: bool = False) -> list["Location"]:
         """The entries of this folder in name order; none if the folder is missing."""
         system, path = self._resolve()

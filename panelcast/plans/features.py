@@ -67,8 +67,9 @@ class FeatureStore:
         forecast_month: int = FORECAST_MONTH,
     ):
         self.output = output_folder(spark, output_dir)
-        self.train_table = ParquetTable(self.output / "features" / "train", TRAIN_FEATURES)
-        self.forecast_table = ParquetTable(self.output / "features" / "forecast", FORECAST_FEATURES)
+        folder = self.output / "features"
+        self.train_table = ParquetTable(folder / "train", TRAIN_FEATURES)
+        self.forecast_table = ParquetTable(folder / f"forecast_{forecast_month}", FORECAST_FEATURES)
         self._input_dir = input_dir
         self._month = forecast_month
 
@@ -148,7 +149,7 @@ def build_forecast_features(
     forecast_month: int = FORECAST_MONTH,
 ) -> DataFrame:
     """Build and store the pairs to forecast with their ids and the training table's columns."""
-    table = FeatureStore(spark, input_dir, output_dir).forecast_table
+    table = FeatureStore(spark, input_dir, output_dir, forecast_month).forecast_table
     table.replace(_both_sides(spark, input_dir, forecast_month)["forecast"])
     return table.read()
 

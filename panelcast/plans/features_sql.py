@@ -16,14 +16,15 @@ _GROUP_MEANS = ", ".join(
 
 GROUP_MEAN_ENCODINGS = f"WITH {PANEL}, {CATEGORIZED} SELECT *, {_GROUP_MEANS} FROM categorized"
 
+# Not a RANGE window: DuckDB 2.0 misplaces its frame when a month has many rows.
 _PAST_MEANS = ", ".join(
-    f"""coalesce(avg(target) OVER (PARTITION BY {key} ORDER BY date_block_num
-                                   RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-                 0.3343) AS {key}_mean_enc"""
+    f"""(SELECT coalesce(avg(e.target), 0.3343) FROM categorized e
+         WHERE e.{key} IS NOT DISTINCT FROM r.{key} AND e.date_block_num < r.date_block_num
+        ) AS {key}_mean_enc"""
     for key in ENCODED_KEYS
 )
 
-PAST_ONLY_ENCODINGS = f"WITH {PANEL}, {CATEGORIZED} SELECT *, {_PAST_MEANS} FROM categorized"
+PAST_ONLY_ENCODINGS = f"WITH {PANEL}, {CATEGORIZED} SELECT *, {_PAST_MEANS} FROM categorized r"
 
 OUT_OF_FOLD_ENCODINGS = f"WITH {NET_PANEL}, {out_of_fold('panel', PAIR)} SELECT * FROM encoded"
 

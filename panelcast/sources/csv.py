@@ -10,10 +10,11 @@ from panelcast.filesystem import Location
 from panelcast.functions.fields import to_day_first_date
 from panelcast.functions.numbers import nan_to_null
 
-# RFC 4180: quotes are doubled, and backslashes and outer white space belong to the value.
+# RFC 4180: quotes are doubled, and every other character, outer spaces too, belongs to the value.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }

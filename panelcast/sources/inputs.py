@@ -76,12 +76,20 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
 
 
 def stream_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
-    """Read an input table as a stream with its declared schema; files added later are new rows."""
+    """Read an input table as a stream with its declared schema; files added later are new rows.
+
+    A Parquet folder may start out empty. A CSV folder needs a first file to show the column order.
+    """
     source = locate(spark, input_dir, table)
     file_format, options = _format_and_options(source, table)
+    if not source.is_empty():
+        check_inputs(spark, input_dir, [table])
     reader = spark.readStream.options(**options, maxFilesPerTrigger=FILES_PER_BATCH)
-    if file_format != "text":
-        reader = reader.schema(spark.read.options(**options).load(source.path, file_format).schema)
-    # A file stream wants a folder or a pattern; this pattern also covers a table of one file.
+    if file_format == "parquet":
+        reader = reader.schema(INPUT_SCHEMAS[table])
+    elif file_format == "csv":
+        reader = reader.schema(spark.read.options(**options).csv(source.path).schema)
+    # A file stream takes a folder or a pattern, so a table of one file is named by a pattern.
     pattern = Location(spark, str(input_dir)) / f"{{{source.name}}}"
-    return _bind(reader.load(pattern.path, file_format), file_format, source, table)
+    stored = reader.load((source if source.is_folder() else pattern).path, file_format)
+    return _bind(stored, file_format, source, table)

@@ -56,6 +56,14 @@ def test_the_error_follows_the_sales_as_they_arrive(spark, tmp_path):
         assert_same_rows(job(spark, inputs, tmp_path / "out"), run_sql(SQL_OF[job], inputs))
 
 
+def test_a_stream_can_start_before_any_file_has_arrived(spark, tmp_path):
+    job, folder, output = sales.stream_monthly_sales, tmp_path / "in", tmp_path / "out"
+    (folder / "daily_sales.parquet").mkdir(parents=True)
+    assert job(spark, folder, output).isEmpty()
+    inputs = write_inputs(folder, daily_sales=TABLES["daily_sales"])
+    assert_same_rows(job(spark, inputs, output), run_sql(SQL_OF[job], inputs))
+
+
 def test_csv_files_can_be_streamed(spark, awkward_dir, tmp_path):
     job = sales.stream_monthly_sales
     inputs = write_csv_inputs(awkward_dir, tmp_path, ["daily_sales"])
