@@ -73,7 +73,8 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> Location:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into shared storage, keeping its partitions and their row order."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # Fresh aliases: without adaptive execution, Spark cannot otherwise join this to its own source.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def materialize(rows: DataFrame) -> DataFrame:

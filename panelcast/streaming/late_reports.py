@@ -7,7 +7,7 @@ from panelcast.operators.changes import current_reports
 from panelcast.runtime import output_folder
 from panelcast.schemas import MONTH, REPORT, SALE_DATE
 from panelcast.sources.inputs import stream_input
-from panelcast.streaming.sinks import keep_current
+from panelcast.streaming.sinks import keep_current, keep_report_current
 
 RECEIVED_DAY = "received_day"
 
@@ -21,6 +21,14 @@ def stream_late_sales_upsert(
     return keep_current(reports, [REPORT], folder, every)
 
 
+def _arrivals_by_day(per_report: DataFrame) -> DataFrame:
+    return per_report.groupBy(RECEIVED_DAY, MONTH).agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count("*").alias("reports"),
+        F.max("max_delay_days").alias("max_delay_days"),
+    )
+
+
 def stream_late_arrivals(
     spark: SparkSession, input_dir: str, output_dir: str | None = None, *, every: str | None = None
 ) -> DataFrame:
@@ -39,12 +47,4 @@ def stream_late_arrivals(
             F.max(F.datediff(RECEIVED_DAY, SALE_DATE)).alias("max_delay_days"),
         )
     )
-    return (
-        keep_current(per_report, key, folder, every)
-        .groupBy(RECEIVED_DAY, MONTH)
-        .agg(
-            F.sum("deliveries").alias("deliveries"),
-            F.count("*").alias("reports"),
-            F.max("max_delay_days").alias("max_delay_days"),
-        )
-    )
+    return keep_report_current(per_report, key, _arrivals_by_day, folder, every)

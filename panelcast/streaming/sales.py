@@ -1,5 +1,7 @@
 """Streams over daily sales and till exports."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ from panelcast.schemas import (
 from panelcast.sources.exports import ExportLedger
 from panelcast.sources.inputs import read_input, stream_input
 from panelcast.sources.tables import ParquetTable
-from panelcast.streaming.sinks import keep_current, run_stream
+from panelcast.streaming.sinks import keep_current, keep_report_current, run_stream
 
 PAIR_FORECAST = schema_of({SHOP: BIGINT, ITEM: BIGINT, FORECAST: DOUBLE})
 
@@ -59,6 +61,19 @@ def stream_pair_lags(
     return with_lags(read_input(spark, input_dir, "forecast_pairs"), lags).select(ID, *LAG_COLUMNS)
 
 
+def _shop_errors(forecast: DataFrame, sold: DataFrame) -> DataFrame:
+    return (
+        carry_over(forecast, sold, {NET_UNITS: 0.0})
+        .groupBy(SHOP)
+        .agg(
+            F.count("*").alias("pair_count"),
+            F.sum(FORECAST).alias("forecast_units"),
+            F.sum(NET_UNITS).alias("actual_units"),
+            F.sqrt(mean_squared_error(NET_UNITS, FORECAST)).alias("rmse"),
+        )
+    )
+
+
 def stream_forecast_error(
     spark: SparkSession,
     input_dir: str,
@@ -80,16 +95,7 @@ def stream_forecast_error(
 
     sales = stream_input(spark, input_dir, "daily_sales").where(F.col(MONTH) == month)
     sold = daily_targets(sales, clamped=False).groupBy(*PAIR).agg(F.sum(TARGET).alias(NET_UNITS))
-    return (
-        carry_over(forecast.read(), keep_current(sold, PAIR, folder, every), {NET_UNITS: 0.0})
-        .groupBy(SHOP)
-        .agg(
-            F.count("*").alias("pair_count"),
-            F.sum(FORECAST).alias("forecast_units"),
-            F.sum(NET_UNITS).alias("actual_units"),
-            F.sqrt(mean_squared_error(NET_UNITS, FORECAST)).alias("rmse"),
-        )
-    )
+    return keep_report_current(sold, PAIR, partial(_shop_errors, forecast.read()), folder, every)
 
 
 def stream_sales_file_ingest(

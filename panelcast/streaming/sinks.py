@@ -3,13 +3,13 @@
 No sale is too late to count, so there are no watermarks, and state is kept per key for good.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.filesystem import Location
-from panelcast.sources.tables import KeyedTable
+from panelcast.sources.tables import KeyedTable, ParquetTable
 
 
 def run_stream(writer: DataStreamWriter, folder: Location, every: str | None) -> None:
@@ -23,17 +23,38 @@ def run_stream(writer: DataStreamWriter, folder: Location, every: str | None) ->
         query.stop()
 
 
+def _run_updates(
+    aggregate: DataFrame, apply: Callable[[DataFrame], None], folder: Location, every: str | None
+) -> None:
+    """Each batch carries its keys' new totals, so replaying one after a stop does no harm."""
+    writer = aggregate.writeStream.outputMode("update")
+    run_stream(writer.foreachBatch(lambda changed, _: apply(changed)), folder, every)
+
+
 def keep_current(
     aggregate: DataFrame, key: Sequence[str], folder: Location, every: str | None = None
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming ``aggregate`` into a table, and return that table.
+    """Upsert the changed rows of a streaming ``aggregate`` into a table, and return that table."""
+    table = KeyedTable(folder / "table", aggregate.schema, key)
+    _run_updates(aggregate, table.upsert, folder, every)
+    return table.read()
 
-    Each batch carries its keys' new totals, so one that is replayed after a stop does no harm.
-    """
+
+def keep_report_current(
+    aggregate: DataFrame,
+    key: Sequence[str],
+    summarize: Callable[[DataFrame], DataFrame],
+    folder: Location,
+    every: str | None = None,
+) -> DataFrame:
+    """As ``keep_current``, but store a summary of the table after each batch, and return that."""
     table = KeyedTable(folder / "table", aggregate.schema, key)
+    opening = summarize(table.read())
+    report = ParquetTable(folder / "report", opening.schema)
 
-    def upsert(changed: DataFrame, _batch: int) -> None:
+    def update(changed: DataFrame) -> None:
         table.upsert(changed)
+        report.replace(summarize(table.read()))
 
-    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(upsert), folder, every)
-    return table.read()
+    _run_updates(aggregate, update, folder, every)
+    return report.read() if report.exists() else opening

@@ -1,4 +1,6 @@
-"""Every job whose result SQL can state gives that result, on sample rows and on odd ones."""
+"""Every job whose result SQL can state gives that result, on sample, odd and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -83,11 +85,24 @@ SQL_OF = {
 }
 
 
-@pytest.mark.parametrize("job", SQL_OF)
-def test_job_matches_its_sql(spark, input_dir, job):
-    assert_same_rows(job(spark, input_dir), run_sql(SQL_OF[job], input_dir))
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def tables(request) -> str:
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, tables):
+    """The results of the jobs under test. They run side by side, as each leaves most cores idle."""
+    tests = [test for test in request.session.items if test.module is request.module]
+    jobs = dict.fromkeys(test.callspec.params["job"] for test in tests)
+
+    def run(job):
+        return job(spark, tables).toArrow()
+
+    with ThreadPoolExecutor(6) as pool:
+        yield {job: pool.submit(run, job) for job in jobs}
 
 
 @pytest.mark.parametrize("job", SQL_OF)
-def test_job_matches_its_sql_without_any_rows(spark, empty_dir, job):
-    assert_same_rows(job(spark, empty_dir), run_sql(SQL_OF[job], empty_dir))
+def test_job_matches_its_sql(tables, results, job):
+    assert_same_rows(results[job].result(), run_sql(SQL_OF[job], tables))
