@@ -1,5 +1,7 @@
 """Expressions on item names, which mix Cyrillic and Latin words with edition marks."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -49,6 +51,9 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(WORD), 0)
 
 
-def terms(text: Column, containing: str = LATIN_LETTER) -> Column:
-    """The words of lower-case ``text`` that contain a match, by default a Latin letter."""
-    return F.filter(words(text), lambda word: word.rlike(containing))
+def terms(text: Column, containing: str = LATIN_LETTER, stop_words: Sequence[str] = ()) -> Column:
+    """The words of lower-case ``text`` that contain a match of a pattern and are no stop words.
+
+    By default a term needs a Latin letter, which already rules out all Russian stop words.
+    """
+    return F.filter(words(text), lambda word: word.rlike(containing) & ~word.isin(list(stop_words)))

@@ -18,12 +18,15 @@ from panelcast.schemas import (
     CELL,
     ENCODED_KEYS,
     ENCODING_COLUMNS,
+    FOLD,
     FORECAST_FEATURES,
     ITEM,
     ITEM_TOTAL,
     LABEL,
     LAG_COLUMNS,
     MONTH,
+    PAIR,
+    PAIR_ENCODING_COLUMNS,
     SHOP,
     SHOP_TOTAL,
     TARGET,
@@ -39,6 +42,12 @@ def train_features(panel: Panel) -> DataFrame:
     return encode_out_of_fold(panel, ENCODED_KEYS, lags=LAGS).select(*TRAIN_FEATURES.names)
 
 
+def net_sales_features(sales: DataFrame) -> DataFrame:
+    """The panel of net sales with its folds and the out-of-fold encodings of shop and item."""
+    rows = encode_out_of_fold(Panel.of(sales, clamped=False), PAIR)
+    return rows.select(*CELL, TARGET, FOLD, *PAIR_ENCODING_COLUMNS)
+
+
 @dataclass(frozen=True)
 class PairProfiles:
     """All that is needed from the training rows to give any pair its features for one month."""

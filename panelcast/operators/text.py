@@ -61,9 +61,16 @@ class Corpus:
     size: int
 
     @classmethod
-    def of(cls, catalog: DataFrame, text: Column) -> "Corpus":
-        """The corpus of a lower-case ``text`` expression over the catalog."""
-        return cls(catalog.select(ITEM, names.terms(text).alias("terms")), catalog.count())
+    def of(
+        cls,
+        catalog: DataFrame,
+        text: Column,
+        containing: str = names.LATIN_LETTER,
+        stop_words: Sequence[str] = (),
+    ) -> "Corpus":
+        """The corpus of a lower-case ``text`` expression, split as by ``names.terms``."""
+        terms = names.terms(text, containing, stop_words)
+        return cls(catalog.select(ITEM, terms.alias("terms")), catalog.count())
 
     def vocabulary(self) -> DataFrame:
         """Each term with the number of items that have it, and its smoothed inverse frequency."""

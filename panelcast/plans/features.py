@@ -17,7 +17,6 @@ from panelcast.schemas import (
     CELL,
     ENCODED_KEYS,
     ENCODING_COLUMNS,
-    FOLD,
     FORECAST_FEATURES,
     ID,
     ITEM_TOTAL,
@@ -108,9 +107,7 @@ def past_only_encodings(spark: SparkSession, input_dir: str) -> DataFrame:
 
 def out_of_fold_encodings(spark: SparkSession, input_dir: str) -> DataFrame:
     """The net sales panel with shop and item encodings that leave out the row's own fold."""
-    panel = Panel.of(read_input(spark, input_dir, "daily_sales"), clamped=False)
-    rows = encodings.encode_out_of_fold(panel, PAIR)
-    return rows.select(*CELL, TARGET, FOLD, *PAIR_ENCODING_COLUMNS)
+    return features.net_sales_features(read_input(spark, input_dir, "daily_sales"))
 
 
 def forecast_pair_encodings(spark: SparkSession, input_dir: str) -> DataFrame:

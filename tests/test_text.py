@@ -2,13 +2,14 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from panelcast.models import item_text
-from panelcast.operators.text import item_text_features
+from panelcast.operators.text import Corpus, item_text_features
 from panelcast.plans import panels_sql, text
 from panelcast.runtime import small_table
 from panelcast.schemas import INPUT_SCHEMAS, ITEM, PAIR
-from tests.support import frame, run_sql, sale, write_inputs
+from tests.support import frame, rows_of, run_sql, sale, write_inputs
 
 
 def test_marks_and_weights_of_mixed_script_names(spark):
@@ -24,6 +25,13 @@ def test_marks_and_weights_of_mixed_script_names(spark):
     assert np.concatenate(rows.weights) == pytest.approx(weights, abs=1e-6)
 
 
+def test_a_vocabulary_of_every_script_without_stop_words(spark):
+    items = [(1, "Игра и PC", 0), (2, "игра 2", 0)]
+    catalog = small_table(spark, items, INPUT_SCHEMAS["item_catalog"])
+    corpus = Corpus.of(catalog, F.lower("item_name"), containing=r"\p{L}", stop_words=["и"])
+    assert rows_of(corpus.vocabulary().drop("idf")) == [("pc", 1), ("игра", 2)]
+
+
 def test_the_text_model_predicts_every_row_of_the_holdout_month(spark, sample_dir):
     panel = frame(run_sql(f"{panels_sql.DENSE_PANEL} WHERE date_block_num = 33", sample_dir), *PAIR)
     rows = frame(text.text_model_holdout(spark, sample_dir), *PAIR)
