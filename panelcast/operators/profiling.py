@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numbers import is_missing, nan_to_null
@@ -69,9 +69,9 @@ def with_missing_count(table: DataFrame) -> DataFrame:
 
 def preview(table: DataFrame, order: Sequence[str], size: int = 10) -> DataFrame:
     """The first ``size`` rows, numbered, nulls last. Each task keeps only its own first rows."""
-    ascending = [F.asc_nulls_last(column) for column in order]
-    index = F.row_number().over(Window.orderBy(*ascending)) - 1
-    return table.orderBy(*ascending).limit(size).select(index.alias(ROW_INDEX), *table.columns)
+    first = table.orderBy(*map(F.asc_nulls_last, order)).limit(size)
+    # The limit leaves one sorted partition, in which these ids count from 0.
+    return first.select(F.monotonically_increasing_id().cast("int").alias(ROW_INDEX), "*")
 
 
 def _check(name: str, checked: Column, violations: Column) -> Column:
