@@ -34,6 +34,8 @@ def _value_bytes(value: Column, kind: T.DataType) -> Column:
     if isinstance(kind, T.ArrayType):
         total = F.aggregate(value, slot, lambda size, x: size + _value_bytes(x, kind.elementType))
         return F.coalesce(total, slot)
+    if isinstance(kind, T.StructType):
+        return sum((_value_bytes(value[field.name], field.dataType) for field in kind), slot)
     if isinstance(kind, T.AtomicType):
         return slot
     raise TypeError(f"Cannot measure values of type {kind.simpleString()}.")
