@@ -1,6 +1,6 @@
 """Running Python over texts in Arrow batches of bounded size."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,23 +30,25 @@ def utf8(name: str = "text") -> Column:
     return or_empty(name).cast("binary")
 
 
-def map_texts(
-    rows: DataFrame,
-    name: str,
-    kind: pa.DataType,
-    compute: Callable[[bytes], object],
-    source: str = "text",
+def map_rows(
+    rows: DataFrame, name: str, kind: pa.DataType, compute: Callable, *arguments: Column
 ) -> DataFrame:
-    """Add the column ``name``: what ``compute`` makes of the UTF-8 bytes of each text."""
+    """Add the column ``name``: what ``compute`` makes of the ``arguments`` of each row."""
 
     @F.arrow_udf(from_arrow_type(kind))
-    def each_text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for texts in batches:
-            yield pa.array([compute(text) for text in texts.to_pylist()], kind)
+    def each_row(*columns: pa.Array) -> pa.Array:
+        return pa.array(list(map(compute, *(column.to_pylist() for column in columns))), kind)
 
     limit_batches(rows.sparkSession)
     # The mark stops Spark from running the function a second time for a filter on its result.
-    return rows.withColumn(name, each_text.asNondeterministic()(utf8(source)))
+    return rows.withColumn(name, each_row.asNondeterministic()(*arguments))
+
+
+def map_texts(
+    docs: DataFrame, name: str, kind: pa.DataType, compute: Callable[[bytes], object]
+) -> DataFrame:
+    """Add the column ``name``: what ``compute`` makes of the UTF-8 bytes of each ``text``."""
+    return map_rows(docs, name, kind, compute, utf8())
 
 
 class WordCache(dict):

@@ -45,8 +45,8 @@ class SubwordModel:
     def step(self, buckets: np.ndarray, weights: np.ndarray, label: int, rate: float) -> None:
         """Descend the cross-entropy of one example, in place.
 
-        The vectors' step is divided by the squared length of the weights. The mean of a long text
-        then moves as far as that of a short one, and a few hundred examples are enough to learn.
+        Each layer's step is divided by the squared length of its input. The mean of a long text
+        then moves as far as that of a short one, and noisy labels cannot make the layers blow up.
         """
         own = self.vectors.take(buckets, axis=0)
         mean = weights @ own
@@ -55,7 +55,7 @@ class SubwordModel:
         if len(buckets):
             own -= np.outer(weights * (rate / (weights @ weights)), self.output @ error)
             self.vectors[buckets] = own
-        self.output[:] -= rate * np.outer(mean, error)
+        self.output[:] -= np.outer(mean * (rate / (1 + mean @ mean)), error)
         self.bias[:] -= rate * error
 
     def with_probabilities(self, docs: DataFrame) -> DataFrame:
@@ -92,8 +92,8 @@ class SubwordClassifier:
     max_examples: int = 12_000
     shard_examples: int = 1_500
     epochs: int = 3
-    passes: int = 2
-    rate: float = 0.1
+    passes: int = 3
+    rate: float = 0.4
     seed: int = 1234
 
     def initial_model(self) -> SubwordModel:

@@ -11,14 +11,22 @@ from pyspark.sql import functions as F
 
 from panelcast.filesystem import Location
 from panelcast.llm.classifier import SubwordClassifier, SubwordModel
+from panelcast.llm.columns import or_empty
+from panelcast.llm.embedding_dedup import EmbeddingDedup
+from panelcast.llm.html_templates import TemplateExtractor
 from panelcast.llm.line_rules import LineRules
 from panelcast.llm.packing import GeneticPacker, cut_into_pieces
 from panelcast.llm.pseudonyms import pseudonymize
+from panelcast.llm.sentence_pieces import SentencePieces
 from panelcast.llm.simhash import near_duplicate_groups
-from panelcast.llm.tokens import Encoding, vocabulary_path
+from panelcast.llm.token_files import TokenFiles
+from panelcast.llm.tokens import ID_BYTES, Encoding, vocabulary_path
+from panelcast.runtime import output_folder
 
 WORD_VOCABULARY = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 PACKING_END_ID = 0
+FILE_END_ID = 1
 
 QUALITY_FOLDS = 5
 MIN_QUALITY_SCORE = 0.3
@@ -104,3 +112,47 @@ def packing_plan(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
     pieces = cut_into_pieces(docs, word_encoding(PACKING_END_ID, tokenizer_dir))
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return GeneticPacker().pack(digests)
+
+
+def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Group the embeddings of each label whose cosine is 0.93 or more, and keep one of each group."""
+    return EmbeddingDedup().groups(read_table(spark, input_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, input_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    pages = read_table(spark, input_dir, "pages").select("page_id", "url", "html")
+    n_chars = F.length("text").cast("bigint").alias("n_chars")
+    return TemplateExtractor().extract(pages).select("page_id", "url", "text", n_chars)
+
+
+def sentence_piece_round_trip(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document as SentencePiece ids, and tell whether decoding them gives it back."""
+    model = SentencePieces.load(vocabulary_path(PIECE_MODEL, tokenizer_dir))
+    docs = read_table(spark, input_dir, "documents").select("doc_id", "text")
+    return model.decode(model.encode(docs)).select(
+        "doc_id",
+        "piece_ids",
+        F.size("piece_ids").cast("bigint").alias("n_pieces"),
+        (F.col("decoded") == or_empty()).alias("round_trip"),
+    )
+
+
+def token_file_round_trip(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    tokenizer_dir: str | None = None,
+) -> DataFrame:
+    """Write all documents as seekable token files, and list each as it is read back from them."""
+    files = TokenFiles(output_folder(spark, output_dir) / "tokens")
+    docs = read_table(spark, input_dir, "documents")
+    files.write(docs, word_encoding(FILE_END_ID, tokenizer_dir))
+    return files.read().select(
+        "doc_id",
+        "start",
+        (F.octet_length("token_ids") / ID_BYTES).cast("bigint").alias("n_tokens"),
+        F.crc32("token_ids").alias("ids_crc32"),
+    )
