@@ -12,7 +12,8 @@ from panelcast.llm.columns import or_empty
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 BATCH_BYTES = 2 << 20
 
-CACHED_WORDS = 600_000
+# About 200 MB for a Python worker.
+CACHED_WORDS = 1_200_000
 _LONGEST_CACHED_WORD = 48
 
 

@@ -6,7 +6,9 @@ supported. Both directions work row by row, without a shuffle.
 """
 
 import re
+import string
 import struct
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from itertools import groupby
@@ -24,9 +26,6 @@ from panelcast.llm.piece_lattice import PieceLattice
 
 SPACE_MARK = "\u2581"
 
-_CACHED_WORDS = 400_000
-_SPACES_AND_WORD = re.compile(rb" *+[^ ]+| +")
-
 
 def _is_byte_pair_model(processor: SentencePieceProcessor) -> bool:
     """The library does not tell a model's type, but ranks segmentations only for unigram models."""
@@ -37,6 +36,20 @@ def _is_byte_pair_model(processor: SentencePieceProcessor) -> bool:
     return False
 
 
+def _word_pattern(pieces: Iterable[str]) -> re.Pattern[bytes]:
+    """Cuts a text into words that can be encoded on their own, as no piece crosses their ends.
+
+    That is before a space, and between a letter and a sign that no piece has after a letter. If
+    pieces do run across spaces, the whole text is one word.
+    """
+    joined = "\n".join(pieces)
+    if re.search(f"[^\n{SPACE_MARK}]{SPACE_MARK}", joined):
+        return re.compile(b".+", re.DOTALL)
+    signs = set(string.punctuation) - set(re.findall("(?<=[A-Za-z]).", joined))
+    cut = re.escape("".join(signs)).encode()
+    return re.compile(rb" *+[A-Za-z\x80-\xff]++(?<=[A-Za-z])(?=[ %b])| *+[^ ]+| +" % cut)
+
+
 class _Encoder:
     """Turns texts into ids, and remembers the ids of frequent words."""
 
@@ -51,13 +64,12 @@ class _Encoder:
         scores = {piece: processor.get_score(number) for piece, number in self._ids.items()}
         self._lattice = PieceLattice(scores, _is_byte_pair_model(processor))
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._spans_words = any(SPACE_MARK in piece.lstrip(SPACE_MARK) for piece in scores)
-        self._ids_of = WordCache(self._encode_word, _CACHED_WORDS).__getitem__
+        self._words = _word_pattern(scores).findall
+        self._ids_of = WordCache(self._encode_word).__getitem__
 
     def encode(self, text: bytes) -> np.ndarray:
         normal = self._processor.normalize(text.decode(errors="replace"))
-        spaced = normal.replace(SPACE_MARK, " ").encode()
-        words = [spaced] if self._spans_words else _SPACES_AND_WORD.findall(spaced)
+        words = self._words(normal.replace(SPACE_MARK, " ").encode())
         return np.frombuffer(b"".join(map(self._ids_of, words)), "<i4")
 
     def _encode_word(self, spaced: bytes) -> bytes:
