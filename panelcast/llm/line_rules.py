@@ -76,14 +76,13 @@ class LineRules:
         A host has at most its mean number of lines per document, divided by ``max_share``. Only
         hashes are shuffled, and they are counted before they move.
         """
-        hashes = F.array_sort(F.array_distinct(F.transform(_lines(), _line_hash)))
+        hashes = F.sort_array(F.array_distinct(F.array_compact(F.transform(_lines(), _line_hash))))
         texts = materialize(
             docs.select(F.col(self.host).alias("host"), hashes.alias("lines")).distinct()
         )
         sizes = texts.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("value"))
         counts = (
             texts.select("host", F.explode("lines").alias("line"))
-            .filter(F.isnotnull("line"))
             .groupBy("host", "line")
             .agg(F.count("*").alias("documents"))
             .filter(F.col("documents") > self.max_documents)

@@ -130,5 +130,7 @@ class TokenFileReader:
             count, flags, magic = _FOOTER.unpack(self._file.read_at(_FOOTER.size, end))
             length = count * _FRAME.itemsize
             if magic == _FOOTER_MAGIC and flags == _HAS_CHECKSUMS and 0 < length <= end:
-                return np.frombuffer(self._file.read_at(length, end - length), _FRAME)
-        raise CorruptTokenFileError("The file does not end in a seek table.")
+                frames = np.frombuffer(self._file.read_at(length, end - length), _FRAME)
+                if frames["stored"].sum() + _SKIPPABLE_HEADER.size + length == end:
+                    return frames
+        raise CorruptTokenFileError("The file does not end in a seek table that covers it.")
