@@ -44,8 +44,8 @@ def read_table(spark: SparkSession, input_dir: str, name: str) -> DataFrame:
 
 
 def word_encoding(end_id: int, tokenizer_dir: str | None = None) -> Encoding:
-    """The tokenizer of the packing and token file jobs, which drops white space."""
-    return Encoding.load(vocabulary_path(WORD_VOCABULARY, tokenizer_dir), end_id, by_word=True)
+    """The tokenizer of the packing and token file jobs."""
+    return Encoding.load(vocabulary_path(WORD_VOCABULARY, tokenizer_dir), end_id)
 
 
 def pseudonym_key(spark: SparkSession) -> str:

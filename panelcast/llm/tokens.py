@@ -1,10 +1,12 @@
 """Texts as token ids, by a vocabulary file of the ``tokenizers`` library."""
 
+import json
 import os
+import re
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import cached_property, lru_cache, partial
 from pathlib import Path
 
 from tokenizers import Tokenizer
@@ -16,6 +18,21 @@ FOLDER_VARIABLE = "TOKENIZER_DIR"
 # Token ids travel as binary values of little-endian unsigned 32-bit integers.
 ID_BYTES = 4
 
+# The steps of a tokenizer that lower-cases, drops white space and parts letters from signs.
+_WORDWISE_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORDWISE_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORDWISE_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORDWISE_SPLIT}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+
+# Latin and Cyrillic letters, which those steps treat one by one, and then perhaps punctuation.
+_PLAIN_WORD = re.compile(r"""([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)([!"#$%&()*+,./:;?-]*)""")
+
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
     """A vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -25,46 +42,77 @@ def vocabulary_path(name: str, folder: str | None = None) -> Path:
     return Path(folder) / name
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _encode_whole(tokenizer: Tokenizer, text: bytes) -> bytes:
+    return _packed(tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids)
+
+
+def _is_wordwise(definition: dict) -> bool:
+    """Whether the ids of a text are sure to be those of its words, one after the other."""
+    return (
+        (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
+        and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
+        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+    )
+
+
+def _wordwise_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+    """Gives the tokenizer's own ids, several times faster.
+
+    Frequent words are encoded once. A new plain word goes straight to the tokenizer's model, past
+    the steps that track offsets, which cost more than the model does.
+    """
+    letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("џ") + 1)))
+    byte_level = {ord(x): tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters}
+    tokenize = tokenizer.model.tokenize
+
+    def encode_word(word: bytes) -> bytes:
+        plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
+        if not plain:
+            return _encode_whole(tokenizer, word)
+        stem, signs = plain.groups()
+        if signs or not stem.islower():
+            return ids_of(stem.lower().encode()) + ids_of(signs.encode())
+        return _packed([token.id for token in tokenize(stem.translate(byte_level))])
+
+    ids_of = WordCache(encode_word).__getitem__
+    return lambda text: b"".join(map(ids_of, text.split()))
+
+
 @lru_cache(maxsize=1)
-def _encoder(definition: str, by_word: bool) -> Callable[[bytes], bytes]:
+def _encoder(definition: str) -> Callable[[bytes], bytes]:
     """Built once in each Python worker, so that its tasks share the words already encoded."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-
-    def encode(text: bytes) -> bytes:
-        ids = tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    if not by_word:
-        return encode
-    ids_of = WordCache(encode).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    if _is_wordwise(json.loads(definition)):
+        return _wordwise_encoder(tokenizer)
+    return partial(_encode_whole, tokenizer)
 
 
 @dataclass(frozen=True)
 class Encoding:
     """A tokenizer, and the id that ends every document.
 
-    The definition travels with the tasks, so executors need no copy of the file. Set ``by_word``
-    only for a tokenizer that drops white space and never looks across it: each distinct word is
-    then encoded once, which gives the same ids several times faster.
+    The definition travels with the tasks, so executors need no copy of the file.
     """
 
     definition: str = field(repr=False)
     end_id: int
-    by_word: bool = False
 
     @classmethod
-    def load(cls, path: str | Path, end_id: int, by_word: bool = False) -> "Encoding":
-        return cls(Path(path).read_text(encoding="utf-8"), end_id, by_word)
+    def load(cls, path: str | Path, end_id: int) -> "Encoding":
+        return cls(Path(path).read_text(encoding="utf-8"), end_id)
 
     def __reduce__(self):
-        return type(self), (self.definition, self.end_id, self.by_word)
+        return type(self), (self.definition, self.end_id)
 
     @cached_property
     def _encode_text(self) -> Callable[[bytes], bytes]:
-        return _encoder(self.definition, self.by_word)
+        return _encoder(self.definition)
 
     def largest_id(self) -> int:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
