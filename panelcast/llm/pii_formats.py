@@ -208,7 +208,8 @@ FORMATS = {
     ),
     "phone": Format(
         r"(?:\+1[ .-]?|1[.-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[.-]\d{4}"
-        r"|\+1(?:[ ().-]{0,2}\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14}",
+        r"|\+1(?:[ ().-]{0,2}\d){10}|\+[2-9](?:[ ().-]{0,2}\d){7,14}"
+        rf"(?![-/]\d|(?<= \d| \d\d) {_MONTH} \d{{4}})",
         _phone,
     ),
 }
