@@ -84,18 +84,22 @@ def drop_near_duplicates(
     """
     members = materialize(_grouped(docs, shingle_words, search))
     first = F.min(F.struct(F.isnull("doc_id").alias("last"), "doc_id", "fingerprint"))
-    shared_ids = members.groupBy(F.col("doc_id").alias("shared_id")).count().filter("count > 1")
     kept_id, kept_bits, bits = (unused_name(docs, stem) for stem in ("id", "kept_bits", "bits"))
     winners = materialize(
         members.groupBy("root")
         .agg(first.alias("first"))
         .select(F.col("first.doc_id").alias(kept_id), F.col("first.fingerprint").alias(kept_bits))
-        .join(materialize(shared_ids), F.col(kept_id).eqNullSafe(F.col("shared_id")), "left")
     )
     same_id = F.col("doc_id").eqNullSafe(F.col(kept_id))
-    plain = winners.filter(F.isnull("count")).select(kept_id)
-    kept = docs.join(broadcast_if_small(plain), same_id, "left_semi")
-    ambiguous = winners.filter(F.isnotnull("count")).select(kept_id, kept_bits)
+    ids = materialize(members.groupBy("doc_id").count())
+    unclear = (F.col("count") > 1) | F.isnull("doc_id")
+
+    # Usually few documents go, so the list of those can be broadcast for the longest.
+    losers = ids.join(winners, same_id & ~unclear, "left_anti").select("doc_id").toDF(kept_id)
+    is_loser = F.col("doc_id") == F.col(kept_id)
+    kept = docs.join(broadcast_if_small(materialize(losers)), is_loser, "left_anti")
+    kept = kept.filter(F.isnotnull("doc_id"))
+    ambiguous = materialize(winners.join(ids.filter(unclear), same_id, "left_semi"))
     if ambiguous.isEmpty():
         return kept
 
