@@ -88,8 +88,8 @@ class HammingJoin:
         """
         whole = fingerprints.select(F.lit(0).alias("cell"), "fingerprint")
         blocks = self.max_distance + 1
-        masks = np.array([sum(1 << bit for bit in range(b, 64, blocks)) for b in range(blocks)], "u8")
-        members = _split(whole, F.lit(masks.view(np.int64).tolist()).cast("array<bigint>"))
+        masks = [sum(1 << bit for bit in range(first, 64, blocks)) for first in range(blocks)]
+        members = _split(whole, F.lit(np.array(masks, np.uint64).view(np.int64)))
         finished = []
         while True:
             varying = F.bit_or("fingerprint").bitwiseXOR(F.bit_and("fingerprint"))

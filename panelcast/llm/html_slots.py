@@ -68,8 +68,8 @@ def page_tokens(page: Page) -> list[tuple[int, int | None, int, bool, int, int]]
     blocks, _ = eligible_blocks(page)
     weights = _weights(page, blocks)
     elements = [
-        (role.token, role.parent and role.parent.token, role.depth, False, role.count, weights[role])
-        for role in page.roles
+        (r.token, r.parent and r.parent.token, r.depth, False, r.count, weights[r])
+        for r in page.roles
     ]
     texts = [
         (block.token, block.role.token, block.role.depth + 1, True, count, count * _weight(block))

@@ -131,8 +131,8 @@ class TemplateExtractor:
         """Every row with its article as ``text``: the blocks in page order, joined by a space.
 
         The template, the other slots, and whatever the markup declares to be a menu, header,
-        footer, sidebar, notice, advert, form, script or comment are left out. A page without a host,
-        or of a host with too few pages, is judged by its markup and by where its own text lies.
+        footer, sidebar, notice, advert, form, script or comment are left out. A page without a
+        host, or of a host with too few pages, is judged by its markup and where its own text lies.
         Null, empty and textless pages give the empty string.
         """
         lists = (F.collect_list(F.when(F.col(flag), F.col("token"))).alias(flag) for flag in _FLAGS)

@@ -106,7 +106,9 @@ def pseudonymized_documents(spark: SparkSession, input_dir: str) -> DataFrame:
     return replaced.withColumn("n_replaced", F.size("pii_kinds").cast("bigint"))
 
 
-def packing_plan(spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def packing_plan(
+    spark: SparkSession, input_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
     """Place every piece of every document in a sequence of 2048 tokens, with its checksum."""
     docs = read_table(spark, input_dir, "documents")
     pieces = cut_into_pieces(docs, word_encoding(PACKING_END_ID, tokenizer_dir))
@@ -115,7 +117,7 @@ def packing_plan(spark: SparkSession, input_dir: str, tokenizer_dir: str | None
 
 
 def embedding_groups(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Group the embeddings of each label whose cosine is 0.93 or more, and keep one of each group."""
+    """Group each label's embeddings by a cosine of 0.93 or more, and keep one of each group."""
     return EmbeddingDedup().groups(read_table(spark, input_dir, "embeddings"))
 
 

@@ -104,11 +104,11 @@ class LineRules:
         - ``kept``: it did not, and it lost at most ``max_removed_percent`` of its words.
         """
         by_host = self.frequent_lines(docs).groupBy(F.col("host").alias("key"))
-        boilerplate = broadcast_if_small(materialize(by_host.agg(F.array_agg("line").alias("value"))))
+        boilerplate = materialize(by_host.agg(F.array_agg("line").alias("value")))
         counts, banned = unused_name(docs, "counts"), unused_name(docs, "banned")
         counts_type = pa.struct(dict.fromkeys(_COUNTS, pa.int64()))
 
-        rows = look_up(docs, F.col(self.host), boilerplate, banned)
+        rows = look_up(docs, F.col(self.host), broadcast_if_small(boilerplate), banned)
         rows = unpack(map_texts(rows, counts, counts_type, text_counts), counts)
         rows = with_fields(rows, _without_lines(F.col(banned))).drop(banned)
 

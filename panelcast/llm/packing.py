@@ -55,8 +55,9 @@ def cut_into_pieces(
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """For each ``sequence_id`` its ``token_ids``, and the ``doc_ids`` and ``offsets`` within."""
     pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
+    token_ids = F.aggregate(pieces["token_ids"], F.lit(b""), lambda a, b: F.concat(a, b))
     return packed.groupBy("sequence_id").agg(
-        F.aggregate(pieces["token_ids"], F.lit(b""), lambda a, b: F.concat(a, b)).alias("token_ids"),
+        token_ids.alias("token_ids"),
         pieces["doc_id"].alias("doc_ids"),
         pieces["offset"].alias("offsets"),
     )
@@ -146,7 +147,7 @@ class GeneticPacker:
         return lambda rows: self.breed(rows, epoch)
 
     def breed(self, rows: pa.Table, epoch: int) -> pa.Table:
-        """One island's epoch: a copy of its best packing for the next island, then its survivors."""
+        """One island's epoch: its best packing for the next island, then its own survivors."""
         shard, home = rows["shard"][0].as_py(), rows["island"][0].as_py()
         lengths = rows["lengths"][0].values.to_numpy()
         chance = np.random.default_rng([self.seed, shard, home, epoch])

@@ -22,7 +22,7 @@ _AFTER = r"(?:(?=T\d\d:)|(?![\p{Lu}\p{Ll}\p{N}]|\.\d))"
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """Replace the valid values of these ``kinds`` in ``text``, and list their kinds in ``pii_kinds``.
+    """Replace the valid values of these ``kinds`` in ``text``; ``pii_kinds`` lists theirs.
 
     Card numbers, account numbers, social security numbers, IPv4 addresses, dates, phone numbers
     and e-mail addresses become other valid values in the same layout. Different values get

@@ -89,8 +89,9 @@ class TokenFileReader:
         self._frames = self._read_seek_table()
         self._offsets = np.cumulative_sum(self._frames["stored"], dtype=int, include_initial=True)
 
-        frame = file.read_at(self._frames["stored"][-1], self._offsets[-2])[_SKIPPABLE_HEADER.size :]
-        checksum, index = frame[: _CHECKSUM.size], frame[_CHECKSUM.size :]
+        frame = file.read_at(self._frames["stored"][-1], self._offsets[-2])
+        content = frame[_SKIPPABLE_HEADER.size :]
+        checksum, index = content[: _CHECKSUM.size], content[_CHECKSUM.size :]
         if checksum != _CHECKSUM.pack(_checksum(index)):
             raise CorruptTokenFileError("The index fails its checksum.")
         self._id_bytes = index[0]

@@ -35,7 +35,7 @@ class Subwords:
         return [family >> np.uint32(32 - self.bits) for family in found if len(family)]
 
     def bag(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """The text's distinct buckets and their weights in its mean. Each family weighs the same."""
+        """The text's distinct buckets and their weights in its mean. All families weigh alike."""
         families = self.families(text)
         if not families:
             return np.empty(0, np.uint32), np.empty(0, np.float32)

@@ -47,8 +47,10 @@ def join_as_of(
     placed = probes.withColumns({"_day": _day("time"), "_lane": lane})
     used_lanes = materialize(placed.select(*keys, "_day", "_lane").distinct())
 
-    marks = events.select(*keys, _day("time").alias("_day"), F.struct("time", "event").alias("_mark"))
-    days_before = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    mark = F.struct("time", "event").alias("_mark")
+    marks = events.select(*keys, _day("time").alias("_day"), mark)
+    by_day = Window.partitionBy(*keys).orderBy("_day")
+    days_before = by_day.rowsBetween(Window.unboundedPreceding, -1)
     carried_over = (
         marks.unionByName(used_lanes.drop("_lane"), allowMissingColumns=True)
         .groupBy(*keys, "_day")

@@ -17,6 +17,7 @@ from panelcast.runtime import materialize
 ACTIONS = ("remove", "allow", "block")
 
 _RULE = ("pattern", "list_name")
+_REPORTED = ("list_name", "pattern", "valid_from", "valid_to")
 
 
 def _pattern(labels: Column, segments: Column) -> Column:
@@ -115,7 +116,7 @@ def evaluate_captures(captures: DataFrame, entries: DataFrame, lanes: int = LANE
     verdict = F.struct(
         (deciding["action"] == "block").alias("blocked"),
         F.count("*").alias("n_active_entries"),
-        *(deciding[name].alias(name) for name in ("list_name", "pattern", "valid_from", "valid_to")),
+        *(deciding[name].alias(name) for name in _REPORTED),
     )
     verdicts = materialize(
         latest.filter(F.isnotnull("event") & _ends_after(F.col("event.valid_to"), F.col("time")))
