@@ -33,9 +33,23 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
+def samples() -> Path:
+    """The folder of the sample data sets."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples) -> str:
     """The smallest of the sample data sets."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return str(samples / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def larger_sample_dir(samples) -> str:
+    """Ten times as much, for what shows only in many rows."""
+    return str(samples / "sf0.01")
 
 
 @pytest.fixture(scope="session")
