@@ -17,7 +17,7 @@ from panelcast.runtime import materialize
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
-    """``text`` and the ``needed`` columns, with the rest where no result column can replace them."""
+    """``text`` and the ``needed`` columns, and the rest in a struct, safe from result columns."""
     rest = F.struct("*").withField("text", F.lit(""))
     return docs.select("text", *needed, rest.alias("document"))
 
