@@ -54,6 +54,22 @@ class Location:
         with closing(system.open(path)) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def first_line(self) -> str:
+        """The first non-empty line of a plain or compressed text file, without byte-order mark."""
+        system, path = self._resolve()
+        java = self.spark._jvm
+        codecs = getattr(java, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(system.getConf()).getCodec(path)
+        stream = codec.createInputStream(system.open(path)) if codec else system.open(path)
+        with closing(getattr(java, "java.io.InputStreamReader")(stream, "UTF-8")) as text:
+            lines = iter(getattr(java, "java.io.BufferedReader")(text).readLine, None)
+            return next(filter(None, (line.removeprefix("\ufeff") for line in lines)), "")
+
+    def size(self) -> int:
+        """The bytes of this file, or of all files under this folder."""
+        system, path = self._resolve()
+        return system.getContentSummary(path).getLength()
+
     def create(self, text: str = "", followed_by: Iterable["Location"] = ()) -> None:
         """Write this file, which must be new: ``text``, then the bytes of other files."""
         system, path = self._resolve()

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 # RFC 4180 fields. Possessive quantifiers keep matching linear and off the stack on long lines.
 _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 
 _DIGITS = r"\A[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
@@ -26,7 +26,8 @@ def lines(content: Column) -> Column:
 def split_record(line: Column) -> Column:
     """The fields of a line, still quoted; null if its quoting is broken."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+    well_formed = line.rlike(rf"\A{RECORD}\z")
+    return F.when(~line.contains('"'), F.split(line, ",")).when(well_formed, quoted_fields)
 
 
 def unquote(field: Column) -> Column:

@@ -33,9 +33,14 @@ def counted_units(units: Column, clamped: bool) -> Column:
     return clamp(known) if clamped else known
 
 
+def column_named(name: str) -> Column:
+    """The column of exactly this name, even if it has dots or backticks."""
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def is_missing(field: T.StructField) -> Column:
     """Whether the column's value is null or NaN."""
-    value = F.col(field.name)
+    value = column_named(field.name)
     if isinstance(field.dataType, T.DoubleType | T.FloatType):
         return value.isNull() | F.isnan(value)
     return value.isNull()

@@ -16,15 +16,15 @@ _SLOT_BYTES = 8
 _TILES_PER_TASK = 4
 
 
-def union_all(tables: Sequence[DataFrame]) -> DataFrame:
-    """All rows of tables that have the same columns."""
-    return reduce(DataFrame.unionByName, tables)
+def union_all(tables: Sequence[DataFrame], allow_missing: bool = False) -> DataFrame:
+    """All rows of ``tables``, by column name. With ``allow_missing``, absent columns are null."""
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=allow_missing), tables)
 
 
 def union_labelled(tables: Mapping[str, DataFrame], label: str) -> DataFrame:
     """All rows of ``tables``, with their name in the column ``label``. Absent columns are null."""
     labelled = [table.select(F.lit(name).alias(label), "*") for name, table in tables.items()]
-    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+    return union_all(labelled, allow_missing=True)
 
 
 def _value_bytes(value: Column, kind: T.DataType) -> Column:

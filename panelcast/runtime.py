@@ -78,10 +78,12 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
-def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
-    """Compute ``rows`` once into scratch Parquet, for large tables that are read in parts."""
+def materialize(
+    rows: DataFrame, compression: str | None = None, partition_by: str | None = None
+) -> DataFrame:
+    """Compute ``rows`` once into scratch Parquet, whose size Spark knows and reads in parts."""
     path = (scratch_folder(rows.sparkSession) / "rows").path
-    rows.write.parquet(path, compression=compression)
+    rows.write.parquet(path, partitionBy=partition_by, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

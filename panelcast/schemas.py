@@ -1,5 +1,7 @@
 """Column names and the declared schemas of all input and output tables."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import types as T
 
 from panelcast.defaults import LAGS
@@ -29,6 +31,7 @@ HELD_OUT = "held_out"
 LABEL = "label"
 PREDICTION = "prediction"
 FORECAST = "item_cnt_month"
+ENCODING_MARK = "mean_enc"
 
 PAIR = [SHOP, ITEM]
 CELL = [MONTH, SHOP, ITEM]
@@ -39,9 +42,14 @@ def lag_name(months: int) -> str:
     return f"{TARGET}_lag_{months}"
 
 
+def columns_like(columns: Iterable[str], text: str = ENCODING_MARK) -> list[str]:
+    """The columns whose names contain ``text``; by default, all mean encodings."""
+    return [name for name in columns if text in name]
+
+
 def encoding_name(key: str) -> str:
     """The column that holds the mean target of ``key``."""
-    return f"{key}_mean_enc"
+    return f"{key}_{ENCODING_MARK}"
 
 
 LAG_COLUMNS = [lag_name(months) for months in LAGS]
@@ -94,5 +102,4 @@ INPUT_SCHEMAS = {
 OPTIONAL_INPUT_COLUMNS = (SALE_DATE, PRICE)
 
 TRAIN_FEATURES = schema_of(FEATURE_TYPES)
-FORECAST_FEATURES = schema_of({ID: BIGINT, **FEATURE_TYPES})
 FORECAST_FILE = schema_of({ID: BIGINT, FORECAST: DOUBLE})

@@ -9,6 +9,9 @@ from pyspark.sql import types as T
 from panelcast.filesystem import Location
 from panelcast.functions.fields import to_day_first_date
 from panelcast.functions.numbers import nan_to_null
+from panelcast.operators.joins import union_all
+from panelcast.sources.headers import files_by_header
+from panelcast.sources.untyped import read_untyped
 
 # RFC 4180: quotes are doubled, and every other character, outer spaces too, belongs to the value.
 _DIALECT = {
@@ -38,6 +41,13 @@ def _parse(text: Column, field: T.StructField, source: str) -> Column:
     return F.coalesce(*readings, F.when(F.trim(text) != "", failure).cast(kind))
 
 
+def bound_column(found: T.StructField, declared: T.StructField, source: str) -> Column:
+    """A stored column in its declared type."""
+    if found.dataType == T.StringType() != declared.dataType:
+        return _parse(F.col(found.name), declared, source)
+    return F.col(found.name).cast(declared.dataType)
+
+
 def bind_by_name(
     table: DataFrame, schema: T.StructType, source: str, optional: Collection[str] = ()
 ) -> DataFrame:
@@ -57,9 +67,7 @@ def bind_by_name(
         found = stored.get(field.name)
         if found is None:
             return F.lit(None).cast(field.dataType)
-        if found.dataType == T.StringType() != field.dataType:
-            return _parse(F.col(found.name), field, source)
-        return F.col(found.name).cast(field.dataType)
+        return bound_column(found, field, source)
 
     return table.select(*(bound(field).alias(field.name) for field in schema))
 
@@ -67,17 +75,31 @@ def bind_by_name(
 def read_options(schema: T.StructType) -> dict[str, object]:
     """Reader options for a table of ``schema``.
 
-    Only text can hold line breaks, so files without it stay splittable. Files of one folder whose
-    headers differ are refused rather than read by position.
+    Only text can hold line breaks, so files without it stay splittable. A file whose header is not
+    that of the others in its scan is refused rather than read by position.
     """
     has_text = any(field.dataType == T.StringType() for field in schema)
     return {**_DIALECT, "multiLine": has_text, "enforceSchema": False}
 
 
-def read_csv(source: Location, schema: T.StructType, optional: Collection[str] = ()) -> DataFrame:
-    """Read a CSV file or folder. Handing Spark the schema instead would bind it by position."""
-    text = source.spark.read.options(**read_options(schema)).csv(source.path)
-    return bind_by_name(text, schema, source.path, optional)
+def read_as_text(source: Location, schema: T.StructType) -> list[DataFrame]:
+    """A CSV file or folder with every column as text: one table for each distinct header."""
+    reader = source.spark.read.options(**read_options(schema))
+    return [reader.csv([file.path for file in files]) for files in files_by_header(source).values()]
+
+
+def read_csv(
+    source: Location, schema: T.StructType | None = None, optional: Collection[str] = ()
+) -> DataFrame:
+    """Read a CSV file or folder, whose files may order their columns differently.
+
+    Handing Spark the schema instead would bind it by position. Without a schema, all columns are
+    read, and their types are inferred from all their values.
+    """
+    if schema is None:
+        return read_untyped(source)
+    tables = read_as_text(source, schema)
+    return union_all([bind_by_name(table, schema, source.path, optional) for table in tables])
 
 
 def write_csv(table: DataFrame, folder: Location, **options: object) -> None:

@@ -1,14 +1,21 @@
 """The input folder: one file or folder per table, as Parquet or CSV."""
 
 from collections.abc import Sequence
+from contextlib import suppress
+from functools import lru_cache
+from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.filesystem import Location
+from panelcast.functions.numbers import column_named
+from panelcast.operators.joins import union_all, union_labelled
 from panelcast.runtime import materialize
 from panelcast.schemas import EXPORT_FILES, FILE_NAME, INPUT_SCHEMAS, OPTIONAL_INPUT_COLUMNS
-from panelcast.sources.csv import bind_by_name, read_options
+from panelcast.sources.csv import bind_by_name, bound_column, read_as_text, read_options
+from panelcast.sources.headers import stored_file_name
 
 FILES_PER_BATCH = 1000
 
@@ -22,6 +29,8 @@ _ALIASES = {
     "pair_list": ["forecast_pairs", "test"],
 }
 
+_staging = Lock()
+
 
 def locate(spark: SparkSession, input_dir: str, table: str) -> Location:
     """Find ``<table>.parquet``, ``<table>.csv`` or ``<table>.csv.gz``; each may be a folder."""
@@ -43,16 +52,40 @@ def _format_and_options(source: Location, table: str) -> tuple[str, dict[str, ob
 
 def _bind(stored: DataFrame, file_format: str, source: Location, table: str) -> DataFrame:
     if file_format == "text":
-        # Spark gives the name as part of a URI, in which a plus sign stands for itself.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return stored.select(name.alias(FILE_NAME), F.col("value").alias("content"))
+        return stored.select(stored_file_name().alias(FILE_NAME), F.col("value").alias("content"))
     return bind_by_name(stored, INPUT_SCHEMAS[table], source.path, OPTIONAL_INPUT_COLUMNS)
 
 
-def _read(source: Location, table: str) -> DataFrame:
+def _scans(source: Location, table: str) -> list[DataFrame]:
     file_format, options = _format_and_options(source, table)
-    stored = source.spark.read.options(**options).load(source.path, file_format)
-    return _bind(stored, file_format, source, table)
+    if file_format == "csv":
+        return read_as_text(source, INPUT_SCHEMAS[table])
+    return [source.spark.read.options(**options).load(source.path, file_format)]
+
+
+def _read(source: Location, table: str) -> DataFrame:
+    file_format, _ = _format_and_options(source, table)
+    return union_all([_bind(scan, file_format, source, table) for scan in _scans(source, table)])
+
+
+def input_versions(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> dict[str, str]:
+    """For those of ``tables`` that are there, a digest of their files' paths, sizes and times."""
+    listings = {}
+    for table in tables:
+        with suppress(FileNotFoundError):
+            path = locate(spark, input_dir, table).path
+            listings[table] = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    if not listings:
+        return {}
+    digest = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    digests = union_labelled(listings, "table").groupBy("table").agg(digest).collect()
+    return dict.fromkeys(listings, "") | dict(digests)
+
+
+def write_inputs(folder: Location, **tables: DataFrame) -> None:
+    """Store tables so that ``folder`` can serve as the input of any job that needs only those."""
+    for table, rows in tables.items():
+        rows.select(*INPUT_SCHEMAS[table].names).write.parquet((folder / f"{table}.parquet").path)
 
 
 def check_inputs(spark: SparkSession, input_dir: str, tables: Sequence[str]) -> None:
@@ -65,14 +98,33 @@ def read_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
     """Read an input table with its declared schema.
 
     For ``sales_files`` and ``item_files``, a ``.csv`` folder holds the exports themselves. A gzip
-    file cannot be split, so it is unpacked once into scratch Parquet that all cores can read.
+    file cannot be split, and neither can CSV whose values may hold line breaks. So an application
+    turns each such table once into scratch Parquet that all cores can read.
     """
     source = locate(spark, input_dir, table)
-    rows = _read(source, table)
-    if source.name.endswith(".gz"):
-        cores = spark.sparkContext.defaultParallelism
-        return materialize(rows.repartition(cores) if len(rows.inputFiles()) < cores else rows)
-    return rows
+    if source.name.endswith(".gz") or _format_and_options(source, table)[1].get("multiLine"):
+        with _staging:
+            return _staged(source, table, input_versions(spark, input_dir, [table])[table])
+    return _read(source, table)
+
+
+@lru_cache(maxsize=64)
+def _staged(source: Location, table: str, _version: str) -> DataFrame:
+    rows, cores = _read(source, table), source.spark.sparkContext.defaultParallelism
+    return materialize(rows.repartition(cores) if len(rows.inputFiles()) < cores else rows)
+
+
+def read_as_stored(spark: SparkSession, input_dir: str, table: str) -> DataFrame:
+    """An input table with just the columns that it has. Declared ones get their declared types."""
+    source, declared = locate(spark, input_dir, table), INPUT_SCHEMAS[table]
+    stored = union_all(_scans(source, table), allow_missing=True)
+
+    def typed(field: T.StructField) -> Column:
+        if field.name.lower() not in declared.names:
+            return column_named(field.name)
+        return bound_column(field, declared[field.name.lower()], source.path).alias(field.name)
+
+    return stored.select(*map(typed, stored.schema))
 
 
 def stream_input(spark: SparkSession, input_dir: str, table: str) -> DataFrame:

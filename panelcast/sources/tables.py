@@ -1,20 +1,25 @@
-"""Stored tables that are replaced whole, by key or by month, each write all or nothing."""
+"""Stored tables that are replaced whole or by month, each write all or nothing."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from panelcast.filesystem import Location
-from panelcast.operators.joins import join_null_safe, union_all
+from panelcast.operators.joins import union_all
 from panelcast.runtime import small_table
 from panelcast.schemas import MONTH
 from panelcast.sources.csv import read_csv, write_csv
-from panelcast.sources.versions import current_version, live_versions, new_version
-
-MAX_PATCHES = 8
+from panelcast.sources.versions import (
+    Sources,
+    current_notes,
+    current_version,
+    is_made_from,
+    live_versions,
+    new_version,
+)
 
 
 @dataclass(frozen=True)
@@ -55,8 +60,8 @@ class CsvTable(StoredTable):
 
     compression: str = "none"
 
-    def replace(self, rows: DataFrame) -> None:
-        with new_version(self.folder) as version:
+    def replace(self, rows: DataFrame, sources: Sources | None = None) -> None:
+        with new_version(self.folder, sources=sources) as version:
             write_csv(rows, version, compression=self.compression)
 
     def read(self) -> DataFrame:
@@ -64,34 +69,27 @@ class CsvTable(StoredTable):
 
 
 @dataclass(frozen=True)
-class KeyedTable(ParquetTable):
-    """A Parquet table with one row per key, whose upserts cost what their changes cost.
-
-    Changes are stored as patches and laid over the table when it is read. After ``MAX_PATCHES``
-    the table is written afresh. Applying a patch twice changes nothing, so retries are safe.
-    """
+class DerivedTable:
+    """A Parquet table that each write replaces, with any columns and a record of its sources."""
 
-    key: Sequence[str]
+    folder: Location
+    partition_by: Sequence[str] = ()
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert or replace rows; ``changes`` has at most one row per key."""
-        with new_version(self.folder, "patch") as version:
-            self._conform(changes).write.parquet(version.path)
-        if len(live_versions(self.folder)) > MAX_PATCHES:
-            self.replace(self.read())
+    def replace(self, rows: DataFrame, sources: Sources | None = None) -> None:
+        with new_version(self.folder, sources=sources, schema=rows.schema.jsonValue()) as version:
+            rows.write.partitionBy(*self.partition_by).parquet(version.path)
 
     def read(self) -> DataFrame:
-        versions = [self._read_parquet(version) for version in live_versions(self.folder)]
-        base, *patches = versions or [self._no_rows()]
-        if not patches:
-            return base
-        changes = patches[0] if len(patches) == 1 else self._latest(patches)
-        return join_null_safe(base, changes, self.key, "left_anti").unionByName(changes)
-
-    def _latest(self, patches: Sequence[DataFrame]) -> DataFrame:
-        aged = union_all([patch.withColumn("_patch", F.lit(n)) for n, patch in enumerate(patches)])
-        place = F.row_number().over(Window.partitionBy(*self.key).orderBy(F.desc("_patch")))
-        return aged.withColumn("_place", place).where("_place = 1").select(*self.schema.names)
+        version = current_version(self.folder)
+        schema = T.StructType.fromJson(current_notes(self.folder)["schema"])
+        return self.folder.spark.read.schema(schema).parquet(version.path).select(*schema.names)
+
+    def sources(self) -> dict[str, str]:
+        """The inputs and settings that the stored rows were made from."""
+        return current_notes(self.folder).get("sources") or {}
+
+    def is_made_from(self, sources: Sources) -> bool:
+        return is_made_from(self.folder, sources)
 
 
 class MonthlyTable(StoredTable):

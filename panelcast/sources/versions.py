@@ -4,17 +4,24 @@ An output is a folder of numbered versions, such as ``000001-full``. Each write
 version, which counts only once it holds the ``_FINISHED`` marker. Nothing is overwritten, renamed
 or deleted, so a job may stop at any point, and may read a table while it replaces it. An output
 has one writer at a time.
+
+A version may carry notes. Its ``sources`` name the inputs and settings that it was made from, so
+that a job can tell a finished result from an outdated one.
 """
 
+import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from panelcast.filesystem import Location
 
 FULL = "full"
 
+Sources = Mapping[str, str]
+
 _MARKER = "_FINISHED"
+_NOTES = "_NOTES.json"
 _VERSION_NAME = re.compile(r"(\d{6,})-([a-z]+)")
 
 
@@ -23,31 +30,55 @@ def _numbered(output: Location) -> dict[int, Location]:
     return {int(match[1]): child for match, child in matches if match}
 
 
+def _finished(output: Location) -> Iterator[Location]:
+    newest_first = sorted(_numbered(output).items(), reverse=True)
+    return (version for _, version in newest_first if (version / _MARKER).exists())
+
+
 @contextmanager
-def new_version(output: Location, kind: str = FULL) -> Iterator[Location]:
-    """Yield the next version's folder to write into, and mark it finished if nothing failed."""
+def new_version(output: Location, kind: str = FULL, **notes: object) -> Iterator[Location]:
+    """Yield the next version's folder to write into, and mark it finished if nothing failed.
+
+    ``notes`` are stored as JSON, as they stand by then. The note ``needs`` lists the names of all
+    versions that are still in use, for an output that does not go by its last ``full`` version.
+    """
     version = output / f"{max(_numbered(output), default=0) + 1:06d}-{kind}"
     yield version
+    if notes:
+        (version / _NOTES).create(json.dumps(notes))
     (version / _MARKER).create()
 
 
+def current_notes(output: Location) -> dict:
+    """The notes of the latest finished version; none if there is no such version."""
+    version = next(_finished(output), None)
+    has_notes = version is not None and (version / _NOTES).exists()
+    return json.loads((version / _NOTES).read_text()) if has_notes else {}
+
+
+def is_made_from(output: Location, sources: Sources) -> bool:
+    """Whether there is a finished version, and the latest has all these among its sources."""
+    recorded = current_notes(output).get("sources")
+    return recorded is not None and sources.items() <= recorded.items()
+
+
 def live_versions(output: Location) -> list[Location]:
     """The finished versions from the last ``full`` one on, which replaces all before it."""
+    if needed := current_notes(output).get("needs"):
+        return [output / name for name in needed]
     live = []
-    for _, version in sorted(_numbered(output).items(), reverse=True):
-        if (version / _MARKER).exists():
-            live.append(version)
-            if version.name.endswith(FULL):
-                break
+    for version in _finished(output):
+        live.append(version)
+        if version.name.endswith(FULL):
+            break
     return live[::-1]
 
 
 def current_version(output: Location) -> Location:
     """The latest finished version."""
-    live = live_versions(output)
-    if not live:
-        raise FileNotFoundError(f"{output.path} holds no finished output.")
-    return live[-1]
+    for version in _finished(output):
+        return version
+    raise FileNotFoundError(f"{output.path} holds no finished output.")
 
 
 def obsolete_versions(folder: Location) -> Iterator[Location]:
