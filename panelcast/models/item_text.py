@@ -1,21 +1,15 @@
 """Predicting an item's sales from its name and category alone, as is needed for new items."""
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.models.base import ConstantModel
-from panelcast.operators.joins import join_lookup
-from panelcast.operators.numbering import with_row_index
+from panelcast.models.sparse_ridge import SparseRidge, weighted_sums
 from panelcast.operators.text import NAME_MARKS
-from panelcast.runtime import checkpoint
-from panelcast.schemas import CATEGORY, ITEM, LABEL, PREDICTION, ROW_COUNT, ROW_INDEX, schema_of
+from panelcast.runtime import checkpoint, materialize
+from panelcast.schemas import CATEGORY, ITEM, LABEL, PREDICTION, ROW_COUNT
 
-# MLlib keeps all coefficients in one vector. Beyond this many, features share coefficients.
-MAX_COEFFICIENTS = 1 << 20
-
-_ITERATIONS = 40
+RIDGE = SparseRidge()
 
 
 def _named_values(items: DataFrame) -> DataFrame:
@@ -25,50 +19,27 @@ def _named_values(items: DataFrame) -> DataFrame:
     names = F.concat(F.array(category, *map(F.lit, NAME_MARKS)), F.coalesce(terms, F.array()))
     values = F.concat(F.array(F.lit(1.0), *NAME_MARKS), F.coalesce("weights", F.array()))
     entries = F.arrays_zip(names.alias("feature"), values.alias("value"))
-    return items.select(ITEM, F.inline(entries)).where(F.col("value") != 0)
-
-
-def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
-    """An MLlib sparse vector. Reading its JSON form makes one without leaving the JVM."""
-    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
-    record = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("v"))
-    return F.from_json(F.to_json(record), schema_of({"v": VectorUDT()}))["v"]
-
-
-def _feature_vectors(items: DataFrame) -> DataFrame:
-    values = checkpoint(_named_values(items))
-    numbered = checkpoint(with_row_index(values.select("feature").distinct(), ["feature"]))
-    size = min(numbered.count(), MAX_COEFFICIENTS)
-    entries = (
-        join_lookup(values, numbered, ["feature"])
-        .groupBy(ITEM, (F.col(ROW_INDEX) % size).cast("int").alias("slot"))
-        .agg(F.sum("value").alias("value"))
-        .groupBy(ITEM)
-        .agg(F.sort_array(F.collect_list(F.struct("slot", "value"))).alias("entries"))
-    )
-    vector = _sparse_vector(size, F.col("entries.slot"), F.col("entries.value"))
-    return entries.select(ITEM, vector.alias("features"))
+    return items.select(F.col(ITEM).alias("example"), F.inline(entries)).where(F.col("value") != 0)
 
 
-def predict_from_text(train: DataFrame, items: DataFrame) -> DataFrame:
+def predict_from_text(train: DataFrame, items: DataFrame, ridge: SparseRidge = RIDGE) -> DataFrame:
     """A ``prediction`` for each of ``items``, by ridge regression on the labelled rows ``train``.
 
     ``items`` has the text features of all items in question. As the features depend on the item
     only, one example per item, weighted by its rows, gives the fit that all rows would give. The
     penalty pulls a coefficient towards 0 about as hard as one average item pulls it away.
     """
-    examples = checkpoint(
-        train.groupBy(ITEM).agg(F.avg(LABEL).alias(LABEL), F.count("*").alias(ROW_COUNT))
+    by_item = checkpoint(
+        train.groupBy(ITEM).agg(F.sum(LABEL).alias(LABEL), F.count("*").alias(ROW_COUNT))
     )
-    example_count = examples.count()
-    if example_count == 0:
+    level, mean_rows = by_item.agg(F.sum(LABEL) / F.sum(ROW_COUNT), F.avg(ROW_COUNT)).first()
+    if level is None:
         return ConstantModel().transform(items.select(ITEM), PREDICTION)
-    vectors = checkpoint(_feature_vectors(items))
-    learner = LinearRegression(
-        weightCol=ROW_COUNT,
-        regParam=1 / example_count,
-        standardization=False,
-        solver="l-bfgs",
-        maxIter=_ITERATIONS,
+    examples = by_item.select(
+        F.col(ITEM).alias("example"),
+        (F.col(LABEL) / F.col(ROW_COUNT) - level).alias("label"),
+        (F.col(ROW_COUNT) / mean_rows).alias("weight"),
     )
-    return learner.fit(vectors.join(examples, ITEM)).transform(vectors).select(ITEM, PREDICTION)
+    values = materialize(_named_values(items))
+    sums = weighted_sums(values, ridge.fit(values, examples))
+    return sums.select(F.col("example").alias(ITEM), (F.col("sum") + level).alias(PREDICTION))
