@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from panelcast.defaults import FORECAST_MONTH
 from panelcast.filesystem import Location
 from panelcast.plans import (
+    backfill,
     baselines,
     ensemble,
     exchange,
@@ -20,8 +21,10 @@ from panelcast.plans import (
     maintenance,
     monthly_run,
     panels,
+    refresh_run,
     text,
     trees,
+    validation,
 )
 from panelcast.runtime import build_session
 from panelcast.sources.csv import MissingColumnsError
@@ -39,6 +42,7 @@ JOBS = (
     inspection.approx_grid_sizes,
     inspection.approx_units_quantiles,
     inspection.forecast_pair_coverage,
+    inspection.csv_schema_profile,
     ingest.ingest_sales_files,
     ingest.sales_file_rejects,
     ingest.ingest_item_files,
@@ -46,6 +50,7 @@ JOBS = (
     exchange.name_csv_round_trip,
     exchange.feature_store_round_trip,
     exchange.forecast_file_export,
+    exchange.sorted_panel_export,
     panels.monthly_sales,
     panels.shop_month_totals,
     panels.item_month_totals,
@@ -65,6 +70,7 @@ JOBS = (
     features.pair_encodings,
     features.build_train_features,
     features.build_forecast_features,
+    features.added_encoding_features,
     features.standardized_features,
     features.compact_feature_vectors,
     features.feature_summary,
@@ -99,11 +105,14 @@ JOBS = (
     ensemble.walk_forward_predictions,
     ensemble.walk_forward_scores,
     ensemble.stacked_forecast,
+    validation.holdout_model_comparison,
+    validation.boosted_feature_importance,
     monthly_run.monthly_forecast_run,
+    refresh_run.forecast_refresh_run,
     maintenance.monthly_sales_upsert,
     maintenance.catalog_upsert,
     maintenance.append_month_features,
-    maintenance.late_sales_lag_backfill,
+    backfill.late_sales_lag_backfill,
     sales.stream_monthly_sales,
     sales.stream_pair_lags,
     sales.stream_forecast_error,
@@ -121,6 +130,18 @@ _OPTIONS = {
         "--forecast-month",
         {"type": int, "default": FORECAST_MONTH, "help": "number of the first month after history"},
     ),
+    "holdout_month": (
+        "--holdout-month",
+        {"type": int, "default": validation.HOLDOUT_MONTH, "help": "number of the month to score"},
+    ),
+    "leak_free": (
+        "--leak-free",
+        {"action": "store_true", "help": "rebuild encodings and scaling for each month"},
+    ),
+    "tables": (
+        "--tables",
+        {"nargs": "+", "default": inspection.EXPORT_TABLES, "help": "the tables to profile"},
+    ),
     "every": ("--every", {"help": 'keep running at this interval, such as "5 minutes"'}),
 }
 

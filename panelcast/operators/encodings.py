@@ -5,14 +5,14 @@ one small table per key and attaches it to the panel's factors. Most rows need n
 for that: an item has one row per shop of its month, a shop one per item, and their sums are known.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.defaults import ENCODING_FOLDS, PRIOR
 from panelcast.operators.folds import Folds, GridOrder
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.joins import broadcast_if_small, join_lookup
 from panelcast.operators.panel import Panel
 from panelcast.runtime import checkpoint, map_concurrently
 from panelcast.schemas import (
@@ -119,3 +119,20 @@ def encode_out_of_fold(
 
     rows = folds.rows_of(_attach_tables(panel, keys, encodings), lags)
     return rows.withColumns({name: F.get(name, FOLD) for name in map(encoding_name, keys)})
+
+
+def add_out_of_fold_encodings(
+    rows: DataFrame, keys_by_name: Mapping[str, Sequence[str]], fold_count: int = ENCODING_FOLDS
+) -> DataFrame:
+    """Give rows with a ``fold`` further encodings by the same rule, each by any set of columns.
+
+    A key that spans shop and item belongs to neither factor of the panel, so this reads its rows.
+    """
+    means = _means_outside_each_fold(fold_count)
+    counted = rows.withColumn(ROW_COUNT, F.lit(1))
+    overall = F.lit(counted.agg(means).first()[0]).cast("array<double>")
+    for name, keys in keys_by_name.items():
+        table = checkpoint(counted.groupBy(*keys).agg(means.alias(name)))
+        encoding = F.coalesce(F.get(name, FOLD), F.get(overall, FOLD))
+        rows = join_lookup(rows, table, keys).withColumn(name, encoding)
+    return rows

@@ -1,6 +1,6 @@
 """The training and forecast feature tables, and their preparation for the models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -8,18 +8,25 @@ from pyspark.sql import functions as F
 
 from panelcast.defaults import LAGS
 from panelcast.functions.numbers import clamp, or_zero
-from panelcast.operators.encodings import encode_out_of_fold
+from panelcast.operators.encodings import add_out_of_fold_encodings, encode_out_of_fold
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.monthly import with_category
-from panelcast.operators.pairs import average_by_pair, carry_over, forecast_rows, lag_sums
+from panelcast.operators.pairs import (
+    average_by_pair,
+    carry_over,
+    forecast_rows,
+    lag_sums,
+    transfer_encodings,
+)
 from panelcast.operators.panel import Panel
+from panelcast.runtime import materialize
 from panelcast.schemas import (
     CATEGORY,
     CELL,
     ENCODED_KEYS,
-    ENCODING_COLUMNS,
+    ENCODING_MARK,
     FOLD,
-    FORECAST_FEATURES,
+    ID,
     ITEM,
     ITEM_TOTAL,
     LABEL,
@@ -31,15 +38,25 @@ from panelcast.schemas import (
     SHOP_TOTAL,
     TARGET,
     TRAIN_FEATURES,
+    UNITS,
+    columns_like,
 )
 
 SIDE = "side"
 NO_CATEGORY = -1
 
 
-def train_features(panel: Panel) -> DataFrame:
-    """The rows of a panel that has its categories, with totals, lags and out-of-fold encodings."""
-    return encode_out_of_fold(panel, ENCODED_KEYS, lags=LAGS).select(*TRAIN_FEATURES.names)
+def train_features(panel: Panel, added: Mapping[str, Sequence[str]] | None = None) -> DataFrame:
+    """The rows of a panel that has its categories, with totals, lags and out-of-fold encodings.
+
+    ``added`` names further encodings and the columns that each goes by.
+    """
+    if misnamed := set(added or ()).difference(columns_like(added or ())):
+        raise ValueError(f"The names {sorted(misnamed)} lack {ENCODING_MARK}.")
+    rows = encode_out_of_fold(panel, ENCODED_KEYS, lags=LAGS)
+    if added:
+        return add_out_of_fold_encodings(rows, added).select(*TRAIN_FEATURES.names, *added)
+    return rows.select(*TRAIN_FEATURES.names)
 
 
 def net_sales_features(sales: DataFrame) -> DataFrame:
@@ -58,8 +75,11 @@ class PairProfiles:
 
     @classmethod
     def of(cls, train: DataFrame, month: int) -> "PairProfiles":
-        """Each pair's lags and mean encodings; unseen pairs get zeros and the overall means."""
-        known, overall = average_by_pair(train, ENCODING_COLUMNS, *lag_sums(month))
+        """Each pair's lags and mean encodings; unseen pairs get zeros and the overall means.
+
+        Every column that is named as an encoding is carried over, also one that a user has added.
+        """
+        known, overall = average_by_pair(train, columns_like(train.columns), *lag_sums(month))
         return cls(month, known, dict.fromkeys(LAG_COLUMNS, 0.0) | overall)
 
     def features(self, pairs: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -73,7 +93,22 @@ def forecast_features(
     train: DataFrame, pairs: DataFrame, catalog: DataFrame, month: int
 ) -> DataFrame:
     """The pairs to forecast, with their ids and the training table's columns for ``month``."""
-    return PairProfiles.of(train, month).features(pairs, catalog).select(*FORECAST_FEATURES.names)
+    rows = PairProfiles.of(train, month).features(pairs, catalog)
+    return rows.select(ID, *(name for name in train.columns if name in rows.columns))
+
+
+def rebuild_from_past(
+    past: DataFrame, rows: DataFrame, catalog: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Training rows of whole months and of one later month, with encodings from ``past`` alone.
+
+    The past gets new folds, and the later rows are treated like pairs to forecast. Lags look only
+    backwards, so they stay.
+    """
+    panel = Panel.of(past.select(*CELL, F.col(TARGET).alias(UNITS)), clamped=False)
+    rebuilt = materialize(train_features(panel.with_category(catalog)))
+    names = columns_like(rebuilt.columns)
+    return model_input(rebuilt), model_input(transfer_encodings(rows.drop(*names), rebuilt, names))
 
 
 def with_previous_totals(panel: Panel, pairs: DataFrame, month: int) -> DataFrame:
@@ -104,7 +139,8 @@ def with_label(features: DataFrame) -> DataFrame:
 
 def model_input(features: DataFrame) -> DataFrame:
     """Labelled rows without null features. Encodings are null only in a panel of under two rows."""
-    return with_label(features).withColumns({name: or_zero(name) for name in ENCODING_COLUMNS})
+    encodings = {name: or_zero(name) for name in columns_like(features.columns)}
+    return with_label(features).withColumns(encodings)
 
 
 def downcast(rows: DataFrame, columns: Sequence[str], prefix: str = "") -> DataFrame:

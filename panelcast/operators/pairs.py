@@ -10,7 +10,18 @@ from panelcast.functions.numbers import or_zero
 from panelcast.operators.joins import join_lookup
 from panelcast.operators.panel import HAS_ROWS, Panel
 from panelcast.runtime import checkpoint
-from panelcast.schemas import FORECAST, ITEM, MONTH, PAIR, ROW_COUNT, SHOP, TARGET, lag_name
+from panelcast.schemas import (
+    FORECAST,
+    ID,
+    ITEM,
+    MONTH,
+    PAIR,
+    ROW_COUNT,
+    SHOP,
+    TARGET,
+    columns_like,
+    lag_name,
+)
 
 IS_FILLED = "is_filled"
 MEAN_TARGET = "mean_target"
@@ -26,18 +37,20 @@ def average_by_pair(
 ) -> tuple[DataFrame, dict[str, float | None]]:
     """The means of ``columns`` per pair, beside any other ``aggregates``, and over all rows.
 
-    Both come from one pass: the overall means are the pairs' means, weighted by their rows.
+    Both come from one pass: the overall means are the pairs' means, weighted by their values.
     """
     means = [F.avg(column).alias(column) for column in columns]
-    pairs = checkpoint(rows.groupBy(*PAIR).agg(*aggregates, *means, F.count("*").alias(ROW_COUNT)))
-    weighted = [(F.sum(F.col(c) * F.col(ROW_COUNT)) / F.sum(ROW_COUNT)).alias(c) for c in columns]
-    return pairs.drop(ROW_COUNT), pairs.agg(*weighted).first().asDict()
+    counts = F.array(*map(F.count, columns)).alias(ROW_COUNT)
+    pairs = checkpoint(rows.groupBy(*PAIR).agg(*aggregates, *means, counts))
+    weights = {column: F.col(ROW_COUNT)[place] for place, column in enumerate(columns)}
+    overall = [F.try_divide(F.sum(F.col(c) * n), F.sum(n)).alias(c) for c, n in weights.items()]
+    return pairs.drop(ROW_COUNT), pairs.agg(*overall).first().asDict()
 
 
 def carry_over(pairs: DataFrame, known: DataFrame, fill: dict[str, float | None]) -> DataFrame:
-    """Give ``pairs`` the columns of ``known``. Unknown pairs get ``fill`` and ``is_filled``."""
+    """Give ``pairs`` the columns of ``known``, or else ``fill``, and mark unknown pairs."""
     unseen = F.col(IS_FILLED).isNull()
-    values = {name: F.when(unseen, value).otherwise(F.col(name)) for name, value in fill.items()}
+    values = {name: F.coalesce(name, F.lit(value)) for name, value in fill.items()}
     joined = pairs.join(known.withColumn(IS_FILLED, F.lit(False)), PAIR, "left")
     return joined.withColumns({**values, IS_FILLED: unseen})
 
@@ -50,10 +63,12 @@ def lag_sums(month: int, lags: Sequence[int] = LAGS) -> list[Column]:
     ]
 
 
-def pair_lags(targets: DataFrame, month: int, lags: Sequence[int] = LAGS) -> DataFrame:
+def pair_lags(
+    targets: DataFrame, month: int, lags: Sequence[int] = LAGS, by: Sequence[str] = PAIR
+) -> DataFrame:
     """The lags for ``month`` of the pairs that sold in a lag month. Works on streams."""
     relevant = F.col(MONTH).isin([month - k for k in lags]) & (F.col(TARGET) != 0)
-    return targets.where(relevant).groupBy(*PAIR).agg(*lag_sums(month, lags))
+    return targets.where(relevant).groupBy(*by).agg(*lag_sums(month, lags))
 
 
 def with_lags(pairs: DataFrame, lags: DataFrame) -> DataFrame:
@@ -67,6 +82,16 @@ def transfer_encodings(pairs: DataFrame, train: DataFrame, columns: Sequence[str
     return carry_over(pairs, *average_by_pair(train, columns))
 
 
+def list_encodings(pairs: DataFrame, known: DataFrame, fill: dict[str, float | None]) -> DataFrame:
+    """A row per pair id and encoding of ``known``: its value, and whether that is the ``fill``."""
+    names = columns_like(known.columns)
+    listed = pairs.join(known, PAIR, "left").unpivot(ID, names, "column_name", "encoding")
+    fills = (F.when(F.col("column_name") == name, fill[name]) for name in names)
+    return listed.withColumns(
+        {"encoding": F.coalesce("encoding", *fills), IS_FILLED: F.isnull("encoding")}
+    )
+
+
 def mean_per_pair(panel: Panel) -> DataFrame:
     """Each pair's mean target over the months in which both its shop and its item were active."""
     return (

@@ -193,3 +193,8 @@ class Panel:
             .withColumns({TARGET: or_zero(units), HAS_ROWS: units.isNotNull(), **earlier})
             .drop(_SOLD, _BLOCK)
         )
+
+
+def sort_panel(rows: DataFrame) -> DataFrame:
+    """Panel rows ascending by month, shop and item, within and across partitions."""
+    return rows.orderBy(*CELL)

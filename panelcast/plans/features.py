@@ -1,4 +1,6 @@
-"""Jobs that build encodings and feature tables, and the store from which model jobs read them."""
+"""Jobs that build encodings and feature tables."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,17 +9,20 @@ from panelcast.defaults import FORECAST_MONTH
 from panelcast.operators import encodings, features
 from panelcast.operators.features import SIDE
 from panelcast.operators.joins import union_labelled
-from panelcast.operators.pairs import IS_FILLED, transfer_encodings
-from panelcast.operators.panel import Panel
+from panelcast.operators.pairs import IS_FILLED, list_encodings, transfer_encodings
 from panelcast.operators.profiling import summarize_columns
 from panelcast.operators.scaling import Scaler
-from panelcast.runtime import output_folder
+from panelcast.plans.store import (
+    FeatureStore,
+    categorized_panel,
+    derive_forecast_rows,
+    derive_train_rows,
+)
 from panelcast.schemas import (
     CATEGORY,
     CELL,
     ENCODED_KEYS,
     ENCODING_COLUMNS,
-    FORECAST_FEATURES,
     ID,
     ITEM_TOTAL,
     LABEL,
@@ -25,72 +30,14 @@ from panelcast.schemas import (
     MODEL_FEATURES,
     PAIR,
     PAIR_ENCODING_COLUMNS,
+    SHOP,
     SHOP_TOTAL,
     TARGET,
-    TRAIN_FEATURES,
 )
 from panelcast.sources.inputs import read_input
-from panelcast.sources.tables import ParquetTable
-
-
-def categorized_panel(spark: SparkSession, input_dir: str) -> Panel:
-    """The panel of clamped sales, with each item's category."""
-    catalog = read_input(spark, input_dir, "item_catalog")
-    return Panel.of(read_input(spark, input_dir, "daily_sales")).with_category(catalog)
-
-
-def derive_train_rows(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The training table as a plan. For a few passes, producing it again beats storing it."""
-    return features.train_features(categorized_panel(spark, input_dir))
-
-
-def derive_forecast_rows(train: DataFrame, input_dir: str, month: int) -> DataFrame:
-    """The forecast table that goes with the training table ``train``."""
-    pairs = read_input(train.sparkSession, input_dir, "forecast_pairs")
-    catalog = read_input(train.sparkSession, input_dir, "item_catalog")
-    return features.forecast_features(train, pairs, catalog, month)
-
-
-class FeatureStore:
-    """The two feature tables of an output folder.
-
-    Model jobs read them from here, and build one only if it is missing. So jobs that are given the
-    same folder share one build, until the ``build_*`` jobs replace it.
-    """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        input_dir: str,
-        output_dir: str | None = None,
-        forecast_month: int = FORECAST_MONTH,
-    ):
-        self.output = output_folder(spark, output_dir)
-        folder = self.output / "features"
-        self.train_table = ParquetTable(folder / "train", TRAIN_FEATURES)
-        self.forecast_table = ParquetTable(folder / f"forecast_{forecast_month}", FORECAST_FEATURES)
-        self._input_dir = input_dir
-        self._month = forecast_month
-
-    def build_missing(self) -> None:
-        """Make sure that both tables are stored."""
-        train = self._stored_train()
-        if not self.forecast_table.exists():
-            self.forecast_table.replace(derive_forecast_rows(train, self._input_dir, self._month))
-
-    def train(self) -> DataFrame:
-        """The stored training rows, labelled and ready for a model."""
-        return features.model_input(self._stored_train())
-
-    def forecast(self) -> DataFrame:
-        """The stored rows to forecast, ready for a model."""
-        self.build_missing()
-        return features.model_input(self.forecast_table.read())
-
-    def _stored_train(self) -> DataFrame:
-        if not self.train_table.exists():
-            self.train_table.replace(derive_train_rows(self.output.spark, self._input_dir))
-        return self.train_table.read()
+# Examples of a user's own encodings: each one's name, and the columns that it goes by.
+ADDED_ENCODINGS = {"shop_category_mean_enc": (SHOP, CATEGORY), "mean_enc_pair": PAIR}
 
 
 def group_mean_encodings(spark: SparkSession, input_dir: str) -> DataFrame:
@@ -128,9 +75,8 @@ def build_train_features(
     spark: SparkSession, input_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Build and store the training table: the panel with totals, lags, category and encodings."""
-    table = FeatureStore(spark, input_dir, output_dir).train_table
-    table.replace(derive_train_rows(spark, input_dir))
-    return table.read()
+    store = FeatureStore(spark, input_dir, output_dir)
+    return store.store_train(derive_train_rows(spark, input_dir))
 
 
 def _both_sides(spark: SparkSession, input_dir: str, month: int) -> dict[str, DataFrame]:
@@ -146,9 +92,28 @@ def build_forecast_features(
     forecast_month: int = FORECAST_MONTH,
 ) -> DataFrame:
     """Build and store the pairs to forecast with their ids and the training table's columns."""
-    table = FeatureStore(spark, input_dir, output_dir, forecast_month).forecast_table
-    table.replace(_both_sides(spark, input_dir, forecast_month)["forecast"])
-    return table.read()
+    store = FeatureStore(spark, input_dir, output_dir, forecast_month)
+    return store.store_forecast(derive_train_rows(spark, input_dir))
+
+
+def added_encoding_features(
+    spark: SparkSession,
+    input_dir: str,
+    output_dir: str | None = None,
+    *,
+    forecast_month: int = FORECAST_MONTH,
+    added: Mapping[str, Sequence[str]] = ADDED_ENCODINGS,
+) -> DataFrame:
+    """Store both feature tables with further encodings, and list every encoding of every pair.
+
+    Any stored training column with ``mean_enc`` in its name is carried over to the pairs.
+    """
+    store = FeatureStore(spark, input_dir, output_dir, forecast_month)
+    train = store.store_train(features.train_features(categorized_panel(spark, input_dir), added))
+    store.refresh()
+    profiles = features.PairProfiles.of(train, forecast_month)
+    pairs = read_input(spark, input_dir, "forecast_pairs")
+    return list_encodings(pairs, profiles.known, profiles.fill)
 
 
 def standardized_features(

@@ -83,3 +83,26 @@ FEATURE_SUMMARY = f"WITH {FEATURES} " + " UNION ALL ".join(
     for side in ("train", "forecast")
     for name in ("target", "shop_month_sales", "item_month_sales", *LAG_COLUMNS, *ENCODING_COLUMNS)
 )
+
+ADDED_ENCODINGS = f"""
+    WITH {FEATURES},
+    extended AS (
+        SELECT shop_id, item_id, {", ".join(ENCODING_COLUMNS)},
+               coalesce((SELECT avg(o.target) FROM folded o
+                         WHERE o.fold <> r.fold AND o.shop_id = r.shop_id
+                           AND o.item_category_id IS NOT DISTINCT FROM r.item_category_id),
+                        (SELECT avg(o.target) FROM folded o WHERE o.fold <> r.fold)
+               ) AS shop_category_mean_enc,
+               coalesce((SELECT avg(o.target) FROM folded o
+                         WHERE o.fold <> r.fold AND o.shop_id = r.shop_id
+                           AND o.item_id = r.item_id),
+                        (SELECT avg(o.target) FROM folded o WHERE o.fold <> r.fold)
+               ) AS mean_enc_pair
+        FROM encoded r),
+    listed AS (
+        FROM extended UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS('mean_enc'))))
+    SELECT id, column_name, coalesce(own, overall) AS encoding, own IS NULL AS is_filled
+    FROM forecast_pairs
+    CROSS JOIN (SELECT column_name, avg(value) AS overall FROM listed GROUP BY ALL)
+    LEFT JOIN (SELECT shop_id, item_id, column_name, avg(value) AS own FROM listed GROUP BY ALL)
+    USING (shop_id, item_id, column_name)"""

@@ -1,5 +1,7 @@
 """Jobs that describe the inputs before anything is built from them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,20 +12,40 @@ from panelcast.operators.joins import union_all, union_labelled
 from panelcast.operators.pairs import with_coverage
 from panelcast.operators.panel import Panel
 from panelcast.schemas import CATEGORY, CELL, ITEM, MONTH, PAIR, PRICE, SALE_DATE, SHOP, UNITS
-from panelcast.sources.inputs import read_input
+from panelcast.sources.inputs import locate, read_as_stored, read_input
+from panelcast.sources.untyped import UntypedFiles
 
 PROFILED_TABLES = ("daily_sales", "forecast_pairs", "item_catalog", "shops", "item_categories")
+EXPORT_TABLES = ("sales_files", "item_files")
 
 
 def input_profile(spark: SparkSession, input_dir: str) -> DataFrame:
-    """Rows, type and missing values of every column of the five main input tables."""
+    """Rows, type and missing values of every stored column of the five main input tables."""
     profiles = {
-        table: profiling.profile_columns(read_input(spark, input_dir, table))
+        table: profiling.profile_columns(read_as_stored(spark, input_dir, table))
         for table in PROFILED_TABLES
     }
     return union_labelled(profiles, "table_name")
 
 
+def csv_schema_profile(
+    spark: SparkSession, input_dir: str, *, tables: Sequence[str] = EXPORT_TABLES
+) -> DataFrame:
+    """The columns of every export file, with their inferred types, rows and missing values.
+
+    Nothing is declared, so extra, misnamed and mistyped columns show. ``tables`` may name any CSV
+    file or folder of the input folder.
+    """
+
+    def files_of(table: str) -> UntypedFiles:
+        source = locate(spark, input_dir, table)
+        if source.name.endswith(".parquet"):
+            return UntypedFiles.of_contents(read_input(spark, input_dir, table))
+        return UntypedFiles.of_folder(source)
+
+    return union_labelled({table: files_of(table).profile() for table in tables}, "table_name")
+
+
 def input_integrity_report(
     spark: SparkSession, input_dir: str, *, forecast_month: int = FORECAST_MONTH
 ) -> DataFrame:

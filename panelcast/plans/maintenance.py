@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.defaults import LAGS
-from panelcast.filesystem import Location
 from panelcast.operators import changes
-from panelcast.operators.changes import ACTION, CELL_SUMS, INSERTED, KEPT, REMOVED, UPDATED
+from panelcast.operators.changes import ACTION, CELL_SUMS, KEPT
 from panelcast.operators.monthly import keyed_sales
 from panelcast.operators.pairs import pair_lags, with_lags
 from panelcast.operators.panel import Panel
@@ -31,13 +30,13 @@ from panelcast.schemas import (
     ROW_COUNT,
     SALE_TYPES,
     SHOP_TOTAL,
-    STRING,
     TARGET,
     schema_of,
 )
 from panelcast.sources.exports import ExportLedger
 from panelcast.sources.inputs import read_input
-from panelcast.sources.tables import KeyedTable, MonthlyTable
+from panelcast.sources.keyed import KeyedTable
+from panelcast.sources.tables import MonthlyTable
 
 _SUM_TYPES = {TARGET: DOUBLE, NET_UNITS: DOUBLE, ROW_COUNT: BIGINT}
 
@@ -48,9 +47,6 @@ MERGED_REPORTS = schema_of({REPORT: BIGINT, DELIVERY: BIGINT} | SALE_TYPES)
 MONTH_FEATURES = schema_of(
     CELL_TYPES | dict.fromkeys([TARGET, SHOP_TOTAL, ITEM_TOTAL, *LAG_COLUMNS], DOUBLE)
 )
-LAGGED_PANEL = schema_of(
-    CELL_TYPES | dict.fromkeys([TARGET, *LAG_COLUMNS], DOUBLE) | {ACTION: STRING}
-)
 
 
 def merge_late_reports(totals: KeyedTable, ledger: KeyedTable, deliveries: DataFrame) -> None:
@@ -65,7 +61,7 @@ def merge_late_reports(totals: KeyedTable, ledger: KeyedTable, deliveries: DataF
     versions = deliveries.unionByName(merged.join(named, REPORT, "left_semi"))
     current = checkpoint(changes.current_reports(versions).select(*merged.columns))
     reports = merged.join(current, REPORT, "left_anti").unionByName(current)
-    totals.upsert(changes.restate_totals(totals.read(), reports, touching=versions))
+    totals.upsert(changes.restate_totals(totals.read(near=versions), reports, touching=versions))
     ledger.upsert(current)
 
 
@@ -74,7 +70,7 @@ def monthly_sales_upsert(
 ) -> DataFrame:
     """Merge late and corrected sales reports into the stored monthly totals."""
     output = output_folder(spark, output_dir)
-    totals = KeyedTable(output / "monthly_totals", MONTHLY_TOTALS, CELL)
+    totals = KeyedTable(output / "monthly_totals", MONTHLY_TOTALS, CELL, bucket_by=[MONTH])
     if not totals.exists():
         totals.replace(changes.closed_totals(read_input(spark, input_dir, "daily_sales")))
     ledger = KeyedTable(output / "merged_reports", MERGED_REPORTS, [REPORT])
@@ -123,37 +119,3 @@ def append_month_features(
         for month in [*sorted(earlier - table.months().keys()), latest]:
             close_month(table, sales, month)
     return table.read()
-
-
-def _lagged_panel_table(output: Location) -> KeyedTable:
-    return KeyedTable(output / "lagged_panel", LAGGED_PANEL, CELL)
-
-
-def read_lagged_panel(output: Location) -> DataFrame:
-    """The lagged panel as the latest backfill left it."""
-    return _lagged_panel_table(output).read().where(F.col(ACTION) != REMOVED).drop(ACTION)
-
-
-def late_sales_lag_backfill(
-    spark: SparkSession, input_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Repair the stored lagged panel for all late sales so far; returns the rows that they change.
-
-    A late sale raises its own cell and lags up to a year later, and may make a shop or an item
-    active in a month. Earlier repairs that a corrected report has made void are undone.
-    """
-    sales = read_input(spark, input_dir, "daily_sales")
-    table = _lagged_panel_table(output_folder(spark, output_dir))
-    if not table.exists():
-        table.replace(Panel.of(sales).rows(LAGS).withColumn(ACTION, F.lit(KEPT)))
-
-    late = changes.current_reports(read_input(spark, input_dir, "late_sales"))
-    repair = changes.LagRepair(sales, late)
-    changed = checkpoint(repair.changed_cells())
-    is_repair = F.col(ACTION).isin(INSERTED, UPDATED)
-    undo = F.when(F.col(ACTION) == INSERTED, REMOVED).otherwise(KEPT).alias(ACTION)
-    void = table.read().where(is_repair).join(changed, CELL, "left_anti").select(*CELL, undo)
-
-    rows = checkpoint(repair.with_values(changed.unionByName(void)))
-    table.upsert(rows)
-    return rows.where(is_repair).select(*LAGGED_PANEL.names)

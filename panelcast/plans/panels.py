@@ -9,7 +9,7 @@ from panelcast.operators import monthly
 from panelcast.operators.features import SIDE, with_previous_totals
 from panelcast.operators.folds import GridOrder, fold_of_index
 from panelcast.operators.pairs import forecast_rows, mean_per_pair, pair_lags, with_lags
-from panelcast.operators.panel import Panel
+from panelcast.operators.panel import Panel, sort_panel
 from panelcast.schemas import (
     CATEGORY,
     CELL,
@@ -59,10 +59,11 @@ def dense_panel(spark: SparkSession, input_dir: str) -> DataFrame:
 
 
 def last_month_panel(spark: SparkSession, input_dir: str) -> DataFrame:
-    """The latest month's panel of net sales, numbered by shop and item."""
+    """The latest month's panel of net sales, sorted and numbered by shop and item."""
     sales = monthly.latest_month_sales(read_input(spark, input_dir, "daily_sales"))
     panel = Panel.of(sales, clamped=False).checkpointed()
-    return GridOrder.of_panel(panel).numbered_rows(panel).select(*CELL, TARGET, ROW_INDEX)
+    rows = GridOrder.of_panel(panel).numbered_rows(panel)
+    return sort_panel(rows.select(*CELL, TARGET, ROW_INDEX))
 
 
 def pair_means(spark: SparkSession, input_dir: str) -> DataFrame:

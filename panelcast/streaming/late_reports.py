@@ -7,6 +7,7 @@ from panelcast.operators.changes import current_reports
 from panelcast.runtime import output_folder
 from panelcast.schemas import MONTH, REPORT, SALE_DATE
 from panelcast.sources.inputs import stream_input
+from panelcast.sources.keyed import KeyedTable
 from panelcast.streaming.sinks import keep_current, keep_report_current
 
 RECEIVED_DAY = "received_day"
@@ -18,7 +19,8 @@ def stream_late_sales_upsert(
     """Keep every report's current version while repeats and corrections arrive out of order."""
     folder = output_folder(spark, output_dir) / "streams" / "late_reports"
     reports = current_reports(stream_input(spark, input_dir, "late_sales"))
-    return keep_current(reports, [REPORT], folder, every)
+    table = KeyedTable(folder / "table", reports.schema, [REPORT])
+    return keep_current(reports, table, folder, every)
 
 
 def _arrivals_by_day(per_report: DataFrame) -> DataFrame:
@@ -35,6 +37,7 @@ def stream_late_arrivals(
     """Watch day by day which months receive late sales, and how late, to know what to rebuild.
 
     State is kept per report, so a busy day is spread over all tasks and reports count exactly once.
+    A batch reads and rewrites only the buckets of the days that it has deliveries of.
     """
     folder = output_folder(spark, output_dir) / "streams" / "late_arrivals"
     key = [RECEIVED_DAY, MONTH, REPORT]
@@ -47,4 +50,10 @@ def stream_late_arrivals(
             F.max(F.datediff(RECEIVED_DAY, SALE_DATE)).alias("max_delay_days"),
         )
     )
-    return keep_report_current(per_report, key, _arrivals_by_day, folder, every)
+    table = KeyedTable(folder / "table", per_report.schema, key, bucket_by=[RECEIVED_DAY])
+
+    def arrivals(near: DataFrame | None) -> DataFrame:
+        return _arrivals_by_day(table.read(near))
+
+    report = KeyedTable(folder / "report", arrivals(None).schema, [RECEIVED_DAY, MONTH])
+    return keep_report_current(per_report, table, arrivals, report, folder, every)

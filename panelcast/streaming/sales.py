@@ -1,14 +1,12 @@
 """Streams over daily sales and till exports."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.defaults import FORECAST_MONTH, holdout_month
 from panelcast.functions.metrics import mean_squared_error
 from panelcast.operators.monthly import daily_targets, monthly_cells
-from panelcast.operators.pairs import carry_over, pair_lags, with_lags
+from panelcast.operators.pairs import carry_over, pair_lags
 from panelcast.operators.panel import Panel
 from panelcast.runtime import output_folder
 from panelcast.schemas import (
@@ -28,10 +26,12 @@ from panelcast.schemas import (
 )
 from panelcast.sources.exports import ExportLedger
 from panelcast.sources.inputs import read_input, stream_input
-from panelcast.sources.tables import ParquetTable
+from panelcast.sources.keyed import KeyedTable
+from panelcast.sources.versions import current_version, is_made_from, new_version
 from panelcast.streaming.sinks import keep_current, keep_report_current, run_stream
 
 PAIR_FORECAST = schema_of({SHOP: BIGINT, ITEM: BIGINT, FORECAST: DOUBLE})
+PAIR_LAGS = schema_of({ID: BIGINT} | dict.fromkeys(LAG_COLUMNS, DOUBLE))
 
 
 def stream_monthly_sales(
@@ -40,7 +40,8 @@ def stream_monthly_sales(
     """Keep units per month, shop and item current as daily rows stream in, late ones included."""
     folder = output_folder(spark, output_dir) / "streams" / "monthly_sales"
     cells = monthly_cells(stream_input(spark, input_dir, "daily_sales"))
-    return keep_current(cells, CELL, folder, every)
+    table = KeyedTable(folder / "table", cells.schema, CELL, bucket_by=[MONTH])
+    return keep_current(cells, table, folder, every)
 
 
 def stream_pair_lags(
@@ -53,12 +54,21 @@ def stream_pair_lags(
 ) -> DataFrame:
     """Keep the lag features of the pairs to forecast current as daily sales stream in.
 
-    Lags are stored by shop and item, so the list of pairs may change without replaying any sales.
+    The table starts with zeros for every id, and sales of other pairs reach neither it nor the
+    stream's state. So a new list of pairs starts a new version of both, from the first sale on.
     """
-    folder = output_folder(spark, output_dir) / "streams" / f"pair_lags_{forecast_month}"
-    targets = daily_targets(stream_input(spark, input_dir, "daily_sales"))
-    lags = keep_current(pair_lags(targets, forecast_month), PAIR, folder, every)
-    return with_lags(read_input(spark, input_dir, "forecast_pairs"), lags).select(ID, *LAG_COLUMNS)
+    streams = output_folder(spark, output_dir) / "streams" / f"pair_lags_{forecast_month}"
+    pairs = read_input(spark, input_dir, "forecast_pairs")
+    sources = {"pairs": str(pairs.agg(F.bit_xor(F.xxhash64(ID, *PAIR))).first()[0])}
+    if not is_made_from(streams, sources):
+        with new_version(streams, sources=sources) as folder:
+            zeros = pairs.withColumns(dict.fromkeys(LAG_COLUMNS, F.lit(0.0)))
+            KeyedTable(folder / "table", PAIR_LAGS, [ID]).replace(zeros)
+
+    folder = current_version(streams)
+    listed = daily_targets(stream_input(spark, input_dir, "daily_sales")).join(pairs, PAIR)
+    lags = pair_lags(listed, forecast_month, by=[ID])
+    return keep_current(lags, KeyedTable(folder / "table", PAIR_LAGS, [ID]), folder, every)
 
 
 def _shop_errors(forecast: DataFrame, sold: DataFrame) -> DataFrame:
@@ -84,18 +94,27 @@ def stream_forecast_error(
 ) -> DataFrame:
     """Track the baseline's error per shop while the sales of the last month of history stream in.
 
-    The forecast is made and stored on the first run; sales that arrive later do not change it.
+    The forecast is made and stored on the first run; sales that arrive later do not change it. A
+    batch reads and rewrites only the buckets of the shops that it has sales of.
     """
     month = holdout_month(forecast_month)
     folder = output_folder(spark, output_dir) / "streams" / f"forecast_error_{month}"
-    forecast = ParquetTable(folder / "forecast", PAIR_FORECAST)
+    forecast = KeyedTable(folder / "forecast", PAIR_FORECAST, PAIR, bucket_by=[SHOP])
     if not forecast.exists():
         before = read_input(spark, input_dir, "daily_sales").where(F.col(MONTH) == month - 1)
         forecast.replace(Panel.of(before, clamped=False).rows().withColumnRenamed(TARGET, FORECAST))
 
     sales = stream_input(spark, input_dir, "daily_sales").where(F.col(MONTH) == month)
     sold = daily_targets(sales, clamped=False).groupBy(*PAIR).agg(F.sum(TARGET).alias(NET_UNITS))
-    return keep_report_current(sold, PAIR, partial(_shop_errors, forecast.read()), folder, every)
+    table = KeyedTable(folder / "table", sold.schema, PAIR, bucket_by=[SHOP])
+
+    def errors(near: DataFrame | None) -> DataFrame:
+        return _shop_errors(forecast.read(near), table.read(near))
+
+    report = KeyedTable(folder / "report", errors(None).schema, [SHOP])
+    if not report.exists():
+        report.replace(errors(None))
+    return keep_report_current(sold, table, errors, report, folder, every)
 
 
 def stream_sales_file_ingest(

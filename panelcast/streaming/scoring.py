@@ -1,56 +1,71 @@
 """Forecasting pairs as they arrive, with a model and features that were prepared beforehand."""
 
-import json
+import math
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from panelcast.defaults import FORECAST_MONTH
 from panelcast.filesystem import Location
 from panelcast.models.linear import LinearModel
 from panelcast.operators.features import PairProfiles, model_input
-from panelcast.plans.features import derive_train_rows
 from panelcast.plans.linear import fit_on_features
+from panelcast.plans.store import derive_train_rows
 from panelcast.runtime import output_folder
-from panelcast.schemas import CATEGORY, FORECAST, FORECAST_FILE, ID, ITEM
+from panelcast.schemas import BIGINT, CATEGORY, FORECAST, FORECAST_FILE, ID, ITEM, PAIR, schema_of
 from panelcast.sources.inputs import read_input, stream_input
-from panelcast.sources.versions import current_version, live_versions, new_version
+from panelcast.sources.keyed import KeyedTable
+from panelcast.sources.versions import current_notes, current_version, live_versions, new_version
 from panelcast.streaming.sinks import run_stream
 
+PAIRS_PER_BUCKET = 50_000
+
+_CATEGORIES = schema_of({ITEM: BIGINT, CATEGORY: BIGINT})
+
+
+def _tables(version: Location, profile: T.StructType, buckets: int) -> tuple[KeyedTable, ...]:
+    return (
+        KeyedTable(version / "pairs", profile, PAIR, [ITEM], buckets),
+        KeyedTable(version / "catalog", _CATEGORIES, [ITEM], [ITEM], buckets),
+    )
+
 
 @dataclass(frozen=True)
 class Scorer:
-    """The linear model with the tables that give any pair its features. It needs no sales."""
+    """The linear model with the tables that give any pair its features. It needs no sales.
+
+    Both tables are bucketed by item, so scoring a few pairs reads only a few buckets.
+    """
 
     model: LinearModel
-    profiles: PairProfiles
-    catalog: DataFrame
+    month: int
+    fill: dict[str, float | None]
+    known: KeyedTable
+    catalog: KeyedTable
 
-    @classmethod
-    def fit(cls, train: DataFrame, catalog: DataFrame, month: int) -> "Scorer":
-        return cls(fit_on_features(train), PairProfiles.of(train, month), catalog)
+    @staticmethod
+    def fit_and_save(train: DataFrame, catalog: DataFrame, month: int, folder: Location) -> None:
+        profiles = PairProfiles.of(train, month)
+        buckets = max(1, math.ceil(profiles.known.count() / PAIRS_PER_BUCKET))
+        layout = {"profile": profiles.known.schema.jsonValue(), "buckets": buckets}
+        model = asdict(fit_on_features(train))
+        with new_version(folder, model=model, month=month, fill=profiles.fill, **layout) as version:
+            known, categories = _tables(version, profiles.known.schema, buckets)
+            known.replace(profiles.known)
+            categories.replace(catalog)
 
     @classmethod
     def load(cls, folder: Location) -> "Scorer":
-        version = current_version(folder)
-        saved = json.loads((version / "model.json").read_text())
-        known, catalog = (
-            folder.spark.read.parquet((version / name).path) for name in ("pairs", "catalog")
-        )
-        profiles = PairProfiles(saved["month"], known, saved["fill"])
-        return cls(LinearModel(**saved["model"]), profiles, catalog)
-
-    def save(self, folder: Location) -> None:
-        profiles = self.profiles
-        saved = {"model": asdict(self.model), "month": profiles.month, "fill": profiles.fill}
-        with new_version(folder) as version:
-            profiles.known.write.parquet((version / "pairs").path)
-            self.catalog.select(ITEM, CATEGORY).write.parquet((version / "catalog").path)
-            (version / "model.json").create(json.dumps(saved))
+        saved = current_notes(folder)
+        profile = T.StructType.fromJson(saved["profile"])
+        tables = _tables(current_version(folder), profile, saved["buckets"])
+        return cls(LinearModel(**saved["model"]), saved["month"], saved["fill"], *tables)
 
     def score(self, pairs: DataFrame) -> DataFrame:
-        """Each pair's forecast, whatever other pairs come with it. Works on streams."""
-        rows = model_input(self.profiles.features(pairs, self.catalog))
+        """Each pair's forecast, whatever other pairs come with it."""
+        profiles = PairProfiles(self.month, self.known.read(near=pairs), self.fill)
+        rows = model_input(profiles.features(pairs, self.catalog.read(near=pairs)))
         return self.model.transform(rows, FORECAST).select(ID, FORECAST)
 
 
@@ -64,11 +79,18 @@ def stream_forecast_scoring(
 ) -> DataFrame:
     """Forecast pairs as they stream in, each once. The model is fitted on the first run only."""
     folder = output_folder(spark, output_dir) / "streams" / f"scoring_{forecast_month}"
-    saved, path = folder / "scorer", (folder / "forecasts").path
+    saved, forecasts = folder / "scorer", folder / "forecasts"
     if not live_versions(saved):
         catalog = read_input(spark, input_dir, "item_catalog")
-        Scorer.fit(derive_train_rows(spark, input_dir), catalog, forecast_month).save(saved)
+        Scorer.fit_and_save(derive_train_rows(spark, input_dir), catalog, forecast_month, saved)
+    scorer = Scorer.load(saved)
+
+    def append(pairs: DataFrame, batch: int) -> None:
+        if current_notes(forecasts).get("batch") != batch:
+            with new_version(forecasts, "batch", batch=batch) as version:
+                scorer.score(pairs).write.parquet(version.path)
 
-    forecasts = Scorer.load(saved).score(stream_input(spark, input_dir, "forecast_pairs"))
-    run_stream(forecasts.writeStream.format("parquet").option("path", path), folder, every)
-    return spark.read.schema(FORECAST_FILE).parquet(path)
+    pairs = stream_input(spark, input_dir, "forecast_pairs")
+    run_stream(pairs.writeStream.foreachBatch(append), folder, every)
+    batches = [version.path for version in live_versions(forecasts)]
+    return spark.read.schema(FORECAST_FILE).parquet(*batches)

@@ -3,13 +3,13 @@
 No sale is too late to count, so there are no watermarks, and state is kept per key for good.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.filesystem import Location
-from panelcast.sources.tables import KeyedTable, ParquetTable
+from panelcast.sources.keyed import KeyedTable
 
 
 def run_stream(writer: DataStreamWriter, folder: Location, every: str | None) -> None:
@@ -27,34 +27,40 @@ def _run_updates(
     aggregate: DataFrame, apply: Callable[[DataFrame], None], folder: Location, every: str | None
 ) -> None:
     """Each batch carries its keys' new totals, so replaying one after a stop does no harm."""
-    writer = aggregate.writeStream.outputMode("update")
-    run_stream(writer.foreachBatch(lambda changed, _: apply(changed)), folder, every)
+
+    def apply_batch(changed: DataFrame, _batch: int) -> None:
+        try:
+            apply(changed.persist())
+        finally:
+            changed.unpersist()
+
+    run_stream(aggregate.writeStream.outputMode("update").foreachBatch(apply_batch), folder, every)
 
 
 def keep_current(
-    aggregate: DataFrame, key: Sequence[str], folder: Location, every: str | None = None
+    aggregate: DataFrame, table: KeyedTable, folder: Location, every: str | None = None
 ) -> DataFrame:
-    """Upsert the changed rows of a streaming ``aggregate`` into a table, and return that table."""
-    table = KeyedTable(folder / "table", aggregate.schema, key)
+    """Upsert the changed rows of a streaming ``aggregate`` into ``table``, and return its rows."""
     _run_updates(aggregate, table.upsert, folder, every)
     return table.read()
 
 
 def keep_report_current(
     aggregate: DataFrame,
-    key: Sequence[str],
+    table: KeyedTable,
     summarize: Callable[[DataFrame], DataFrame],
+    report: KeyedTable,
     folder: Location,
     every: str | None = None,
 ) -> DataFrame:
-    """As ``keep_current``, but store a summary of the table after each batch, and return that."""
-    table = KeyedTable(folder / "table", aggregate.schema, key)
-    opening = summarize(table.read())
-    report = ParquetTable(folder / "report", opening.schema)
+    """As ``keep_current``, but also keep a ``report`` on the table current, and return that.
+
+    ``summarize`` takes a batch's changed rows, and gives the report's rows for their buckets.
+    """
 
     def update(changed: DataFrame) -> None:
         table.upsert(changed)
-        report.replace(summarize(table.read()))
+        report.upsert(summarize(changed))
 
     _run_updates(aggregate, update, folder, every)
-    return report.read() if report.exists() else opening
+    return report.read()

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
-from panelcast.plans import baselines, baselines_sql, exchange, features, features_sql
-from panelcast.sources.csv import MissingColumnsError
+from panelcast.filesystem import Location
+from panelcast.plans import baselines, baselines_sql, exchange, features, features_sql, inspection
+from panelcast.sources.csv import MissingColumnsError, read_csv
 from panelcast.sources.inputs import read_input
 from tests.support import assert_same_rows, rows_of, run_sql, sale, write_csv_inputs, write_inputs
 
@@ -70,5 +71,63 @@ def test_files_with_different_headers_are_never_read_by_position(spark, tmp_path
     folder.mkdir()
     (folder / "a.csv").write_text("id,shop_id,item_id\n1,2,3\n")
     (folder / "b.csv").write_text("item_id,shop_id,id\n4,5,6\n")
-    with pytest.raises(Exception, match="CSV header does not conform"):
-        read_input(spark, tmp_path, "forecast_pairs").collect()
+    (folder / "c.csv").write_text("")
+    assert rows_of(read_input(spark, tmp_path, "forecast_pairs")) == [(1, 2, 3), (6, 5, 4)]
+
+
+def test_a_gzip_input_is_unpacked_once_until_it_changes(spark, tmp_path):
+    file = tmp_path / "forecast_pairs.csv.gz"
+    file.write_bytes(gzip.compress(b"id,shop_id,item_id\n1,2,3\n"))
+    first, again = (read_input(spark, tmp_path, "forecast_pairs") for _ in range(2))
+    assert first.inputFiles() == again.inputFiles() != [file.as_uri()]
+    file.write_bytes(gzip.compress(b"id,shop_id,item_id\n1,2,3\n4,5,6\n"))
+    assert read_input(spark, tmp_path, "forecast_pairs").count() == 2
+
+
+def test_the_profile_shows_the_columns_that_are_stored(spark, tmp_path):
+    sales = "date_block_num,SHOP_ID,item_id,item_cnt_day,a.note\n0,1,2,,x\n0,1,2,3,\n"
+    (tmp_path / "daily_sales.csv").write_text(sales)
+    write_inputs(tmp_path, forecast_pairs=[], item_catalog=[], shops=[], item_categories=[])
+    profile = inspection.input_profile(spark, tmp_path).where("table_name = 'daily_sales'")
+    assert rows_of(profile.drop("table_name")) == [
+        ("SHOP_ID", "bigint", 2, 2, 0),
+        ("a.note", "string", 1, 2, 1),
+        ("date_block_num", "int", 1, 2, 0),
+        ("item_cnt_day", "double", 1, 2, 1),
+        ("item_id", "bigint", 2, 2, 0),
+    ]
+
+
+# Made up, and deliberately corrupted.
+EXPORTS = {
+    "a 1.csv": '\ufeffn,"p,""q""",n, t,\r\n\r\n-1," 2e-5 ",9223372036854775808,1.,\r\n'
+    '7,,3,02.01.2021, \r\n1,2\r\n1,"2,3,4,5\r\n',
+    "b.csv": "\n\nonly\n",
+    "c.csv": 'bro"ken\n1\n',
+    "d.csv": "",
+}
+EXPORT_COLUMNS = [
+    ("a 1.csv", 0, "n", "bigint", 2, 2, 0),
+    ("a 1.csv", 1, 'p,"q"', "double", 2, 2, 1),
+    ("a 1.csv", 2, "n", "double", 2, 2, 0),
+    ("a 1.csv", 3, " t", "string", 2, 2, 0),
+    ("a 1.csv", 4, "", None, 2, 2, 2),
+    ("b.csv", 0, "only", None, 0, 0, 0),
+]
+
+
+def test_exports_are_profiled_alike_from_a_table_and_from_a_folder(spark, tmp_path):
+    write_inputs(tmp_path, sales_files=[*EXPORTS.items(), ("e.csv", None)])
+    (tmp_path / "item_files.csv").mkdir()
+    for name, content in EXPORTS.items():
+        (tmp_path / "item_files.csv" / name).write_bytes(content.encode())
+    expected = [(table, *row) for table in ("item_files", "sales_files") for row in EXPORT_COLUMNS]
+    assert rows_of(inspection.csv_schema_profile(spark, tmp_path)) == expected
+
+
+def test_a_file_is_loaded_without_a_schema(spark, tmp_path):
+    (tmp_path / "any.csv.gz").write_bytes(gzip.compress(EXPORTS["a 1.csv"].encode()))
+    table = read_csv(Location(spark, str(tmp_path / "any.csv.gz")))
+    assert table.columns == ["n", 'p,"q"', "n_2", " t", ""]
+    assert [kind for _, kind in table.dtypes] == ["bigint", "double", "double", "string", "string"]
+    assert rows_of(table) == [(-1, 2e-5, 2.0**63, "1.", None), (7, None, 3.0, "02.01.2021", None)]

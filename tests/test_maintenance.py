@@ -1,15 +1,17 @@
 """Incremental jobs end where a full rebuild ends, however they are repeated or broken off."""
 
 from panelcast.filesystem import Location
-from panelcast.plans import maintenance, maintenance_sql
+from panelcast.plans import backfill, maintenance, maintenance_sql
 from tests.awkward import TABLES
 from tests.support import (
     assert_same_rows,
     deal_out,
     file_states,
+    files_without,
     run_sql,
     sale,
     stopping_before_finish,
+    unreadable,
     write_inputs,
 )
 
@@ -64,11 +66,30 @@ def test_a_repair_undoes_what_corrected_reports_had_changed(spark, tmp_path):
     inputs = write_inputs(tmp_path / "in", daily_sales=TABLES["daily_sales"])
     write_inputs(tmp_path / "in", late_sales=deliveries[:35])
     with stopping_before_finish("lagged_panel", after=1):
-        maintenance.late_sales_lag_backfill(spark, inputs, output)
+        backfill.late_sales_lag_backfill(spark, inputs, output)
 
     for arrivals in ([], deliveries[35:], []):
         write_inputs(tmp_path / "in", late_sales=arrivals)
-        repaired = maintenance.late_sales_lag_backfill(spark, inputs, output)
-        stored = maintenance.read_lagged_panel(Location(spark, str(output)))
+        repaired = backfill.late_sales_lag_backfill(spark, inputs, output)
+        stored = backfill.read_lagged_panel(Location(spark, str(output)))
         assert_same_rows(repaired, run_sql(maintenance_sql.REPAIRED_ROWS, inputs))
         assert_same_rows(stored, run_sql(maintenance_sql.REPAIRED_PANEL, inputs))
+
+
+def test_one_more_late_sale_touches_only_the_months_that_it_reaches(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    inputs = write_inputs(folder, **TABLES)
+    backfill.late_sales_lag_backfill(spark, inputs, output)
+    write_inputs(folder, late_sales=[(10**6, 10**6, None, *sale(35, 77, 78, 3.0))])
+
+    lag_months = {f"date_block_num={35 - lag}" for lag in (0, 1, 2, 3, 6, 12)}
+    closed = output.glob("closed_history/*/*/date_block_num=*/*.parquet")
+    untouched = [file for file in closed if file.parent.name not in lag_months]
+    untouched += files_without(output / "lagged_panel", "date_block_num", {35})
+    before = file_states(output / "lagged_panel")
+    with unreadable([*untouched, *folder.glob("daily_sales.parquet/*")]):
+        repaired = backfill.late_sales_lag_backfill(spark, inputs, output)
+
+    assert_same_rows(repaired, run_sql(maintenance_sql.REPAIRED_ROWS, inputs))
+    (patch,) = set(output.glob("lagged_panel/**/part-*")) - before.keys()
+    assert {row.date_block_num for row in spark.read.parquet(str(patch)).collect()} == {35}

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from panelcast.plans import (
+    backfill,
     baselines,
     baselines_sql,
     exchange,
@@ -58,6 +59,7 @@ SQL_OF = {
     features.pair_encodings: features_sql.PAIR_ENCODINGS,
     features.build_train_features: features_sql.TRAIN_FEATURES,
     features.build_forecast_features: features_sql.FORECAST_FEATURES,
+    features.added_encoding_features: features_sql.ADDED_ENCODINGS,
     features.standardized_features: features_sql.STANDARDIZED_FEATURES,
     features.compact_feature_vectors: features_sql.COMPACT_FEATURE_VECTORS,
     features.feature_summary: features_sql.FEATURE_SUMMARY,
@@ -75,7 +77,7 @@ SQL_OF = {
     maintenance.monthly_sales_upsert: maintenance_sql.MERGED_MONTHLY_SALES,
     maintenance.catalog_upsert: maintenance_sql.MERGED_CATALOG,
     maintenance.append_month_features: maintenance_sql.MONTH_FEATURES,
-    maintenance.late_sales_lag_backfill: maintenance_sql.REPAIRED_ROWS,
+    backfill.late_sales_lag_backfill: maintenance_sql.REPAIRED_ROWS,
     sales.stream_monthly_sales: panels_sql.MONTHLY_SALES,
     sales.stream_pair_lags: results_sql.PAIR_LAGS,
     sales.stream_forecast_error: results_sql.FORECAST_ERROR,

@@ -1,5 +1,7 @@
 """Streams reach the batch result from any order and batching, across stops and restarts."""
 
+from datetime import datetime
+
 import pytest
 
 from panelcast.plans import linear
@@ -10,9 +12,13 @@ from tests.support import (
     assert_same_rows,
     deal_out,
     file_states,
+    files_without,
+    rows_of,
     run_sql,
+    sale,
     stopping_after_finish,
     stopping_before_finish,
+    unreadable,
     write_csv_inputs,
     write_inputs,
 )
@@ -83,3 +89,57 @@ def test_scoring_resumes_without_refitting_and_writes_each_id_once(spark, awkwar
     forecasts = scoring.stream_forecast_scoring(spark, inputs, output)
     assert_same_rows(forecasts, linear.linear_forecast(spark, awkward_dir))
     assert saved and file_states(output / "streams" / "scoring_34" / "scorer") == saved
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "row", "column", "value"),
+    [
+        (sales.stream_forecast_error, "daily_sales", sale(33, 1, 1, 4.0), "shop_id", 1),
+        (
+            late_reports.stream_late_arrivals,
+            "late_sales",
+            (10**6, 10**6, datetime(2023, 11, 1), *sale(3, 1, 1, 4.0)),
+            "received_day",
+            datetime(2023, 11, 1).date(),
+        ),
+    ],
+)
+def test_a_small_batch_reads_only_its_own_buckets(spark, tmp_path, job, table, row, column, value):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    history = {
+        "daily_sales": [sale(month, shop, 1, 2.0) for month in (32, 33) for shop in range(5)],
+        "late_sales": [(n, n, datetime(2023, 11, 1 + n), *sale(3, 1, 1, 1.0)) for n in range(5)],
+    }
+    inputs = write_inputs(folder, **history)
+    job(spark, inputs, output)
+    write_inputs(folder, **{table: [row]})
+    bucketed = [*output.glob("streams/*/table"), *output.glob("streams/*/forecast")]
+    with unreadable(file for own in bucketed for file in files_without(own, column, {value})):
+        assert_same_rows(job(spark, inputs, output), run_sql(SQL_OF[job], inputs))
+
+
+def test_only_listed_pairs_are_stored_and_a_new_list_starts_afresh(spark, tmp_path):
+    folder, output = tmp_path / "in", tmp_path / "out"
+    sold = [sale(33, 1, 1, 2.0), sale(33, 1, 2, 3.0)]
+    inputs = write_inputs(folder, daily_sales=sold, forecast_pairs=[(7, 1, 1), (8, 9, 9)])
+    sales.stream_pair_lags(spark, inputs, output)
+    stored = spark.read.parquet(*map(str, output.rglob("*.parquet")))
+    assert {row.id for row in stored.collect()} == {7, 8}
+
+    write_inputs(folder, forecast_pairs=[(9, 1, 2)])
+    lags = sales.stream_pair_lags(spark, inputs, output).select("id", "target_lag_1")
+    assert rows_of(lags) == [(7, 2.0), (8, 0.0), (9, 3.0)]
+
+
+def test_scoring_a_pair_reads_one_bucket_and_survives_a_replay(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(scoring, "PAIRS_PER_BUCKET", 5)
+    folder, output = tmp_path / "in", tmp_path / "out"
+    tables = {"item_catalog": [], "forecast_pairs": [(0, 1, 0)]}
+    inputs = write_inputs(folder, daily_sales=[sale(33, 1, n, n / 2) for n in range(30)], **tables)
+    scoring.stream_forecast_scoring(spark, inputs, output)
+    write_inputs(folder, forecast_pairs=[(1, 1, 7)])
+    with unreadable(files_without(output / "streams" / "scoring_34" / "scorer", "item_id", {7})):
+        with stopping_after_finish("forecasts"):
+            scoring.stream_forecast_scoring(spark, inputs, output)
+        forecasts = scoring.stream_forecast_scoring(spark, inputs, output)
+    assert_same_rows(forecasts, linear.linear_forecast(spark, inputs))

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from panelcast.models import item_text
+from panelcast.models.sparse_ridge import SparseRidge
 from panelcast.operators.text import Corpus, item_text_features
 from panelcast.plans import panels_sql, text
 from panelcast.runtime import small_table
@@ -39,9 +39,26 @@ def test_the_text_model_predicts_every_row_of_the_holdout_month(spark, sample_di
     assert (rows.groupby(ITEM).prediction.nunique() == 1).all()
 
 
-@pytest.mark.parametrize("coefficients", [item_text.MAX_COEFFICIENTS, 16])
-def test_new_items_are_predicted_from_shared_words(spark, tmp_path, monkeypatch, coefficients):
-    monkeypatch.setattr(item_text, "MAX_COEFFICIENTS", coefficients)
+def test_names_say_something_about_sales(spark, larger_sample_dir):
+    rows = text.text_model_holdout(spark, larger_sample_dir).toPandas()
+    assert len(rows) > 5000 and rows.prediction.corr(rows.label) > 0
+
+
+def test_every_feature_gets_its_own_ridge_coefficient(spark):
+    chance = np.random.default_rng(0)
+    matrix = chance.normal(size=(40, 6)) * (chance.random((40, 6)) < 0.5)
+    labels, weights = chance.normal(size=40), chance.uniform(1, 3, 40)
+    entries = [(int(n), f"f{f}", matrix[n, f]) for n, f in np.argwhere(matrix)]
+    values = small_table(spark, entries, "example int, feature string, value double")
+    known = zip(range(40), labels, weights, strict=True)
+    examples = small_table(spark, known, "example int, label double, weight double")
+    found = frame(SparseRidge(penalty=2.0, tolerance=1e-6).fit(values, examples), "feature")
+    normal = matrix.T * weights @ matrix + 2 * np.eye(6)
+    expected = np.linalg.solve(normal, matrix.T * weights @ labels)
+    assert list(found.coefficient) == pytest.approx(expected, abs=1e-6)
+
+
+def test_new_items_are_predicted_from_shared_words(spark, tmp_path):
     kinds = {"hit": 9.0, "flop": 1.0}
     known = {item: kind for item, kind in enumerate([*kinds] * 13)}
     catalog = [(item, f"{kind} {chr(97 + item)}x", 1) for item, kind in known.items()]
