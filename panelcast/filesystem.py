@@ -70,12 +70,12 @@ class Location:
         system, path = self._resolve()
         return system.getContentSummary(path).getLength()
 
-    def create(self, text: str = "", followed_by: Iterable["Location"] = ()) -> None:
-        """Write this file, which must be new: ``text``, then the bytes of other files."""
+    def create(self, start: str | bytes = "", followed_by: Iterable["Location"] = ()) -> None:
+        """Write this file, which must be new: ``start``, then the bytes of other files."""
         system, path = self._resolve()
         copy = self.spark._jvm.org.apache.hadoop.io.IOUtils.copyBytes
         with closing(system.create(path, False)) as target:
-            target.write(text.encode())
+            target.write(start.encode() if isinstance(start, str) else start)
             for part in followed_by:
                 part_system, part_path = part._resolve()
                 with closing(part_system.open(part_path)) as source:

@@ -150,7 +150,7 @@ def test_pair_encodings(spark, tmp_path):
 def test_ingest_item_files(spark, tmp_path):
     # Made up, and deliberately corrupted.
     lines = ['" A, ""B""\\ ", 1 ,7', ",2,", ",2,", "C,-3,7", "D,4,x", '"E,5,7', "F,6"]
-    content = "﻿item_name,item_id,item_category_id\r\n\r\n" + "\r\n".join(lines)
+    content = "\ufeffitem_name,item_id,item_category_id\r\n\r\n" + "\r\n".join(lines)
     files = [("a", content), ("b", "item_name,id,item_category_id\nG,7,7"), ("c", None)]
     accepted = ingest.ingest_item_files(spark, write_inputs(tmp_path, item_files=files))
     assert rows_of(accepted) == [("a", 1, ' A, "B"\\ ', 7), *[("a", 2, None, None)] * 2]
