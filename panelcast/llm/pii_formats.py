@@ -77,11 +77,12 @@ def _with_luhn_digit(payload: Column) -> Column:
 
 
 def _card(value: Column, cipher: Feistel) -> Column:
-    """A number that passes the Luhn check. Its first digit, which names the network, stays."""
+    """A number that passes the Luhn check. Its first digit, 2 to 6 by the network, stays."""
     digits = _digits(value)
     payload = F.slice(digits, 1, F.size(digits) - 1)
     permuted = let(_permute_tail(payload, 1, cipher, "card"), _with_luhn_digit)
-    return F.when(let(payload, _with_luhn_digit) == digits, _with_digits(value, permuted))
+    valid = value.rlike("^[2-6]") & (let(payload, _with_luhn_digit) == digits)
+    return F.when(valid, _with_digits(value, permuted))
 
 
 def _with_iban_check(iban: Column) -> Column:

@@ -29,7 +29,8 @@ VALUES = {
 }
 LOOK_ALIKES = (
     "4111111111111112 DE89370400440532013001 666-12-3456 000-12-3456 256.1.1.1 1.2.3.4.5 v1.2.3 "
-    "1983-02-29 1899-12-31 x4111111111111111 0.4111111111111111 12345 user@localhost 3 + 4"
+    "1983-02-29 1899-12-31 x4111111111111111 0.4111111111111111 12345 user@localhost 3 + 4 "
+    "1700000000004"
 )
 
 
