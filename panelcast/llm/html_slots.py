@@ -113,13 +113,13 @@ def _main_slot(page: Page, slots: list[Block], main_path: Set[int]) -> Role:
         boxes = [box for box in role.children.values() if box.tag in LAYOUT and weights[box]]
         if not boxes:
             break
-        best = max(boxes, key=lambda box: (box.token in main_path, weights[box]))
+        best = max(boxes, key=lambda box: (box.token in main_path, weights[box] - headlines[box]))
         has_own_text = sum(weights[box] for box in boxes) < weights[role]
-        dominates = best.children and weights[best] > DOMINANT_SHARE * weights[role]
+        leads = headlines[best] or weights[best] > DOMINANT_SHARE * weights[role]
         twins = sum(box.signature == best.signature != best.tag for box in boxes) > 1
         if twins or (headlines[role] and not headlines[best]):
             break
-        if best.token not in main_path and (has_own_text or not dominates):
+        if best.token not in main_path and (has_own_text or not leads or not best.children):
             break
         role = best
     return role

@@ -53,6 +53,8 @@ def unmarked_page(number: int) -> str:
         ("<form><div class=page-sidebar><h1>Title</h1><p>body</div><nav>n</nav>", "Title body"),
         ("<article class='tag-ads'><table><tr><td>1<td>2<tr><td>3</table></article>", "1 2 3"),
         ("<div class=part><p>a much longer part</div><div class=part><p>b", "a much longer part b"),
+        ("<div><h1>T</h1><p>the story</div><div><p>a reply</div><div><p>an ad", "T the story"),
+        ("<div><h1>A very long title</h1></div><div><p>body</div>", "A very long title body"),
         ("<article></article><div>outside</div>", ""),
         ("<div>" * 20_000 + "deep" + "</i>" * 20_000, "deep"),
         ("a &#" + "9" * 5000 + "; <a " * 20_000, "a �"),
