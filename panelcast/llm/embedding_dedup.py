@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.components import connected_components, unite
 from panelcast.llm.small_world import SEARCHES_AT_ONCE, SmallWorld, pair_products
+from panelcast.llm.workers import prepare_workers
 from panelcast.runtime import materialize, task_count
 
 _SHARD = ("space", "shard")
@@ -105,6 +106,7 @@ class EmbeddingDedup:
         return materialize(named.select("space", "vector", "n_links", "component_id"))
 
     def _search_all(self, nodes: DataFrame) -> DataFrame:
+        prepare_workers(nodes.sparkSession)
         shards = F.ceil(F.col("count") / self.shard_vectors).cast("int")
         sizes = materialize(nodes.groupBy("space").count().withColumn("shards", shards))
         totals = sizes.agg(F.sum("count"), F.sum(F.col("count") * F.col("shards"))).first()

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.llm.components import unite
+from panelcast.llm.workers import prepare_workers
 from panelcast.operators.joins import union_all
 from panelcast.runtime import materialize, task_count
 
@@ -68,6 +69,7 @@ class HammingJoin:
         ``fingerprints`` is a stored table with distinct bigint values in ``fingerprint``. Each
         pivot table gives at most one pair for each of its rows, however many are close.
         """
+        prepare_workers(fingerprints.sparkSession)
         entries = fingerprints.count() * (self.max_distance + 1)
         tables = max(1, math.ceil(entries / self.table_rows))
         tasks = task_count(fingerprints.sparkSession, entries, self.table_rows)
