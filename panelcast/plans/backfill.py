@@ -31,10 +31,10 @@ from panelcast.schemas import (
     TARGET,
     schema_of,
 )
-from panelcast.sources.inputs import read_input
+from panelcast.sources.inputs import input_versions, read_input
 from panelcast.sources.keyed import KeyedTable
 from panelcast.sources.tables import DerivedTable
-from panelcast.sources.versions import current_notes, new_version
+from panelcast.sources.versions import current_notes, is_made_from, write_notes
 
 LAGGED_PANEL = schema_of(
     CELL_TYPES | dict.fromkeys([TARGET, *LAG_COLUMNS], DOUBLE) | {ACTION: STRING}
@@ -61,7 +61,7 @@ class _Tables:
         )
 
     def close(self, sales: DataFrame) -> None:
-        """Store all four. The panel comes last, so it stands for the others."""
+        """Store all four as they are before any late sale."""
         panel = Panel.of(sales).checkpointed()
         sold = panel.rows().where(F.col(TARGET) > 0).select(*CELL, TARGET)
         self.cells.replace(sold.hint("rebalance", MONTH))
@@ -100,23 +100,28 @@ def late_sales_lag_backfill(
 
     A late sale raises its own cell and lags up to a year later, and may make a shop or an item
     active in a month. Earlier repairs that a corrected report has made void are undone. The sales
-    history is read by the first run only, and each run repairs only for the months whose late sales
-    differ from those applied before.
+    history is read again only if it has changed, and each run repairs only for the months whose
+    late sales differ from those applied before.
     """
     output = output_folder(spark, output_dir)
     tables, progress = _Tables.under(output), output / "applied_late_sales"
-    if not tables.panel.exists():
-        tables.close(read_input(spark, input_dir, "daily_sales"))
+    sources = input_versions(spark, input_dir, ["daily_sales"])
+    if not is_made_from(progress, sources):
+        sales = read_input(spark, input_dir, "daily_sales")
+        write_notes(progress, sources=None)
+        tables.close(sales)
+        write_notes(progress, sources=sources, digests=[])
 
     reports = current_reports(read_input(spark, input_dir, "late_sales"))
     late = checkpoint(monthly_cells(reports).select(*CELL, TARGET))
     digests = dict(late.groupBy(MONTH).agg(F.bit_xor(F.xxhash64(*late.columns))).collect())
-    applied = dict(current_notes(progress).get("digests", ()))
+    notes = current_notes(progress)
+    applied = dict(notes["digests"])
     moved = {month for month, _ in digests.items() ^ applied.items()}
     if moved:
         # Until the repair is recorded, its months match no digest, whatever arrives after a stop.
-        with new_version(progress, digests=list((applied | dict.fromkeys(moved)).items())):
-            pass
-        with new_version(progress, digests=list(digests.items())):
-            tables.repair(late, moved)
+        unsettled = applied | dict.fromkeys(moved)
+        write_notes(progress, sources=notes["sources"], digests=list(unsettled.items()))
+        tables.repair(late, moved)
+        write_notes(progress, sources=notes["sources"], digests=list(digests.items()))
     return tables.panel.read().where(F.col(ACTION).isin(INSERTED, UPDATED))

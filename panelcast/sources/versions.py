@@ -49,6 +49,12 @@ def new_version(output: Location, kind: str = FULL, **notes: object) -> Iterator
     (version / _MARKER).create()
 
 
+def write_notes(output: Location, **notes: object) -> None:
+    """Publish a version that consists of nothing but its notes."""
+    with new_version(output, **notes):
+        pass
+
+
 def current_notes(output: Location) -> dict:
     """The notes of the latest finished version; none if there is no such version."""
     version = next(_finished(output), None)

@@ -4,6 +4,7 @@ import csv
 import gzip
 import itertools
 import math
+import os
 import random
 from collections.abc import Iterable, Sequence
 from contextlib import contextmanager
@@ -162,15 +163,19 @@ def file_states(folder: Path) -> dict[Path, int]:
 @contextmanager
 def unreadable(files: Iterable[Path]):
     """Corrupt files on purpose for the length of a block, so that any read of them fails."""
-    contents = {file: file.read_bytes() for file in files}
-    assert contents
+    originals = {file: (file.read_bytes(), file.stat().st_mtime_ns) for file in files}
+    assert originals
+
+    def rewrite(change) -> None:
+        for file, (content, time) in originals.items():
+            file.write_bytes(change(content))
+            os.utime(file, ns=(time, time))
+
     try:
-        for file, content in contents.items():
-            file.write_bytes(bytes(len(content)))
+        rewrite(lambda content: bytes(len(content)))
         yield
     finally:
-        for file, content in contents.items():
-            file.write_bytes(content)
+        rewrite(bytes)
 
 
 def files_without(folder: Path, column: str, values: set) -> list[Path]:

@@ -93,3 +93,12 @@ def test_one_more_late_sale_touches_only_the_months_that_it_reaches(spark, tmp_p
     assert_same_rows(repaired, run_sql(maintenance_sql.REPAIRED_ROWS, inputs))
     (patch,) = set(output.glob("lagged_panel/**/part-*")) - before.keys()
     assert {row.date_block_num for row in spark.read.parquet(str(patch)).collect()} == {35}
+
+
+def test_a_changed_history_is_backfilled_afresh(spark, tmp_path):
+    folder, late = tmp_path / "in", [(1, 1, None, *sale(0, 1, 1, 1.0))]
+    write_inputs(folder, late_sales=late)
+    for expected in (3.0, 5.0):
+        inputs = write_inputs(folder, daily_sales=[sale(0, 1, 1, 2.0)])
+        (row,) = backfill.late_sales_lag_backfill(spark, inputs, tmp_path / "out").collect()
+        assert (row.target, row.action) == (expected, "updated")
