@@ -3,32 +3,31 @@
 from collections.abc import Callable
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
 from panelcast.llm.columns import or_empty
+from panelcast.llm.workers import prepare_workers
 
-BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-BATCH_BYTES = 2 << 20
-
-# About 200 MB for a Python worker.
-CACHED_WORDS = 1_200_000
-_LONGEST_CACHED_WORD = 48
 
+def utf8(name: str = "text") -> Column:
+    """The bytes of a string column; none for null."""
+    return or_empty(name).cast("binary")
 
-def limit_batches(spark: SparkSession) -> None:
-    """Keep Arrow batches small, unless the session has a limit of its own.
 
-    Spark's default suits rows of numbers. A batch of texts grows severalfold as Python objects.
-    """
-    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+def map_batches(
+    rows: DataFrame, name: str, kind: pa.DataType, compute: Callable, *arguments: Column
+) -> DataFrame:
+    """Add the column ``name``: the values that ``compute`` makes of arrays of the ``arguments``."""
 
+    @F.arrow_udf(from_arrow_type(kind))
+    def each_batch(*columns: pa.Array) -> pa.Array:
+        return pa.array(compute(*columns), kind)
 
-def utf8(name: str = "text") -> Column:
-    """The bytes of a string column; none for null."""
-    return or_empty(name).cast("binary")
+    prepare_workers(rows.sparkSession)
+    # The mark stops Spark from running the function a second time for a filter on its result.
+    return rows.withColumn(name, each_batch.asNondeterministic()(*arguments))
 
 
 def map_rows(
@@ -36,13 +35,10 @@ def map_rows(
 ) -> DataFrame:
     """Add the column ``name``: what ``compute`` makes of the ``arguments`` of each row."""
 
-    @F.arrow_udf(from_arrow_type(kind))
-    def each_row(*columns: pa.Array) -> pa.Array:
-        return pa.array(list(map(compute, *(column.to_pylist() for column in columns))), kind)
+    def each_row(*columns: pa.Array) -> list:
+        return list(map(compute, *(column.to_pylist() for column in columns)))
 
-    limit_batches(rows.sparkSession)
-    # The mark stops Spark from running the function a second time for a filter on its result.
-    return rows.withColumn(name, each_row.asNondeterministic()(*arguments))
+    return map_batches(rows, name, kind, each_row, *arguments)
 
 
 def map_texts(
@@ -50,24 +46,3 @@ def map_texts(
 ) -> DataFrame:
     """Add the column ``name``: what ``compute`` makes of the UTF-8 bytes of each ``text``."""
     return map_rows(docs, name, kind, compute, utf8())
-
-
-class WordCache(dict):
-    """``cache[word]`` is ``compute(word)``, remembered for a bounded number of short words.
-
-    When it is full, the newer half goes: frequent words are among the first to arrive.
-    """
-
-    def __init__(self, compute: Callable, size: int = CACHED_WORDS):
-        super().__init__()
-        self._compute = compute
-        self._size = size
-
-    def __missing__(self, word):
-        result = self._compute(word)
-        if len(word) <= _LONGEST_CACHED_WORD:
-            if len(self) >= self._size:
-                for _ in range(len(self) - self._size // 2):
-                    self.popitem()
-            self[word] = result
-        return result

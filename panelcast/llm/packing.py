@@ -13,10 +13,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_texts
+from panelcast.llm.batches import map_batches, utf8
 from panelcast.llm.bin_evolution import Island
 from panelcast.llm.columns import look_up, unpack, unused_name
 from panelcast.llm.tokens import ID_BYTES, Encoding
+from panelcast.llm.workers import prepare_workers
 from panelcast.operators.numbering import with_row_index
 from panelcast.runtime import materialize, task_count
 
@@ -35,12 +36,12 @@ def cut_into_pieces(
     """
     step = capacity * ID_BYTES
 
-    def pieces(text: bytes) -> list[bytes]:
-        ids = encoding.encode(text)
-        return [ids[start : start + step] for start in range(0, len(ids), step)]
+    def pieces(texts: pa.BinaryArray) -> list[list[bytes]]:
+        documents = encoding.encode(texts)
+        return [[ids[at : at + step] for at in range(0, len(ids), step)] for ids in documents]
 
     return (
-        map_texts(docs.select("doc_id", "text"), "pieces", pa.list_(pa.binary()), pieces)
+        map_batches(docs.select("doc_id", "text"), "pieces", pa.list_(pa.binary()), pieces, utf8())
         .select("doc_id", F.posexplode("pieces").alias("piece", "token_ids"))
         .select(
             "doc_id",
@@ -134,6 +135,7 @@ class GeneticPacker:
 
     def best_packings(self, dealt: DataFrame, shards: int) -> DataFrame:
         """The best ``packing`` that the islands find for the ``lengths`` of each ``shard``."""
+        prepare_workers(dealt.sparkSession)
         genes = self.population * self.shard_pieces
         tasks = task_count(dealt.sparkSession, shards * self.islands * genes, genes)
         packings = dealt.withColumn("island", F.explode(F.lit(list(range(self.islands)))))

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from panelcast.llm.batches import WordCache, limit_batches, map_texts
+from panelcast.llm.batches import map_texts
 from panelcast.llm.piece_lattice import PieceLattice
+from panelcast.llm.word_cache import WordCache
+from panelcast.llm.workers import prepare_workers
 
 SPACE_MARK = "\u2581"
 
@@ -151,7 +153,7 @@ class SentencePieces:
         def decoded(lists: pa.Array) -> pa.Array:
             return self._decode_batch(lists)
 
-        limit_batches(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         return rows.withColumn("decoded", decoded(F.col("piece_ids").try_cast("array<int>")))
 
     @cached_property

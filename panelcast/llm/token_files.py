@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.filesystem import Location
-from panelcast.llm.batches import limit_batches, utf8
+from panelcast.llm.batches import utf8
 from panelcast.llm.seekable import TokenFileReader, TokenFileWriter
 from panelcast.llm.tokens import Encoding
+from panelcast.llm.workers import prepare_workers
 from panelcast.runtime import materialize, small_table
 from panelcast.sources.versions import current_version, new_version
 
@@ -59,7 +60,7 @@ class TokenFiles:
         text is its end id alone. A file is closed once it has ``file_tokens``; no document is cut.
         """
         spark = docs.sparkSession
-        limit_batches(spark)
+        prepare_workers(spark)
         id_bytes = 2 if encoding.largest_id() < 1 << 16 else 4
         ordered = docs.select(F.col("doc_id").cast("bigint"), utf8().alias("text")).orderBy(
             "doc_id", F.xxhash64("text")
@@ -85,6 +86,7 @@ class TokenFiles:
         give nothing. A damaged frame fails the job if it is read.
         """
         version = current_version(self.folder)
+        prepare_workers(version.spark)
         manifest = version.spark.read.parquet((version / "manifest").path)
         if wanted is None:
             frames = F.lit(None).cast("array<int>")
@@ -108,13 +110,16 @@ def _write_files(
     system, folder = _open_folder(uri)
     system.create_dir(folder)
     part, attempt, start = TaskContext.get().partitionId(), uuid.uuid4().hex, 0
-    documents = (row.values() for batch in batches for row in batch.to_pylist())
+    documents = chain.from_iterable(
+        zip(batch["doc_id"].to_pylist(), encoding.encode(batch["text"]), strict=True)
+        for batch in batches
+    )
     for number, first in enumerate(documents):
         name = f"{part:06d}-{number:04d}-{attempt}.tokens.zst"
         with system.open_output_stream(f"{folder}/{name}", None, buffer_size=1 << 20) as stream:
             writer = TokenFileWriter(stream, id_bytes)
-            for doc_id, text in chain([first], documents):
-                writer.add(doc_id, np.frombuffer(encoding.encode(text), "<u4"))
+            for doc_id, ids in chain([first], documents):
+                writer.add(doc_id, np.frombuffer(ids, "<u4"))
                 if writer.tokens >= file_tokens or len(writer.doc_ids) >= FILE_DOCUMENTS:
                     break
             writer.finish()

@@ -3,15 +3,18 @@
 import json
 import os
 import re
+import string
 import struct
 from collections.abc import Callable
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache, partial
+from functools import cached_property, lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-from panelcast.llm.batches import WordCache
+from panelcast.llm.word_cache import WordCache
 
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 
@@ -30,8 +33,11 @@ _WORDWISE_PRE_TOKENIZERS = [
     {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
 ]
 
-# Latin and Cyrillic letters, which those steps treat one by one, and then perhaps punctuation.
-_PLAIN_WORD = re.compile(r"""([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)([!"#$%&()*+,./:;?-]*)""")
+# Punctuation that never joins the letter before it, and letters that those steps treat one by one.
+_SIGNS = '!"#$%&()*+,./:;?-'
+_PLAIN_WORD = re.compile(f"([A-Za-zÀ-ÖØ-öø-ÿЀ-џ]+)([{_SIGNS}]*)")
+
+Encoder = Callable[[pa.BinaryArray], list[bytes]]
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> Path:
@@ -55,11 +61,16 @@ def _is_wordwise(definition: dict) -> bool:
     return (
         (definition["normalizer"] or {}).get("normalizers") == _WORDWISE_NORMALIZERS
         and (definition["pre_tokenizer"] or {}).get("pretokenizers") == _WORDWISE_PRE_TOKENIZERS
-        and all(re.fullmatch(r"<\S+>", token["content"]) for token in definition["added_tokens"])
+        and all(re.fullmatch(r"<\|\w+\|>", t["content"]) for t in definition["added_tokens"])
     )
 
 
-def _wordwise_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
+def _lowered_if_safe(text: bytes) -> bytes:
+    """Lower A to Z, unless that might spell a special token or let a combining accent compose."""
+    return text if b"\xcc" in text or b"\xcd" in text or b"<|" in text else text.lower()
+
+
+def _wordwise_encoder(tokenizer: Tokenizer) -> Encoder:
     """Gives the tokenizer's own ids, several times faster.
 
     Frequent words are encoded once. A new plain word goes straight to the tokenizer's model, past
@@ -68,29 +79,35 @@ def _wordwise_encoder(tokenizer: Tokenizer) -> Callable[[bytes], bytes]:
     letters = filter(_PLAIN_WORD.fullmatch, map(chr, range(ord("џ") + 1)))
     byte_level = {ord(x): tokenizer.pre_tokenizer.pre_tokenize_str(x)[0][0] for x in letters}
     tokenize = tokenizer.model.tokenize
-
-    def encode_word(word: bytes) -> bytes:
+    may_cut = np.zeros((256, 256), bool)
+    may_cut[:, list(string.whitespace.encode())] = True
+    may_cut[np.ix_(list(string.ascii_letters.encode()), list(_SIGNS.encode()))] = True
+
+    def encode_word(spaced: bytes) -> bytes:
+        word = spaced.lstrip()
+        if word.isalpha() and word.islower():
+            return _packed([token.id for token in tokenize(word.decode())])
         plain = _PLAIN_WORD.fullmatch(word.decode(errors="replace"))
         if not plain:
             return _encode_whole(tokenizer, word)
         stem, signs = plain.groups()
         if signs or not stem.islower():
-            return ids_of(stem.lower().encode()) + ids_of(signs.encode())
+            return ids[f" {stem.lower()}".encode()] + ids[signs.encode()]
         return _packed([token.id for token in tokenize(stem.translate(byte_level))])
 
-    ids_of = WordCache(encode_word).__getitem__
-    return lambda text: b"".join(map(ids_of, text.split()))
+    ids = WordCache(encode_word)
+    return lambda texts: ids.encode(list(map(_lowered_if_safe, texts.to_pylist())), may_cut)
 
 
 @lru_cache(maxsize=1)
-def _encoder(definition: str) -> Callable[[bytes], bytes]:
+def _encoder(definition: str) -> Encoder:
     """Built once in each Python worker, so that its tasks share the words already encoded."""
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
     if _is_wordwise(json.loads(definition)):
         return _wordwise_encoder(tokenizer)
-    return partial(_encode_whole, tokenizer)
+    return lambda texts: [_encode_whole(tokenizer, text) for text in texts.to_pylist()]
 
 
 @dataclass(frozen=True)
@@ -111,12 +128,13 @@ class Encoding:
         return type(self), (self.definition, self.end_id)
 
     @cached_property
-    def _encode_text(self) -> Callable[[bytes], bytes]:
+    def _encode_texts(self) -> Encoder:
         return _encoder(self.definition)
 
     def largest_id(self) -> int:
         return max(self.end_id, *Tokenizer.from_str(self.definition).get_vocab().values())
 
-    def encode(self, text: bytes) -> bytes:
-        """The ids of a UTF-8 text, without special tokens around it, and then the end id."""
-        return self._encode_text(text) + self.end_id.to_bytes(ID_BYTES, "little")
+    def encode(self, texts: pa.BinaryArray) -> list[bytes]:
+        """For each UTF-8 text its ids, without special tokens around them, and then the end id."""
+        end = _packed([self.end_id])
+        return [ids + end for ids in self._encode_texts(texts)]

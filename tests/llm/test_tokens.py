@@ -1,19 +1,21 @@
 """The fast encoder gives the tokenizer's own ids, and its cache is bounded."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from panelcast.llm.batches import WordCache
 from panelcast.llm.jobs import WORD_VOCABULARY, word_encoding
 from panelcast.llm.tokens import FOLDER_VARIABLE, Encoding, vocabulary_path
+from panelcast.llm.word_cache import WordCache
 from tests.llm.support import ODD_TEXTS, library_ids
 
 
-def encoded(encoding: Encoding, text: str | None) -> list[int]:
-    return np.frombuffer(encoding.encode((text or "").encode()), "<u4").tolist()
+def encoded(encoding: Encoding, texts: list[str | None]) -> list[list[int]]:
+    batch = pa.array([text or "" for text in texts], pa.binary())
+    return [np.frombuffer(ids, "<u4").tolist() for ids in encoding.encode(batch)]
 
 
 @pytest.fixture(scope="module")
@@ -25,16 +27,16 @@ def both():
 @pytest.mark.parametrize("name", [WORD_VOCABULARY, "byte_bpe_50k.json"])
 def test_odd_texts_get_the_librarys_ids(name):
     encoding = Encoding.load(vocabulary_path(name), end_id=7)
-    texts = [*ODD_TEXTS, " ".join(f"a{chr(code)}b {chr(code)}." for code in range(0x500))]
+    texts = [*ODD_TEXTS, *(f"J{c}b {c}. a{c} a.{c}" for c in map(chr, range(0x3000)))]
     expected = [[*ids, 7] for ids in library_ids(texts, name)]
-    assert [encoded(encoding, text) for text in texts] == expected
+    assert encoded(encoding, texts) == expected
 
 
 @settings(max_examples=500, deadline=None)
 @given(text=st.text(st.sampled_from("aAsStJÉßЁяΣ'.,!<|>-1 \ń̌") | st.characters(codec="utf-8")))
 def test_any_text_gets_the_librarys_ids(both, text):
     encoding, tokenizer = both
-    assert encoded(encoding, text)[:-1] == tokenizer.encode(text, add_special_tokens=False).ids
+    assert encoded(encoding, [text])[0][:-1] == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_the_cache_stays_bounded_and_keeps_early_words():
