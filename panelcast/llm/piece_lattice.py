@@ -11,12 +11,11 @@ path through a word obeys that rule, and it is the one that merging the whole wo
 
 import math
 from collections.abc import Mapping
-from functools import lru_cache
 from itertools import pairwise
 
 import ahocorasick
 
-_CACHED_PAIRS = 1 << 18
+_CACHED_PAIRS = 1 << 21
 
 
 class PieceLattice:
@@ -27,11 +26,13 @@ class PieceLattice:
         if not all(map(self.alphabet.issuperset, scores)):
             raise ValueError("Every character of a piece must be a piece itself.")
         self._scores = scores
-        self._by_merging = by_merging
-        self._may_follow = lru_cache(_CACHED_PAIRS)(self._survives_merging)
+        # For each piece, whether it may follow those pieces that it has come after so far.
+        self._verdicts = {piece: {} for piece in scores} if by_merging else {}
+        self._verdict_count = 0
         self._automaton = ahocorasick.Automaton()
         for piece, score in scores.items():
-            self._automaton.add_word(piece, (piece, len(piece), -1.0 if by_merging else score))
+            cost, verdicts = -1.0 if by_merging else score, self._verdicts.get(piece)
+            self._automaton.add_word(piece, (piece, len(piece), cost, verdicts))
         self._automaton.make_automaton()
 
     def segment(self, word: str) -> list[str]:
@@ -39,11 +40,12 @@ class PieceLattice:
         # Both lists go by a piece's last character. The extra place, -1, is the word's start.
         best = [-math.inf] * len(word) + [0.0]
         last = [""] * len(best)
-        by_merging, may_follow = self._by_merging, self._may_follow
-        for end, (piece, length, score) in self._automaton.iter(word):
+        for end, (piece, length, score, verdicts) in self._automaton.iter(word):
             total = best[end - length] + score
-            if total > best[end] and (not by_merging or may_follow(last[end - length], piece)):
-                best[end], last[end] = total, piece
+            if total > best[end]:
+                allowed = verdicts is None or verdicts.get(last[end - length])
+                if allowed or (allowed is None and self._judge(last[end - length], piece)):
+                    best[end], last[end] = total, piece
 
         pieces, end = [], len(word) - 1
         while end >= 0:
@@ -51,6 +53,13 @@ class PieceLattice:
             end -= len(last[end])
         return pieces[::-1]
 
+    def _judge(self, before: str, piece: str) -> bool:
+        self._verdict_count += 1
+        if self._verdict_count % _CACHED_PAIRS == 0:
+            for verdicts in self._verdicts.values():
+                verdicts.clear()
+        return self._verdicts[piece].setdefault(before, self._survives_merging(before, piece))
+
     def _survives_merging(self, before: str, piece: str) -> bool:
         """Whether the characters of both, merged best pair first, end up as these two pieces."""
         symbols = list(before + piece)

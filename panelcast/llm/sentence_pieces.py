@@ -5,12 +5,10 @@ The ``sentencepiece`` library only reads the model file and applies its normalis
 supported. Both directions work row by row, without a shuffle.
 """
 
-import re
-import string
 import struct
 from collections.abc import Iterable
 from dataclasses import dataclass, field
-from functools import cached_property, lru_cache
+from functools import lru_cache
 from itertools import groupby
 from pathlib import Path
 
@@ -21,10 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from panelcast.llm.batches import map_texts
+from panelcast.llm.batches import map_batches, utf8
 from panelcast.llm.piece_lattice import PieceLattice
 from panelcast.llm.word_cache import WordCache
-from panelcast.llm.workers import prepare_workers
 
 SPACE_MARK = "\u2581"
 
@@ -38,18 +35,18 @@ def _is_byte_pair_model(processor: SentencePieceProcessor) -> bool:
     return False
 
 
-def _word_pattern(pieces: Iterable[str]) -> re.Pattern[bytes]:
-    """Cuts a text into words that can be encoded on their own, as no piece crosses their ends.
+def _cuts_between_bytes(pieces: Iterable[str]) -> np.ndarray:
+    """For each two bytes, whether a text may be cut between them.
 
-    That is before a space, and between a letter and a sign that no piece has after a letter. If
-    pieces do run across spaces, the whole text is one word.
+    It may where a character begins and no piece has the two side by side, as at most word ends.
+    The parts can then be encoded on their own. Spaces stand for their marks here.
     """
-    joined = "\n".join(pieces)
-    if re.search(f"[^\n{SPACE_MARK}]{SPACE_MARK}", joined):
-        return re.compile(b".+", re.DOTALL)
-    signs = set(string.punctuation) - set(re.findall("(?<=[A-Za-z]).", joined))
-    cut = re.escape("".join(signs)).encode()
-    return re.compile(rb" *+[A-Za-z\x80-\xff]++(?<=[A-Za-z])(?=[ %b])| *+[^ ]+| +" % cut)
+    may_cut = np.ones((256, 256), bool)
+    may_cut[:, 0x80:0xC0] = False
+    spelled = b"\xff".join(piece.replace(SPACE_MARK, " ").encode() for piece in pieces)
+    within = np.frombuffer(spelled, np.uint8)
+    may_cut[within[:-1], within[1:]] = False
+    return may_cut
 
 
 class _Encoder:
@@ -66,13 +63,19 @@ class _Encoder:
         scores = {piece: processor.get_score(number) for piece, number in self._ids.items()}
         self._lattice = PieceLattice(scores, _is_byte_pair_model(processor))
         self._byte_ids = [processor.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
-        self._words = _word_pattern(scores).findall
-        self._ids_of = WordCache(self._encode_word).__getitem__
+        self._has_bytes = processor.is_byte(self._byte_ids[0])
+        self._may_cut = _cuts_between_bytes(scores)
+        self._cache = WordCache(self._encode_word)
 
-    def encode(self, text: bytes) -> np.ndarray:
-        normal = self._processor.normalize(text.decode(errors="replace"))
-        words = self._words(normal.replace(SPACE_MARK, " ").encode())
-        return np.frombuffer(b"".join(map(self._ids_of, words)), "<i4")
+    def encode(self, texts: pa.BinaryArray) -> list[np.ndarray]:
+        raw = (text.decode(errors="replace") for text in texts.to_pylist())
+        normal = [self._processor.normalize(text).replace(SPACE_MARK, " ").encode() for text in raw]
+        lists = [np.frombuffer(ids, "<i4") for ids in self._cache.encode(normal, self._may_cut)]
+        return lists if self._has_bytes else list(map(self._merge_unknown, lists))
+
+    def _merge_unknown(self, ids: np.ndarray) -> np.ndarray:
+        """A run of unknown characters is one unknown id."""
+        return ids[(ids != self._processor.unk_id()) | (np.diff(ids, prepend=-1) != 0)]
 
     def _encode_word(self, spaced: bytes) -> bytes:
         word, alphabet = spaced.decode().replace(" ", SPACE_MARK), self._lattice.alphabet
@@ -88,7 +91,7 @@ class _Encoder:
         return [self._ids[piece] for piece in self._lattice.segment(run)]
 
     def _unknown(self, run: str) -> list[int]:
-        if self._processor.is_byte(self._byte_ids[0]):
+        if self._has_bytes:
             return [self._byte_ids[byte] for byte in run.encode()]
         return [self._processor.unk_id()]
 
@@ -140,7 +143,7 @@ class SentencePieces:
 
         Characters that the model lacks become byte pieces if it has them, or else the unknown id.
         """
-        return map_texts(docs, "piece_ids", pa.list_(pa.int32()), self._encode_text)
+        return map_batches(docs, "piece_ids", pa.list_(pa.int32()), self._encode_batch, utf8())
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``piece_ids``; null for a null list.
@@ -148,20 +151,11 @@ class SentencePieces:
         Control ids give nothing, null and unlisted ids the model's sign for the unknown, and broken
         byte sequences U+FFFD. The format writes a space as U+2581, so that returns as a space.
         """
+        ids = F.col("piece_ids").try_cast("array<int>")
+        return map_batches(rows, "decoded", pa.string(), self._decode_batch, ids)
 
-        @F.arrow_udf("string")
-        def decoded(lists: pa.Array) -> pa.Array:
-            return self._decode_batch(lists)
-
-        prepare_workers(rows.sparkSession)
-        return rows.withColumn("decoded", decoded(F.col("piece_ids").try_cast("array<int>")))
-
-    @cached_property
-    def _worker_encoder(self) -> _Encoder:
-        return _encoder(self.model)
-
-    def _encode_text(self, text: bytes) -> np.ndarray:
-        return self._worker_encoder.encode(text)
+    def _encode_batch(self, texts: pa.BinaryArray) -> list[np.ndarray]:
+        return _encoder(self.model).encode(texts)
 
     def _decode_batch(self, lists: pa.ListArray) -> pa.Array:
         return _decoder(self.model).decode(lists)
