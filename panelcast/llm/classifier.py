@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from panelcast.llm.batches import map_texts, utf8
 from panelcast.llm.columns import or_empty
 from panelcast.llm.subwords import Subwords
+from panelcast.llm.workers import prepare_workers
 from panelcast.runtime import materialize
 
+# Tasks average the shards' models in so many slices, so only one model is ever collected.
+_SLICES = 128
+
+
+def _average_slice(copies: pa.Table) -> pa.Table:
+    stored = copies.sort_by("shard")["values"].to_pylist()
+    mean = np.mean([np.frombuffer(values, np.float32) for values in stored], axis=0)
+    return pa.table({"slice": copies["slice"][:1], "values": [mean.tobytes()]})
+
 
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max())
@@ -133,6 +143,7 @@ class SubwordClassifier:
 
         Without a usable label, this is the initial model.
         """
+        prepare_workers(docs.sparkSession)
         examples = materialize(self.examples(docs, labels))
         shards = math.ceil(examples.count() / self.shard_examples)
         model = self.initial_model()
@@ -146,18 +157,22 @@ class SubwordClassifier:
         def train_shard(rows: pa.Table) -> pa.Table:
             rows = rows.sort_by("draw")
             trained = self.descend(model, rows["text"].to_pylist(), rows["label"].to_numpy(), epoch)
-            return pa.table({"first": rows["draw"][:1], "flat": [trained.flatten().tobytes()]})
+            slices = [part.tobytes() for part in np.array_split(trained.flatten(), _SLICES)]
+            own = pa.repeat(rows["shard"][0], _SLICES)
+            return pa.table({"shard": own, "slice": np.arange(_SLICES), "values": slices})
 
-        shard = F.pmod("draw", F.lit(shards))
-        results = (
+        shard = F.pmod("draw", F.lit(shards)).cast("int")
+        averages = (
             examples.select(shard.alias("shard"), "draw", "label", utf8().alias("text"))
-            .repartitionById(shards, F.col("shard").cast("int"))
+            .repartitionById(shards, "shard")
             .groupBy("shard")
-            .applyInArrow(train_shard, "first bigint, flat binary")
+            .applyInArrow(train_shard, "shard int, slice bigint, values binary")
+            .groupBy("slice")
+            .applyInArrow(_average_slice, "slice bigint, values binary")
             .collect()
         )
-        total = sum(np.frombuffer(flat, np.float32) for _, flat in sorted(results))
-        return model.with_parameters(total / len(results))
+        flat = b"".join(values for _, values in sorted(averages))
+        return model.with_parameters(np.frombuffer(flat, np.float32))
 
     def descend(
         self, start: SubwordModel, texts: list[bytes], labels: np.ndarray, epoch: int
