@@ -1,6 +1,6 @@
 """The two things that are done with one page: listing its tokens, and reading its main slot."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterable, Set
 
 from panelcast.llm.html_markup import BOXES, HEADINGS, LAYOUT, Mark
@@ -10,6 +10,10 @@ from panelcast.llm.html_page import Block, Page, Role
 DOMINANT_SHARE = 0.6
 # Blocks of one role with more than this share of their text in links are a menu.
 MENU_LINK_SHARE = 0.7
+# A comment opens with a name or a date of at most so many characters.
+BYLINE_CHARS = 60
+# A headline's paragraphs are a story, not a motto or a teaser, from so many characters on.
+STORY_CHARS = 200
 
 
 def _weight(block: Block) -> int:
@@ -30,6 +34,55 @@ def _headlines(page: Page, blocks: Iterable[Block]) -> Counter[Role]:
     return _weights(page, (block for block in blocks if block.role.tag == "h1"))
 
 
+def _with_descendants(page: Page, roles: Iterable[Role]) -> set[Role]:
+    found = set(roles)
+    for role in page.roles:
+        if role.parent in found:
+            found.add(role)
+    return found
+
+
+def _signed_records(page: Page, blocks: list[Block]) -> list[Role]:
+    """The boxes and list items that open with a byline and have other text in another element."""
+    first, fields = {}, Counter()
+    for place, block in enumerate(blocks):
+        first.setdefault(block.role, place)
+        fields[block.role] = int(block.role.tag not in HEADINGS)
+    records = []
+    for role in reversed(page.roles[1:]):
+        if role not in first:
+            continue
+        first[role.parent] = min(first[role], first.get(role.parent, len(blocks)))
+        fields[role.parent] += fields[role]
+        opening = blocks[first[role]]
+        signed = opening.role.tag not in HEADINGS and len(opening.text) <= BYLINE_CHARS
+        if signed and fields[role] > 1 and (role.tag in BOXES or role.tag == "li"):
+            records.append(role)
+    return records
+
+
+def _without_comments(page: Page, blocks: list[Block]) -> list[Block]:
+    """Leave out comments that no markup declares, however much longer than the story they are.
+
+    They are known by their shape: signed records, side by side and at least two of them built
+    alike, after the box that holds the headline and its paragraphs.
+    """
+    headlines = _headlines(page, blocks)
+    paragraphs = _weights(page, (block for block in blocks if block.role.tag == "p"))
+    stories = [role for role in page.roles if headlines[role] and paragraphs[role] >= STORY_CHARS]
+    if not stories:
+        return blocks
+    story = _with_descendants(page, stories[-1:])
+    end = 1 + max(place for place, block in enumerate(blocks) if block.role in story)
+
+    records, layouts = _signed_records(page, blocks[end:]), defaultdict(Counter)
+    for role in records:
+        layouts[role.parent, role.signature][tuple(role.children)] += role.count
+    threads = {thread for thread, counts in layouts.items() if max(counts.values()) > 1}
+    comments = _with_descendants(page, (r for r in records if (r.parent, r.signature) in threads))
+    return blocks[:end] + [block for block in blocks[end:] if block.role not in comments]
+
+
 def _without_menus(blocks: list[Block]) -> list[Block]:
     surplus = Counter()
     for block in blocks:
@@ -59,7 +112,10 @@ def eligible_blocks(page: Page) -> tuple[list[Block], Mark]:
         regions[role] = outer if mark is Mark.NONE or outer is Mark.SURROUNDING else mark
     present = set(regions.values())
     declared = next(mark for mark in (Mark.ARTICLE, Mark.MAIN, Mark.NONE) if mark in present)
-    return _without_menus([b for b in page.blocks if regions[b.role] is declared]), declared
+    blocks = [block for block in page.blocks if regions[block.role] is declared]
+    if declared is not Mark.ARTICLE:
+        blocks = _without_comments(page, blocks)
+    return _without_menus(blocks), declared
 
 
 def page_tokens(page: Page) -> list[tuple[int, int | None, int, bool, int, int]]:
@@ -94,10 +150,7 @@ def main_text(page: Page, fixed: Set[int], main_path: Set[int]) -> str:
         written = {box_of[block.role] for block in slots or blocks}
         slots = [block for block in blocks if box_of[block.role] in written]
 
-    inside = {_main_slot(page, slots, main_path)}
-    for role in page.roles:
-        if role.parent in inside:
-            inside.add(role)
+    inside = _with_descendants(page, [_main_slot(page, slots, main_path)])
     return " ".join(block.text for block in slots if block.role in inside)
 
 

@@ -6,6 +6,7 @@ import re
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
 from panelcast.llm.html_page import ROOT_TOKEN, parse
@@ -65,6 +66,35 @@ def test_a_page_on_its_own(page, text):
     assert on_its_own(page) == text
 
 
+@pytest.mark.parametrize(
+    ("thread", "record"),
+    [
+        ("<div><h3>Three answers</h3>{}</div>", "<div class=x><b>{}</b> wrote:<p>{}</p></div>"),
+        ("{}", "<div class=x><div class=y><a href=u>{}</a></div><div class=z>{}</div></div>"),
+        ("<ol>{}</ol>", "<li><p class=y>{}</p><p>{}</p></li>"),
+    ],
+    ids=["boxed", "beside", "listed"],
+)
+def test_unmarked_comments_go_though_they_outweigh_the_story(thread, record):
+    story = prose(1, 60)
+    comments = thread.format("".join(record.format(f"Reader {n}", prose(n, 200)) for n in range(3)))
+    assert on_its_own(f"<div><h1>Title</h1><p>{story}</p></div>{comments}") == f"Title {story}"
+
+
+@pytest.mark.parametrize(
+    ("lead", "part"),
+    [
+        (prose(1, 60), "<div class=x><h2>{}</h2><p>{}</p></div>"),
+        ("A short teaser.", "<div class=x><b>{}</b><p>{}</p></div>"),
+    ],
+    ids=["sections", "interview"],
+)
+def test_the_parts_of_a_story_are_not_comments(lead, part):
+    parts = [(f"Part {n}", prose(n, 80)) for n in range(3)]
+    page = f"<div><h1>Title</h1><p>{lead}</p></div>{''.join(part.format(*p) for p in parts)}"
+    assert on_its_own(page) == " ".join(["Title", lead, *map(" ".join, parts)])
+
+
 @settings(max_examples=300, deadline=None)
 @given(st.lists(st.sampled_from("< > </ p div td article nav a ! -- = \" & # x \n".split(" "))))
 def test_any_markup_parses(parts):
@@ -109,3 +139,12 @@ def test_the_sample_pages_give_their_articles(spark, sample_dir):
 
     pages = jobs.read_table(spark, sample_dir, "pages").collect()
     assert rows_of(jobs.page_texts(spark, sample_dir)) == sorted(map(expected, pages))
+
+
+def test_the_sample_articles_are_found_without_telling_markup(spark, larger_sample_dir):
+    pages = jobs.read_table(spark, larger_sample_dir, "pages")
+    telling = "<(/?)(?:article|aside|div|footer|header|nav)[^>]*>"
+    unmarked = pages.withColumn("html", F.regexp_replace("html", telling, "<$1div>"))
+    expected = rows_of(jobs.page_texts(spark, larger_sample_dir).select("page_id", "text"))
+    found = rows_of(TemplateExtractor().extract(unmarked).select("page_id", "text"))
+    assert len(set(expected) - set(found)) <= 0.01 * len(expected)
