@@ -5,15 +5,21 @@ works on all that the stage before it kept. All but the last return the columns
 given, with ``n_chars`` kept true. An empty table stays empty.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import jobs
 from panelcast.llm.line_rules import LineRules
 from panelcast.llm.packing import GeneticPacker, cut_into_pieces
-from panelcast.llm.pseudonyms import pseudonymize
+from panelcast.llm.pseudonyms import key_fingerprint, pseudonymize
 from panelcast.llm.simhash import drop_near_duplicates
-from panelcast.runtime import materialize
+from panelcast.runtime import output_folder
+from panelcast.sources.inputs import input_versions
+from panelcast.sources.tables import DerivedTable
+
+_log = logging.getLogger(__name__)
 
 
 def _set_aside(docs: DataFrame, *needed: str) -> DataFrame:
@@ -70,9 +76,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, each written to shared storage and read by the next."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, each written as Parquet and read by the next.
+
+    With ``output_dir`` the stages' tables stay there, and a later run goes on from the first that
+    is unfinished or was made from other input files or with another key. The tables before the
+    stage ``pii`` hold the personal data in the clear.
+    """
+    output = output_folder(spark, output_dir)
+    sources = input_versions(spark, sf_dir, ["documents", "labels"])
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for number, (name, stage) in enumerate(STAGES, start=1):
+        sources[f"stage {number}"] = name
+        if stage is replace_personal_data:
+            sources["key"] = key_fingerprint(jobs.pseudonym_key(spark))
+        table = DerivedTable(output / name)
+        if not table.is_made_from(sources):
+            table.replace(stage(spark, docs, sf_dir), sources)
+        docs = table.read()
+        _log.info("The stage %s has left %d rows.", name, docs.count())
     return docs

@@ -5,6 +5,7 @@ and runs without a lookup table. The whole operator is one projection of built-i
 needs no shuffle and no Python worker.
 """
 
+import hashlib
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -41,6 +42,11 @@ def restore(docs: DataFrame, key: str, kinds: Sequence[str] = KINDS) -> DataFram
     return with_fields(docs, _rewritten(F.col("text"), Feistel(key, inverse=True), kinds))
 
 
+def key_fingerprint(key: str) -> str:
+    """A name for the key to store beside its results. It is slow to compute, to hinder guessing."""
+    return hashlib.scrypt(key.encode(), salt=b"key fingerprint", n=1 << 14, r=8, p=1, dklen=8).hex()
+
+
 def _rewritten(text: Column, cipher: Feistel, kinds: Sequence[str]) -> Column:
     if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"Choose one or more kinds of {', '.join(KINDS)}.")

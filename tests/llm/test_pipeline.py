@@ -1,5 +1,7 @@
 """Every stage's decisions take effect, on planted, odd and no documents."""
 
+import shutil
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -9,6 +11,7 @@ import corpus_pipeline
 from panelcast.llm import jobs
 from panelcast.runtime import materialize
 from tests.llm.support import ODD_ROWS, documents, library_ids, with_clashes
+from tests.support import rows_of
 
 # Made up for the test.
 ADDRESS = "jo.doe@example.com"
@@ -53,6 +56,38 @@ def test_the_sample_keeps_most_of_its_good_documents(spark, sample_dir):
     assert 0.75 < np.mean([row.doc_id in kept for row in good]) < 1
 
 
+def test_a_run_resumes_but_never_from_outdated_stages(spark, sample_dir, tmp_path, monkeypatch):
+    for table in ("documents", "labels"):
+        shutil.copyfile(f"{sample_dir}/{table}.parquet", tmp_path / f"{table}.parquet")
+
+    def unchanged(spark, docs, sf_dir):
+        return docs
+
+    def stopped(spark, docs, sf_dir):
+        return docs.withColumn("text", F.raise_error("stopped").cast("string"))
+
+    def run(last_stage, key: str) -> list[tuple]:
+        stages = [("a", unchanged), ("b", corpus_pipeline.replace_personal_data), ("c", last_stage)]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        monkeypatch.setattr(jobs, "pseudonym_key", lambda _: key)
+        return rows_of(corpus_pipeline.run(spark, str(tmp_path), tmp_path / "out"))
+
+    def finished_writes() -> list[int]:
+        return [len(list(tmp_path.glob(f"out/{name}/*/_FINISHED"))) for name in "abc"]
+
+    # The keys are made up for the test.
+    with pytest.raises(Exception, match="stopped"):
+        run(stopped, "one")
+    assert finished_writes() == [1, 1, 0]
+    resumed = run(unchanged, "one")
+    assert finished_writes() == [1, 1, 1]
+    assert run(unchanged, "two") != resumed and finished_writes() == [1, 2, 2]
+
+    file = tmp_path / "documents.parquet"
+    pq.write_table(pq.read_table(file).slice(0, 7), file)
+    assert len(run(unchanged, "two")) == 7 and finished_writes() == [2, 3, 3]
+
+
 @pytest.fixture(scope="module")
 def no_documents(sample_dir, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("no_documents")
