@@ -17,6 +17,16 @@ def host_of(url: Column) -> Column:
 
 
 def path_segments(url: Column) -> Column:
-    """The non-empty segments of the path, percent-decoded, without query and fragment."""
-    segments = F.filter(F.split(F.trim(F.regexp_extract(url, _URL, 2)), "/"), lambda x: x != "")
-    return F.transform(segments, lambda segment: F.coalesce(F.try_url_decode(segment), segment))
+    """The non-empty segments of the path, percent-decoded, without query and fragment.
+
+    ``.`` and ``..`` are followed as a server would, so that no detour leads around a listed path.
+    """
+
+    def follow(path: Column, segment: Column) -> Column:
+        parent = F.slice(path, 1, F.greatest(F.size(path) - 1, F.lit(0)))
+        deeper = F.when(segment.isin("", "."), path).otherwise(F.concat(path, F.array(segment)))
+        return F.when(segment == "..", parent).otherwise(deeper)
+
+    written = F.split(F.trim(F.regexp_extract(url, _URL, 2)), "/")
+    decoded = F.transform(written, lambda segment: F.coalesce(F.try_url_decode(segment), segment))
+    return F.aggregate(decoded, F.array().cast("array<string>"), follow)

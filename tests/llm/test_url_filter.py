@@ -108,3 +108,11 @@ def test_odd_captures_all_get_a_verdict(spark):
     ]
     assert evaluate_captures(captures, entries.limit(0)).filter("not blocked").count() == 6
     assert evaluate_captures(captures.limit(0), entries).collect() == []
+
+
+def test_no_detour_leads_around_a_listed_path(spark):
+    paths = {"ok/../spam/1": True, "./spam": True, "../%2e%2E/spam": True, "spam/../ok": False}
+    captures = [(n, f"http://a.example/{path}", hour(1)) for n, path in enumerate(paths)]
+    entries = small_table(spark, [("bad", "a.example/spam", "block", hour(0), None)], ENTRIES)
+    judged = evaluate_captures(small_table(spark, captures, CAPTURES), entries)
+    assert rows_of(judged.select("n", "blocked")) == list(enumerate(paths.values()))
