@@ -25,6 +25,13 @@ from panelcast.llm.word_cache import WordCache
 
 SPACE_MARK = "\u2581"
 
+# UTF-8 never has these bytes, so while ids are joined they can stand for a mark and a control id.
+_MARK_BYTE = b"\xff"
+_CONTROL_BYTE = b"\xfe"
+_STRAY_BYTE = b"\xfd"
+# What becomes of each byte that is part of no character, by the surrogate that Python gives it.
+_UNDECODED = dict.fromkeys(range(0xDC80, 0xDD00), "\ufffd") | {0xDC00 + ord(_CONTROL_BYTE): None}
+
 
 def _is_byte_pair_model(processor: SentencePieceProcessor) -> bool:
     """The library does not tell a model's type, but ranks segmentations only for unigram models."""
@@ -105,22 +112,32 @@ class _Decoder:
         def surface(number: int) -> bytes:
             piece = processor.id_to_piece(number)
             if processor.is_byte(number):
-                return bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
-            if processor.is_control(number) or processor.is_unknown(number):
+                byte = bytes.fromhex(piece.removeprefix("<0x").removesuffix(">"))
+                return _STRAY_BYTE if byte in (_MARK_BYTE, _CONTROL_BYTE) else byte
+            if processor.is_control(number):
+                return _CONTROL_BYTE
+            if processor.is_unknown(number):
                 return processor.decode([number]).encode()
-            return piece.replace(SPACE_MARK, " ").encode()
+            return piece.encode().replace(SPACE_MARK.encode(), _MARK_BYTE)
 
         self._surfaces = pa.array([surface(number) for number in range(len(processor))])
         self._unknown = pa.scalar(processor.unk_id(), pa.int32())
-        self._added_prefix = b" " if processor.normalize("a").startswith(SPACE_MARK) else b""
+        self._added_prefix = _MARK_BYTE if processor.normalize("a").startswith(SPACE_MARK) else b""
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         ids = lists.values
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self._surfaces)))
         surfaces = self._surfaces.take(pc.if_else(known.fill_null(False), ids, self._unknown))
         joined = pc.binary_join(pa.ListArray.from_arrays(lists.offsets, surfaces), b"").to_pylist()
-        texts = [text.removeprefix(self._added_prefix).decode(errors="replace") for text in joined]
-        return pc.if_else(lists.is_valid(), pa.array(texts, pa.string()), None)
+        return pc.if_else(lists.is_valid(), pa.array(map(self._text, joined), pa.string()), None)
+
+    def _text(self, joined: bytes) -> str:
+        text = joined.strip(_CONTROL_BYTE).removeprefix(self._added_prefix)
+        text = text.replace(_MARK_BYTE, b" ")
+        try:
+            return text.decode()
+        except UnicodeDecodeError:
+            return text.decode(errors="surrogateescape").translate(_UNDECODED)
 
 
 # Each Python worker builds these once and keeps them for all its tasks.
@@ -148,8 +165,8 @@ class SentencePieces:
     def decode(self, rows: DataFrame) -> DataFrame:
         """Add ``decoded``, the text of ``piece_ids``; null for a null list.
 
-        Control ids give nothing, null and unlisted ids the model's sign for the unknown, and broken
-        byte sequences U+FFFD. The format writes a space as U+2581, so that returns as a space.
+        Control ids give nothing, null and unlisted ids the model's sign for the unknown, and each
+        stray byte U+FFFD. The format writes a space as U+2581, so that returns as a space.
         """
         ids = F.col("piece_ids").try_cast("array<int>")
         return map_batches(rows, "decoded", pa.string(), self._decode_batch, ids)
