@@ -1,6 +1,8 @@
 """Session set-up, shared scratch space, lineage cuts and concurrent job submission."""
 
+import atexit
 import math
+import shutil
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Sequence
@@ -46,7 +48,8 @@ def build_session(name: str) -> SparkSession:
 def shared_folder(spark: SparkSession) -> Location:
     """The folder that all executors can reach, as the cluster names it in the session.
 
-    Only a local session may leave it unset; it then gets a temporary folder.
+    Only a local session may leave it unset; it then gets a temporary folder, which goes when the
+    program ends.
     """
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
@@ -54,6 +57,7 @@ def shared_folder(spark: SparkSession) -> Location:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         folder = tempfile.mkdtemp(prefix="panelcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return Location(spark, folder)
