@@ -1,10 +1,10 @@
 """Near-duplicate embeddings, found in small-world graphs and verified by their cosine.
 
-The distinct vectors of a label are hashed into shards of bounded size, and each shard's graph is
-built once and stored. Every shard is then queried by its own vectors and by those of each shard
-before it, so any two vectors meet exactly once. A search hands on link counts and a spanning
-forest, never its pairs. The searches of a label grow with the square of its number of shards, so
-make shards as large as a task can hold.
+The distinct vectors of a label are hashed into shards of bounded size. The task that builds a
+shard's graph queries it with the shard's own vectors. Where the label has more shards, the graph is
+stored and queried by each shard before it, so any two vectors meet exactly once. A search hands on
+link counts and a spanning forest, never its pairs or its vectors. The searches of a label grow with
+the square of its number of shards, so make shards as large as a task can hold.
 """
 
 import logging
@@ -14,8 +14,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from panelcast.llm.components import connected_components, unite
 from panelcast.llm.small_world import SEARCHES_AT_ONCE, SmallWorld, pair_products
@@ -24,6 +25,7 @@ from panelcast.runtime import materialize, task_count
 
 _SHARD = ("space", "shard")
 _SEARCH = (*_SHARD, "query_shard")
+_DIGEST = ["high_bits", "low_bits"]
 _FINDINGS = "node bigint, partners bigint, root bigint, beam bigint, recall double"
 
 # A search passes through vectors at up to so many times the angle at which it links.
@@ -32,8 +34,13 @@ _DETOUR = 1.25
 _log = logging.getLogger(__name__)
 
 
+def _digest() -> list[Column]:
+    """128 bits that stand for a ``space`` and a ``vector``, so that joins need not move those."""
+    return [F.xxhash64(F.lit(half), "space", "vector").alias(half) for half in _DIGEST]
+
+
 def _unit_vectors(rows: pa.Table) -> np.ndarray:
-    vectors = pc.list_flatten(rows["vector"]).to_numpy().reshape(len(rows), -1)
+    vectors = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(len(rows), -1)
     vectors = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
 
@@ -66,7 +73,9 @@ class EmbeddingDedup:
         is null, or its vector is null, empty or zero or has a null or non-finite component.
         Vectors of different lengths never link.
         """
-        vector = F.col("embedding").cast("array<double>")
+        # Single precision widens exactly, so such vectors travel as they are, at half the size.
+        is_single = dict(embeddings.select("embedding").dtypes)["embedding"] == "array<float>"
+        vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
         finite = F.forall(vector, lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
         usable = F.isnotnull("label") & finite & F.exists(vector, lambda x: x != 0)
         space = F.struct("label", F.size(vector).alias("length"))
@@ -79,7 +88,8 @@ class EmbeddingDedup:
             .agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
             .withColumn("node", F.monotonically_increasing_id())
         )
-        linked = rows.filter("usable").join(self._verdicts(nodes), ["space", "vector"])
+        digests = rows.filter("usable").select("vec_id", *_digest())
+        linked = digests.join(self._verdicts(nodes), _DIGEST)
         alone = rows.filter(~F.col("usable").eqNullSafe(True)).select("vec_id", F.lit(0), "vec_id")
         return (
             linked.select("vec_id", "n_links", "component_id")
@@ -88,56 +98,72 @@ class EmbeddingDedup:
         )
 
     def _verdicts(self, nodes: DataFrame) -> DataFrame:
-        """``n_links`` and ``component_id`` for each distinct ``space`` and ``vector``."""
-        findings = materialize(self._search_all(nodes))
+        """``n_links`` and ``component_id`` for the digest of each distinct vector."""
+        findings = self._search_all(nodes)
         audits = findings.agg(F.max("beam"), F.min("recall")).first()
         _log.info("The widest beam was %s, and the lowest audited recall %s.", *audits)
 
         findings = findings.filter(F.isnotnull("node"))
         partners = findings.groupBy("node").agg(F.sum("partners").alias("partners"))
         members = materialize(
-            nodes.join(partners, "node", "left")
+            nodes.select("node", "copies", "first_id", *_digest())
+            .join(partners, "node", "left")
             .join(connected_components(findings.select("node", "root")), "node", "left")
             .withColumn("root", F.coalesce("root", "node"))
             .withColumn("n_links", F.zeroifnull("partners") + F.col("copies") - 1)
         )
         names = materialize(members.groupBy("root").agg(F.min("first_id").alias("component_id")))
         named = members.join(names, "root")
-        return materialize(named.select("space", "vector", "n_links", "component_id"))
+        return materialize(named.select(*_DIGEST, "n_links", "component_id"))
 
     def _search_all(self, nodes: DataFrame) -> DataFrame:
+        """The stored findings of all searches, within shards and between them."""
         prepare_workers(nodes.sparkSession)
         shards = F.ceil(F.col("count") / self.shard_vectors).cast("int")
         sizes = materialize(nodes.groupBy("space").count().withColumn("shards", shards))
-        totals = sizes.agg(F.sum("count"), F.sum(F.col("count") * F.col("shards"))).first()
-        # A vector costs as much as many plain rows, so tasks are sized by the links they follow.
-        build_tasks, search_tasks = (
-            task_count(nodes.sparkSession, (total or 0) * self.degree * self.build_beam)
-            for total in totals
-        )
+        count, visits = sizes.agg(F.sum("count"), F.sum(F.expr("count * (shards - 1)"))).first()
         dealt = nodes.join(sizes, "space").select(
             "space",
             F.pmod(F.hash("vector"), F.col("shards")).alias("shard"),
             F.xxhash64("vector").alias("turn"),
-            *("shards", "node", "copies", "vector"),
+            *("shards", "copies", "vector", "node"),
         )
-        with_links = dealt.withColumn("links", F.array(F.lit(0)).cast("array<int>")).schema
-        graphs = materialize(
-            dealt.repartition(build_tasks, *_SHARD)
+        reported = T.StructType.fromDDL(_FINDINGS)
+        added = [T.StructField("links", T.ArrayType(T.IntegerType())), *reported.fields[1:]]
+        schema = T.StructType([*dealt.schema, *added]).toNullable()
+        built = materialize(
+            dealt.repartition(self._tasks(nodes, count), *_SHARD)
             .groupBy(*_SHARD)
-            .applyInArrow(lambda rows: self.build_graph(rows), with_links)
+            .applyInArrow(lambda rows: self._build_and_search(rows), schema)
         )
-
-        targets = graphs.withColumn("query_shard", F.explode(F.sequence(F.lit(0), "shard")))
-        queries = graphs.drop("links").withColumnRenamed("shard", "query_shard")
-        later_shards = F.sequence("query_shard", F.col("shards") - 1)
-        queries = queries.withColumn("shard", F.explode(later_shards))
+        within = built.filter(F.isnull("shard")).select(*reported.names)
+        if not visits:
+            return within
+        graphs = built.filter(F.isnotnull("shard")).select(*dealt.columns, "links")
+        return within.union(materialize(self._search_between(graphs, self._tasks(nodes, visits))))
+
+    def _tasks(self, nodes: DataFrame, vectors: int | None) -> int:
+        """A vector costs as much as many plain rows, so tasks are sized by the links followed."""
+        return task_count(nodes.sparkSession, (vectors or 0) * self.degree * self.build_beam)
+
+    def _search_between(self, graphs: DataFrame, tasks: int) -> DataFrame:
+        shard, last = F.col("shard"), F.col("shards") - 1
+        earlier_shards = F.sequence(F.lit(0), shard - 1)
+        targets = graphs.filter(shard > 0).withColumn("query_shard", F.explode(earlier_shards))
+        queries = graphs.filter(shard < last).drop("links").withColumn("query_shard", shard)
+        queries = queries.withColumn("shard", F.explode(F.sequence(shard + 1, last)))
         targets, queries = (
-            side.toDF(*side.columns).repartition(search_tasks, *_SEARCH).groupBy(*_SEARCH)
+            side.toDF(*side.columns).repartition(tasks, *_SEARCH).groupBy(*_SEARCH)
             for side in (targets, queries)
         )
         return targets.cogroup(queries).applyInArrow(lambda a, b: self.search(a, b), _FINDINGS)
 
+    def _build_and_search(self, rows: pa.Table) -> pa.Table:
+        """A shard's graph if other shards will query it, then its findings, without a ``shard``."""
+        graph = self.build_graph(rows)
+        needed = graph.filter(pc.greater(graph["shards"], 1))
+        return pa.concat_tables([needed, self.search(graph, graph)], promote_options="default")
+
     def build_graph(self, rows: pa.Table) -> pa.Table:
         """One shard's rows with their ``links``, layer after layer from the bottom up."""
         rows = rows.sort_by("turn")
@@ -160,8 +186,10 @@ class EmbeddingDedup:
         """Query one shard's graph with the vectors of one shard, which may be the same.
 
         Gives each linked ``node`` its ``partners`` here and the ``root`` of its local component.
-        One more row, without a node, reports the audit.
+        One more row, without a node, reports the audit. An empty shard gives no rows.
         """
+        if not len(targets) or not len(queries):
+            return pa.table({})
         targets, queries = targets.sort_by("turn"), queries.sort_by("turn")
         is_home = targets["node"][0] == queries["node"][0]
         points, asked = _unit_vectors(targets), _unit_vectors(queries)
