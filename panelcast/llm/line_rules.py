@@ -104,12 +104,12 @@ class LineRules:
         - ``kept``: it did not, and it lost at most ``max_removed_percent`` of its words.
         """
         by_host = self.frequent_lines(docs).groupBy(F.col("host").alias("key"))
-        boilerplate = materialize(by_host.agg(F.array_agg("line").alias("value")))
+        boilerplate = materialize(by_host.agg(F.sort_array(F.array_agg("line")).alias("value")))
         counts, banned = unused_name(docs, "counts"), unused_name(docs, "banned")
         counts_type = pa.struct(dict.fromkeys(_COUNTS, pa.int64()))
 
-        rows = look_up(docs, F.col(self.host), broadcast_if_small(boilerplate), banned)
-        rows = unpack(map_texts(rows, counts, counts_type, text_counts), counts)
+        rows = unpack(map_texts(docs, counts, counts_type, text_counts), counts)
+        rows = look_up(rows, F.col(self.host), broadcast_if_small(boilerplate), banned)
         rows = with_fields(rows, _without_lines(F.col(banned))).drop(banned)
 
         words = F.col("n_words")
@@ -119,11 +119,26 @@ class LineRules:
         return rows.withColumns({"base_failed": failed, "kept": ~failed & ~depleted})
 
 
+def _holds(ascending: Column, value: Column) -> Column:
+    """Whether a sorted, non-empty array holds ``value``, by bisection.
+
+    Near copies of a long text put all its lines on the list, which a scan would read for each line.
+    """
+
+    def advance(low: Column, power: Column) -> Column:
+        probe = low + F.call_function("shiftleft", F.lit(1), power)
+        return F.when(F.get(ascending, probe) <= value, probe).otherwise(low)
+
+    powers = F.sequence(F.ceil(F.log2(F.size(ascending))).cast("int"), F.lit(0), F.lit(-1))
+    return F.get(ascending, F.aggregate(powers, F.lit(0), advance)) == value
+
+
 def _without_lines(banned: Column) -> Column:
-    """The text without the lines whose hashes are ``banned``, and how much that removes."""
+    """The text without the lines with the sorted ``banned`` hashes, and how much that removes."""
 
     def mark(line: Column) -> Column:
-        is_banned = F.coalesce(F.array_contains(banned, _line_hash(line)), F.lit(False))
+        listed = let(_line_hash(line), lambda value: _holds(banned, value))
+        is_banned = F.coalesce(F.when(banned.isNotNull(), listed), F.lit(False))
         return F.struct(line.alias("line"), is_banned.alias("banned"))
 
     def divide(lines: Column) -> Column:
