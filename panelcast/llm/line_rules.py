@@ -2,21 +2,27 @@
 
 from collections import Counter
 from dataclasses import dataclass
+from functools import lru_cache
+from hashlib import md5
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.llm.batches import map_texts
+from panelcast.llm.batches import map_rows, map_texts
 from panelcast.llm.columns import WORD, let, look_up, or_empty, unpack, unused_name, with_fields
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.joins import broadcast_if_small, join_lookup, join_null_safe
 from panelcast.runtime import materialize
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 3
+SKETCH_SIZE = 128
 
 _COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
+_HOST_LINE = ("host", "line")
+_PAIR_FACTOR = 1_000_000_007
+_PAIR_MODULUS = 2**31 - 1
 
 
 def _repeated_words(words: list[bytes]) -> int:
@@ -46,20 +52,49 @@ def _lines() -> Column:
     return F.split(or_empty(), "\n")
 
 
-def _line_hash(line: Column) -> Column:
-    """Equal for lines that differ only in case, digits and spacing; null for a blank line."""
+def _normal(line: Column) -> Column:
+    """Equal for lines that differ only in case, digits and spacing; empty for a blank line."""
     spaced = F.regexp_replace(F.lower(line), r"[\x09-\x0D]\s*| \s+", " ")
-    normal = F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))
-    return let(normal, lambda text: F.when(text != "", F.xxhash64(text)))
+    return F.trim(F.regexp_replace(spaced, "[0-9]+", "0"))
+
+
+def _line_hash(line: Column) -> Column:
+    """The hash of the normalised line; null for a blank line."""
+    return let(_normal(line), lambda text: F.when(text != "", F.xxhash64(text)))
+
+
+@lru_cache(maxsize=1 << 17)
+def _word_hash(word: bytes) -> int:
+    return int.from_bytes(md5(word, usedforsecurity=False).digest()[:4])
+
+
+def _sketch(text: bytes) -> np.ndarray:
+    """The least hashes of the pairs of adjacent words. Sketches overlap as their texts do."""
+    words = np.fromiter(map(_word_hash, text.split()), np.int64)
+    pairs = (words[:-1] * _PAIR_FACTOR + words[1:]) % _PAIR_MODULUS
+    return np.unique(pairs)[:SKETCH_SIZE].astype(np.int32)
+
+
+def _holders(hashed: DataFrame, lines: DataFrame, column: str) -> DataFrame:
+    """Each of the stored ``lines`` once for every document that has it, with its ``column``."""
+    held = hashed.select("host", column, F.explode("lines.line").alias("line"))
+    return join_null_safe(held, broadcast_if_small(lines), _HOST_LINE, "inner")
 
 
 @dataclass(frozen=True)
 class LineRules:
     """Removes each host's boilerplate lines, and rejects short, repetitive and depleted texts.
 
-    A line is boilerplate if it is in more than ``max_documents`` of the host's documents and in
-    more than ``max_share`` of them. Documents with the same normalised lines count as one, so a
-    text does not become boilerplate by being copied; copies are for deduplication to remove.
+    A line is boilerplate if it is in more than ``max_documents`` of the host's documents. Documents
+    with the same normalised lines count as one, so a text does not become boilerplate by being
+    copied; copies are for deduplication to remove.
+
+    - For a line of ``substantial_words`` or more, that limit holds on a host of any size, and a
+      family of near copies counts as one too. Near copies have ``near_copy_percent`` of their word
+      pairs in common, as told by their sketches.
+    - A shorter line recurs by chance, so it must also be in more than ``max_share`` of the host's
+      documents.
+
     The column ``host`` names the host, and null is a host like any other.
     """
 
@@ -69,29 +104,65 @@ class LineRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     max_removed_percent: int = 50
+    substantial_words: int = 5
+    near_copy_percent: int = 75
 
     def frequent_lines(self, docs: DataFrame) -> DataFrame:
         """The boilerplate: ``host``, the hash ``line``, and the ``documents`` that have it.
 
-        A host has at most its mean number of lines per document, divided by ``max_share``. Only
-        hashes are shuffled, and they are counted before they move.
+        A host may have any number of such lines. Only hashes are shuffled.
         """
-        hashes = F.sort_array(F.array_distinct(F.array_compact(F.transform(_lines(), _line_hash))))
-        texts = materialize(
-            docs.select(F.col(self.host).alias("host"), hashes.alias("lines")).distinct()
+        return self._frequent(self._hashed(docs))
+
+    def _hashed(self, docs: DataFrame) -> DataFrame:
+        """Each document's ``host``, ``digest``, distinct ``lines`` and ``sketch``, stored."""
+
+        def describe(line: Column) -> Column:
+            words = F.size(F.split(line, " ", self.substantial_words))
+            substantial = words >= self.substantial_words
+            return F.struct(F.xxhash64(line).alias("line"), substantial.alias("substantial"))
+
+        normals = F.sort_array(F.array_distinct(F.array_remove(F.transform(_lines(), _normal), "")))
+        rows = with_fields(
+            docs.select(F.col(self.host).alias("host"), "text"),
+            F.struct(F.xxhash64("text").alias("digest"), normals.alias("normals")),
         )
+        words = F.array_join("normals", " ").cast("binary")
+        rows = map_rows(rows, "sketch", pa.list_(pa.int32()), _sketch, words)
+        lines = F.transform("normals", describe).alias("lines")
+        return materialize(rows.select("host", "digest", lines, "sketch"))
+
+    def _frequent(self, hashed: DataFrame) -> DataFrame:
+        texts = materialize(hashed.select("host", "lines").distinct())
         sizes = texts.groupBy(F.col("host").alias("key")).agg(F.count("*").alias("value"))
-        counts = (
-            texts.select("host", F.explode("lines").alias("line"))
-            .groupBy("host", "line")
+        counts = materialize(
+            texts.select("host", F.inline("lines"))
+            .groupBy(*_HOST_LINE, "substantial")
             .agg(F.count("*").alias("documents"))
             .filter(F.col("documents") > self.max_documents)
         )
-        return (
-            look_up(counts, F.col("host"), materialize(sizes), "host_documents")
-            .filter(F.col("documents") > self.max_share * F.col("host_documents"))
-            .drop("host_documents")
+        short = (
+            look_up(counts.filter("NOT substantial"), F.col("host"), materialize(sizes), "size")
+            .filter(F.col("documents") > self.max_share * F.col("size"))
+            .drop("size")
         )
+        substantial = self._in_many_families(hashed, counts.filter("substantial"))
+        return short.unionByName(substantial).drop("substantial")
+
+    def _in_many_families(self, hashed: DataFrame, lines: DataFrame) -> DataFrame:
+        """Those of the ``lines`` that more than ``max_documents`` families of near copies have.
+
+        Each pass sets one family of every line aside: the document with the least sketch and its
+        near copies. So a line's documents are never gathered, nor all compared with each other.
+        """
+        shared = F.size(F.array_intersect("sketch", "founder"))
+        both = F.size("sketch") + F.size("founder")
+        unlike = let(shared, lambda n: 100 * n < self.near_copy_percent * (both - n))
+        left = materialize(_holders(hashed, lines, "sketch"))
+        for _ in range(self.max_documents):
+            founders = materialize(left.groupBy(*_HOST_LINE).agg(F.min("sketch").alias("founder")))
+            left = join_lookup(left, founders, _HOST_LINE).filter(unlike).drop("founder")
+        return left.drop("sketch").distinct()
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """Every row with ``text`` freed of boilerplate, and with these columns.
@@ -103,13 +174,19 @@ class LineRules:
           blank texts have no words.
         - ``kept``: it did not, and it lost at most ``max_removed_percent`` of its words.
         """
-        by_host = self.frequent_lines(docs).groupBy(F.col("host").alias("key"))
-        boilerplate = materialize(by_host.agg(F.sort_array(F.array_agg("line")).alias("value")))
+        hashed = self._hashed(docs)
+        boilerplate = materialize(
+            _holders(hashed, materialize(self._frequent(hashed)), "digest")
+            .groupBy(F.struct("host", "digest").alias("key"))
+            .agg(F.sort_array(F.collect_set("line")).alias("value"))
+        )
+        # Texts whose digests collide share a list, which still holds only their host's boilerplate.
+        key = F.struct(F.col(self.host).alias("host"), F.xxhash64("text").alias("digest"))
         counts, banned = unused_name(docs, "counts"), unused_name(docs, "banned")
         counts_type = pa.struct(dict.fromkeys(_COUNTS, pa.int64()))
 
         rows = unpack(map_texts(docs, counts, counts_type, text_counts), counts)
-        rows = look_up(rows, F.col(self.host), broadcast_if_small(boilerplate), banned)
+        rows = look_up(rows, key, broadcast_if_small(boilerplate), banned)
         rows = with_fields(rows, _without_lines(F.col(banned))).drop(banned)
 
         words = F.col("n_words")
@@ -122,7 +199,7 @@ class LineRules:
 def _holds(ascending: Column, value: Column) -> Column:
     """Whether a sorted, non-empty array holds ``value``, by bisection.
 
-    Near copies of a long text put all its lines on the list, which a scan would read for each line.
+    A long text can have all its lines on the list, which a scan would read for each line.
     """
 
     def advance(low: Column, power: Column) -> Column:

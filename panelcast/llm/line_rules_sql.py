@@ -1,7 +1,7 @@
 """The verdicts of the default line rules, restated in DuckDB SQL as a test of them."""
 
 LINE_RULE_VERDICTS = r"""
-WITH docs AS MATERIALIZED (
+WITH RECURSIVE docs AS MATERIALIZED (
     SELECT row_number() OVER () AS doc, doc_id, source, coalesce(text, '') AS body,
            regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words
     FROM documents
@@ -14,12 +14,29 @@ WITH docs AS MATERIALIZED (
     SELECT DISTINCT source, list(DISTINCT normal ORDER BY normal) AS normals
     FROM docs LEFT JOIN (SELECT doc, normal FROM lines) USING (doc)
     GROUP BY doc, source
+), sketched AS (
+    SELECT source, normals, count(*) OVER (PARTITION BY source) AS host_texts,
+           list_sort(list_distinct([(pair[1] * 1000000007 + pair[2]) % 2147483647
+                                    FOR pair IN list_zip(hashes, hashes[2:])]))[:128] AS sketch
+    FROM (SELECT *, [('0x' || left(md5(word), 8))::BIGINT
+                     FOR word IN string_split(array_to_string(normals, ' '), ' ')] AS hashes
+          FROM texts)
+), recurring AS MATERIALIZED (
+    SELECT *, len(string_split(normal, ' ')) >= 5 AS substantial,
+           count(*) OVER (PARTITION BY source, normal) AS line_texts
+    FROM (SELECT source, unnest(normals) AS normal, host_texts, sketch FROM sketched)
+    QUALIFY line_texts > 4
+), left_over AS (
+    SELECT source, normal, sketch, 0 AS families FROM recurring WHERE substantial
+    UNION ALL
+    SELECT source, normal, sketch, families + 1
+    FROM (SELECT *, min(sketch) OVER (PARTITION BY source, normal) AS founder
+          FROM left_over WHERE families < 4)
+    WHERE 100 * len(list_intersect(sketch, founder)) < 75 * len(list_distinct(sketch || founder))
 ), boilerplate AS (
-    SELECT source, normal
-    FROM (SELECT source, unnest(normals) AS normal, host_texts
-          FROM (SELECT *, count(*) OVER (PARTITION BY source) AS host_texts FROM texts))
-    GROUP BY source, normal, host_texts
-    HAVING count(*) > 4 AND count(*) > 0.01 * host_texts
+    SELECT source, normal FROM left_over WHERE families = 4
+    UNION
+    SELECT source, normal FROM recurring WHERE NOT substantial AND line_texts > 0.01 * host_texts
 ), by_line AS (
     SELECT doc, count(*) - count(DISTINCT line) AS dup_lines, count(b.normal) AS removed_lines,
            sum(len(line_words)) FILTER (b.normal IS NOT NULL) AS removed_words
