@@ -134,12 +134,15 @@ def page_tokens(page: Page) -> list[tuple[int, int | None, int, bool, int, int]]
     return elements + texts
 
 
-def main_text(page: Page, fixed: Set[int], main_path: Set[int]) -> str:
+def main_text(
+    page: Page, fixed: Set[int], main_path: Set[int], layout_path: Set[int] = frozenset()
+) -> str:
     """The text of the page's main slot, given its host's template.
 
     ``fixed`` holds the tokens of the template's own text, and ``main_path`` those of the elements
     that lead to its main slot. Both are empty for a host without a template. In a declared
     article, fixed text stays if it shares its box with other text, as a standing subheading does.
+    ``layout_path`` leads to the main slot of the page's own layout, where the host has several.
     """
     blocks, declared = eligible_blocks(page)
     slots = [block for block in blocks if block.token not in fixed]
@@ -150,12 +153,12 @@ def main_text(page: Page, fixed: Set[int], main_path: Set[int]) -> str:
         written = {box_of[block.role] for block in slots or blocks}
         slots = [block for block in blocks if box_of[block.role] in written]
 
-    inside = _with_descendants(page, [_main_slot(page, slots, main_path)])
+    inside = _with_descendants(page, [_main_slot(page, slots, main_path, layout_path)])
     return " ".join(block.text for block in slots if block.role in inside)
 
 
-def _main_slot(page: Page, slots: list[Block], main_path: Set[int]) -> Role:
-    """Walk down the template's main path, or beyond it to where this page has most of its text.
+def _main_slot(page: Page, slots: list[Block], main_path: Set[int], layout_path: Set[int]) -> Role:
+    """Walk down the template's main path, or beyond it to where the layout or page has most text.
 
     The walk never parts text from its headline, from the paragraphs beside it, or from further
     boxes of the same class.
@@ -166,9 +169,11 @@ def _main_slot(page: Page, slots: list[Block], main_path: Set[int]) -> Role:
         boxes = [box for box in role.children.values() if box.tag in LAYOUT and weights[box]]
         if not boxes:
             break
-        best = max(boxes, key=lambda box: (box.token in main_path, weights[box] - headlines[box]))
+        on_paths = {box: (box.token in main_path, box.token in layout_path) for box in boxes}
+        best = max(boxes, key=lambda box: (on_paths[box], weights[box] - headlines[box]))
         has_own_text = sum(weights[box] for box in boxes) < weights[role]
-        leads = headlines[best] or weights[best] > DOMINANT_SHARE * weights[role]
+        dominant = best.token in layout_path or weights[best] > DOMINANT_SHARE * weights[role]
+        leads = headlines[best] or dominant
         twins = sum(box.signature == best.signature != best.tag for box in boxes) > 1
         if twins or (headlines[role] and not headlines[best]):
             break

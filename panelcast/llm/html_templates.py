@@ -5,8 +5,8 @@ often it occurs in each page of the host. Tokens with the same vector were writt
 of the template, and form an equivalence class. The valid classes nest into the template; the text
 that they leave over fills its slots, and the slot with most of it is the article.
 
-Vectors are never gathered. Each is reduced to a hash that tasks combine in any order, so a host
-may have any number of pages, and only its frequent tokens meet in one task.
+Vectors are never gathered. Each is reduced to a hash that tasks combine in any order, and classes
+are nested page by page, so a host may have any number of pages and of layouts.
 """
 
 from collections.abc import Iterable
@@ -15,14 +15,13 @@ from dataclasses import dataclass
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from panelcast.llm.batches import map_rows, utf8
 from panelcast.llm.columns import look_up, unused_name
 from panelcast.llm.html_page import ROOT_TOKEN, parse
 from panelcast.llm.html_slots import DOMINANT_SHARE, main_text, page_tokens
 from panelcast.llm.urls import host_of
-from panelcast.operators.joins import broadcast_if_small
+from panelcast.operators.joins import broadcast_if_small, join_lookup
 from panelcast.runtime import materialize
 
 _TOKENS = pa.list_(
@@ -37,28 +36,30 @@ _TOKENS = pa.list_(
         }
     )
 )
-_TEMPLATE = pa.schema(
-    {
-        "host": pa.string(),
-        "token": pa.int64(),
-        "class_id": pa.int64(),
-        "outer_class_id": pa.int64(),
-        "is_text": pa.bool_(),
-        "leads_to_article": pa.bool_(),
-    }
+_TEMPLATE = pa.list_(
+    pa.struct(
+        {
+            "token": pa.int64(),
+            "class_id": pa.int64(),
+            "outer_class_id": pa.int64(),
+            "is_text": pa.bool_(),
+            "free": pa.int64(),
+        }
+    )
 )
-_FLAGS = ("is_text", "leads_to_article")
+_FLAGS = ("is_text", "leads_to_article", "leads_in_layout")
 
 
-def nest_classes(frequent: pa.Table) -> pa.Table:
-    """The template of one host, from its frequent tokens.
+def nest_classes(frequent: list[dict]) -> list[dict]:
+    """A page's part of the template, from its frequent tokens. The root comes first.
 
     A class is valid where it nests: an element opens it, and its other members lie inside that
     element. Text that shares its vector with no element around it, such as a passage that some
-    articles quote, belongs to no valid class and is left to its slot.
+    articles quote, belongs to no valid class and is left to its slot. A token's class depends only
+    on the elements around it, so all pages agree on it. ``free`` is its text outside the template.
     """
     placed = {}
-    for token in frequent.sort_by("depth").to_pylist():
+    for token in sorted(frequent, key=lambda token: token["depth"]):
         outer = opener = placed[token["parent"]]["class_id"] if token["depth"] else None
         while opener is not None and placed[opener]["vector"] != token["vector"]:
             opener = placed[opener]["outer_class_id"]
@@ -70,61 +71,81 @@ def nest_classes(frequent: pa.Table) -> pa.Table:
             token.update(class_id=token["token"], outer_class_id=outer)
         placed[token["token"]] = token | {"fixed": token["weight"] if token["is_text"] else 0}
 
-    root, *others = placed.values()
+    _, *others = placed.values()
     for token in reversed(others):
         placed[token["parent"]]["fixed"] += token["fixed"]
-    most = DOMINANT_SHARE * (root["weight"] - root["fixed"])
-    for token in placed.values():
-        token["leads_to_article"] = token["weight"] - token["fixed"] > most
-    return pa.Table.from_pylist(list(placed.values()), _TEMPLATE)
+    return [token | {"free": token["weight"] - token["fixed"]} for token in placed.values()]
 
 
 def _tokens_of(html: bytes) -> list[tuple]:
     return page_tokens(parse(html))
 
 
-def _text_of(html: bytes, fixed: Iterable[int] | None, main_path: Iterable[int] | None) -> str:
-    return main_text(parse(html), set(fixed or ()), set(main_path or ()))
+def _text_of(html: bytes, *flagged: Iterable[int] | None) -> str:
+    return main_text(parse(html), *(set(tokens or ()) for tokens in flagged))
+
+
+def _tokenized(pages: DataFrame) -> DataFrame:
+    """Each page's ``host``, ``digest`` and ``tokens``, stored."""
+    hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
+    rows = map_rows(hosted, "tokens", _TOKENS, _tokens_of, utf8("html"))
+    return materialize(rows.select("host", F.xxhash64("html").alias("digest"), "tokens"))
 
 
 @dataclass(frozen=True)
 class TemplateExtractor:
     """Extracts articles from pages with ``url`` and ``html``.
 
-    A token is frequent if at least ``min_pages`` and ``min_share`` of its host's pages have it.
-    Pages with the same tokens count once, so that a copied article is not taken for template.
+    A token is frequent if at least ``min_pages`` of its host's pages have it, however large the
+    host. Pages with the same tokens count once, and for a text so do pages with the same wording,
+    so that a copied article is not taken for template.
     """
 
     min_pages: int = 3
-    min_share: float = 0.1
 
     def templates(self, pages: DataFrame) -> DataFrame:
         """A row for each token of each host's template, with its class and the class around that.
 
-        A host has at most its mean number of tokens per page, divided by ``min_share``.
+        An element ``leads_to_article`` if it has most of the free text of its host, and
+        ``leads_in_layout`` if it has most of that of the pages that it occurs in.
         """
-        hosted = pages.select(host_of(F.col("url")).alias("host"), "html").dropna()
-        counted = materialize(
-            map_rows(hosted, "tokens", _TOKENS, _tokens_of, utf8("html"))
-            .drop("html")
+        return self._templates(_tokenized(pages))
+
+    def _templates(self, tokenized: DataFrame) -> DataFrame:
+        texts = F.filter("tokens", lambda token: token["is_text"])["token"]
+        tokens = materialize(
+            tokenized.select("host", "tokens")
             .distinct()
-            .select("host", F.xxhash64("tokens").alias("page"), "tokens")
-            .select("host", "page", F.inline("tokens"))
-            .groupBy("host", "token", "parent", "depth", "is_text")
+            .withColumns({"page": F.xxhash64("tokens"), "wording": F.xxhash64(texts)})
+        ).select("host", "page", "wording", F.inline("tokens"))
+        wordings = F.count_distinct(F.when(F.col("is_text"), F.col("wording")))
+        frequent = materialize(
+            tokens.groupBy("host", "token", "is_text")
             .agg(
                 F.bit_xor(F.xxhash64("page", "times")).alias("vector"),
-                F.count("*").alias("pages"),
-                F.sum("weight").alias("weight"),
+                F.when(F.col("is_text"), wordings).otherwise(F.count("*")).alias("pages"),
             )
             .filter(F.col("pages") >= self.min_pages)
         )
-        roots = counted.filter(F.col("token") == ROOT_TOKEN)
+        fields = F.struct("token", "parent", "depth", "is_text", "weight", "vector")
+        by_page = (
+            tokens.join(broadcast_if_small(frequent), ["host", "token", "is_text"])
+            .groupBy("host", "page")
+            .agg(F.collect_list(fields).alias("frequent"))
+        )
+        placed = materialize(
+            map_rows(by_page, "placed", _TEMPLATE, nest_classes, F.col("frequent"))
+            .select("host", F.col("placed")[0]["free"].alias("page_free"), F.inline("placed"))
+            .groupBy("host", "token", "class_id", "outer_class_id", "is_text")
+            .agg(F.sum("free").alias("free"), F.sum("page_free").alias("layout_free"))
+        )
+        free = F.col("free")
+        roots = placed.filter(F.col("token") == ROOT_TOKEN).select("host", free.alias("host_free"))
         return (
-            counted.join(roots.select("host", F.col("pages").alias("host_pages")), "host")
-            .filter(F.col("pages") >= self.min_share * F.col("host_pages"))
-            .transform(materialize)
-            .groupBy("host")
-            .applyInArrow(nest_classes, from_arrow_schema(_TEMPLATE))
+            join_lookup(placed, roots, ["host"])
+            .withColumn("leads_to_article", free > DOMINANT_SHARE * F.col("host_free"))
+            .withColumn("leads_in_layout", free > DOMINANT_SHARE * F.col("layout_free"))
+            .drop("free", "host_free", "layout_free")
         )
 
     def extract(self, pages: DataFrame) -> DataFrame:
@@ -135,10 +156,18 @@ class TemplateExtractor:
         host, or of a host with too few pages, is judged by its markup and where its own text lies.
         Null, empty and textless pages give the empty string.
         """
-        lists = (F.collect_list(F.when(F.col(flag), F.col("token"))).alias(flag) for flag in _FLAGS)
-        by_host = self.templates(pages).groupBy(F.col("host").alias("key"))
-        templates = broadcast_if_small(materialize(by_host.agg(F.struct(*lists).alias("value"))))
+        tokenized = _tokenized(pages)
+        flagged = materialize(self._templates(tokenized).filter(" OR ".join(_FLAGS)))
+        lists = (F.collect_set(F.when(F.col(flag), F.col("token"))).alias(flag) for flag in _FLAGS)
+        by_page = materialize(
+            tokenized.select("host", "digest", F.explode("tokens.token").alias("token"))
+            .join(broadcast_if_small(flagged), ["host", "token"])
+            .groupBy(F.struct("host", "digest").alias("key"))
+            .agg(F.struct(*lists).alias("value"))
+        )
+        # Pages whose digests collide share their lists, which still hold only their host's tokens.
+        key = F.struct(host_of(F.col("url")).alias("host"), F.xxhash64("html").alias("digest"))
         template = unused_name(pages, "template")
-        rows = look_up(pages, host_of(F.col("url")), templates, template)
+        rows = look_up(pages, key, broadcast_if_small(by_page), template)
         tokens = (F.col(template)[flag] for flag in _FLAGS)
         return map_rows(rows, "text", pa.string(), _text_of, utf8("html"), *tokens).drop(template)
