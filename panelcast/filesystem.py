@@ -1,6 +1,6 @@
 """The few file operations that the DataFrame API lacks, on any file system Spark can reach."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from contextlib import closing
 from dataclasses import dataclass
 
@@ -81,6 +81,25 @@ class Location:
                 with closing(part_system.open(part_path)) as source:
                     copy(source, target, _COPY_BUFFER_BYTES)
 
+    def can_concatenate(self) -> bool:
+        """Whether this store joins files by itself, as HDFS does."""
+        system, path = self._resolve()
+        return system.hasPathCapability(path, "fs.capability.paths.concat")
+
+    def concatenate(self, parts: Sequence["Location"]) -> None:
+        """Have the store join non-empty files of one folder into this new file, using them up."""
+        system, path = self._resolve()
+        path_class = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")
+        sources = self.spark.sparkContext._gateway.new_array(path_class, len(parts))
+        for place, part in enumerate(parts):
+            sources[place] = system.makeQualified(path_class(part.path))
+        # HDFS joins files only within a folder.
+        joined = sources[0].suffix(".joined")
+        system.create(joined, False).close()
+        system.concat(joined, sources)
+        if system.exists(path) or not system.rename(joined, path):
+            raise OSError(f"Cannot create {self.path}.")
+
     def create_temporary_folder(self) -> None:
         """Make this folder, which must be new, and have it removed when the application ends."""
         system, path = self._resolve()
