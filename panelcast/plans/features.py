@@ -9,7 +9,7 @@ from panelcast.defaults import FORECAST_MONTH
 from panelcast.operators import encodings, features
 from panelcast.operators.features import SIDE
 from panelcast.operators.joins import union_labelled
-from panelcast.operators.pairs import IS_FILLED, list_encodings, transfer_encodings
+from panelcast.operators.pairs import IS_FILLED, gather_by_item, list_encodings, transfer_encodings
 from panelcast.operators.profiling import summarize_columns
 from panelcast.operators.scaling import Scaler
 from panelcast.plans.store import (
@@ -110,8 +110,8 @@ def added_encoding_features(
     """
     store = FeatureStore(spark, input_dir, output_dir, forecast_month)
     train = store.store_train(features.train_features(categorized_panel(spark, input_dir), added))
-    store.refresh()
-    profiles = features.PairProfiles.of(train, forecast_month)
+    profiles = features.PairProfiles.of(gather_by_item(train), forecast_month)
+    store.store_forecast(train, profiles)
     pairs = read_input(spark, input_dir, "forecast_pairs")
     return list_encodings(pairs, profiles.known, profiles.fill)
 

@@ -5,8 +5,12 @@ import gzip
 import numpy as np
 import pytest
 
+from panelcast.operators import joins
+from panelcast.operators.features import train_features
 from panelcast.plans import exchange
-from tests.support import rows_of, sale, write_inputs
+from panelcast.plans.store import categorized_panel
+from panelcast.schemas import PAIR
+from tests.support import executed_plan, rows_of, sale, settings, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -32,3 +36,14 @@ def test_exchanged_features_are_compressed_in_bounded_files(
     assert sum(rows) == sum(row[3] for row in totals if row[:2] == ("parquet", "train"))
     assert max(rows) <= 1000
     assert 5 * sum(map(len, files)) < sum(map(len, texts))
+
+
+def test_an_encoding_by_pair_adds_no_shuffle(spark, chain_dir, monkeypatch):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", 20_000)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        panel = categorized_panel(spark, chain_dir)
+        plain, added = (
+            executed_plan(train_features(panel, more)).count("Exchange hashpartitioning")
+            for more in (None, {"mean_enc_pair": PAIR})
+        )
+    assert added == plain
