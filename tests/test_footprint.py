@@ -47,3 +47,8 @@ def test_an_encoding_by_pair_adds_no_shuffle(spark, chain_dir, monkeypatch):
             for more in (None, {"mean_enc_pair": PAIR})
         )
     assert added == plain
+
+
+def test_tables_that_grow_with_the_catalog_are_not_broadcast(spark, chain_dir):
+    plan = executed_plan(train_features(categorized_panel(spark, chain_dir).checkpointed()))
+    assert "BroadcastHashJoin [item_id" not in plan
