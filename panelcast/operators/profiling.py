@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.functions.numbers import is_missing, nan_to_null
 from panelcast.operators.joins import union_all
 from panelcast.operators.monthly import keyed_sales, monthly_cells
+from panelcast.runtime import task_count
 from panelcast.schemas import CELL, ITEM, MONTH, NET_UNITS, ROW_COUNT, ROW_INDEX, SHOP, UNITS
 
 PER_MILLES = (1, 10, 250, 500, 750, 900, 990, 999)
@@ -89,8 +90,14 @@ def check_rows(table: DataFrame, violations: Mapping[str, Column]) -> DataFrame:
 
 
 def check_repeats(name: str, table: DataFrame) -> DataFrame:
-    """Count the rows that equal an earlier row in every column."""
-    copies = table.groupBy(*table.columns).count()
+    """Count the rows that equal an earlier row in every column.
+
+    Nearly all rows differ, so counting holds a task's whole input. They are therefore first dealt
+    by hash to as many tasks as their number calls for.
+    """
+    tasks = task_count(table.sparkSession, table.count())
+    dealt = table.withColumn("_task", F.pmod(F.hash(*table.columns), F.lit(tasks)))
+    copies = dealt.repartitionById(tasks, "_task").groupBy(*dealt.columns).count()
     return _aggregate_to_rows(copies, [_check(name, F.sum("count"), F.sum(F.col("count") - 1))])
 
 

@@ -1,11 +1,13 @@
 """How much the jobs on the dense panel write, shuffle and hold. All rows are made up."""
 
 import gzip
+import math
 
 import numpy as np
 import pytest
 
-from panelcast.operators import joins
+from panelcast import runtime
+from panelcast.operators import joins, profiling
 from panelcast.operators.features import train_features
 from panelcast.plans import exchange
 from panelcast.plans.store import categorized_panel
@@ -52,3 +54,14 @@ def test_an_encoding_by_pair_adds_no_shuffle(spark, chain_dir, monkeypatch):
 def test_tables_that_grow_with_the_catalog_are_not_broadcast(spark, chain_dir):
     plan = executed_plan(train_features(categorized_panel(spark, chain_dir).checkpointed()))
     assert "BroadcastHashJoin [item_id" not in plan
+
+
+def test_repeats_are_counted_only_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 10)
+    rows = [(key, value) for key in range(100) for value in (0.0, -0.0, math.nan, -math.nan, None)]
+    table = runtime.small_table(spark, rows + [(None, None)] * 2, "key int, value double")
+    repeats = profiling.check_repeats("repeats", table)
+    assert rows_of(repeats) == [("repeats", 502, 201)]
+    first_shuffle = executed_plan(repeats).rpartition("Exchange")[2]
+    assert f"{runtime.task_count(spark, 502)}), REPARTITION" in first_shuffle
+    assert "Aggregate" not in first_shuffle
