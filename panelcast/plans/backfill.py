@@ -67,7 +67,7 @@ class _Tables:
         self.cells.replace(sold.hint("rebalance", MONTH))
         self.shops.replace(panel.shop_months().select(MONTH, SHOP))
         self.items.replace(panel.item_months().select(MONTH, ITEM).hint("rebalance", MONTH))
-        self.panel.replace(panel.rows(LAGS).withColumn(ACTION, F.lit(KEPT)))
+        self.panel.replace(panel.rows(LAGS).withColumn(ACTION, F.lit(KEPT)), gather=False)
 
     def repair(self, late: DataFrame, moved: set[int]) -> None:
         """Bring in line with ``late`` the months that the ``moved`` months reach."""

@@ -34,8 +34,9 @@ class KeyedTable(StoredTable):
     bucket_by: Sequence[str] = ()
     buckets: int = 64
 
-    def replace(self, rows: DataFrame) -> None:
-        self._write(rows, FULL, {})
+    def replace(self, rows: DataFrame, gather: bool = True) -> None:
+        """Without ``gather``, rows are not shuffled: each partition writes a file per bucket."""
+        self._write(rows, FULL, {}, gather)
 
     def upsert(self, changes: DataFrame) -> None:
         """Insert or replace rows; ``changes`` has at most one row per key."""
@@ -85,9 +86,10 @@ class KeyedTable(StoredTable):
             return rows.hint("rebalance", _BUCKET)
         return rows.repartitionByRange(_BUCKET, *self.key)
 
-    def _write(self, rows: DataFrame, kind: str, below: Layers) -> Layers:
+    def _write(self, rows: DataFrame, kind: str, below: Layers, gather: bool = True) -> Layers:
         """Lay ``rows`` over the layers ``below``, and return the layers as they then are."""
-        rows = self._gathered(self._conform(rows).withColumn(_BUCKET, self._bucket()))
+        rows = self._conform(rows).withColumn(_BUCKET, self._bucket())
+        rows = self._gathered(rows) if gather else rows
         layers, needs, layout = dict(below), [], [*self.bucket_by, self.buckets]
         with new_version(self.folder, kind, layers=layers, needs=needs, layout=layout) as version:
             rows.write.partitionBy(_BUCKET).parquet(version.path)

@@ -7,11 +7,13 @@ import numpy as np
 import pytest
 
 from panelcast import runtime
+from panelcast.filesystem import Location
 from panelcast.operators import joins, profiling
 from panelcast.operators.features import train_features
-from panelcast.plans import exchange
+from panelcast.plans import backfill, exchange
 from panelcast.plans.store import categorized_panel
 from panelcast.schemas import PAIR
+from panelcast.sources.keyed import KeyedTable
 from tests.support import executed_plan, rows_of, sale, settings, write_inputs
 
 
@@ -24,6 +26,7 @@ def chain_dir(tmp_path_factory) -> str:
         daily_sales=[sale(*cell, 1.0) for cell in cells],
         forecast_pairs=[(item, item % 21, item) for item in range(210)],
         item_catalog=[(item, "made up", item % 7) for item in range(200)],
+        late_sales=[],
     )
 
 
@@ -65,3 +68,10 @@ def test_repeats_are_counted_only_in_tasks_of_bounded_size(spark, monkeypatch):
     first_shuffle = executed_plan(repeats).rpartition("Exchange")[2]
     assert f"{runtime.task_count(spark, 502)}), REPARTITION" in first_shuffle
     assert "Aggregate" not in first_shuffle
+
+
+def test_the_lagged_panel_is_stored_without_being_shuffled(spark, chain_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "_gathered", lambda *_: pytest.fail("The panel was shuffled."))
+    assert backfill.late_sales_lag_backfill(spark, chain_dir, tmp_path).isEmpty()
+    stored = backfill.read_lagged_panel(Location(spark, str(tmp_path)))
+    assert stored.count() == categorized_panel(spark, chain_dir).rows().count()
