@@ -81,7 +81,9 @@ def build_train_features(
 
 def _both_sides(spark: SparkSession, input_dir: str, month: int) -> dict[str, DataFrame]:
     train = derive_train_rows(spark, input_dir)
-    return {"train": train, "forecast": derive_forecast_rows(train, input_dir, month)}
+    pairs = read_input(spark, input_dir, "forecast_pairs")
+    profiles = features.PairProfiles.of(train, month, pairs)
+    return {"train": train, "forecast": derive_forecast_rows(train, input_dir, month, profiles)}
 
 
 def build_forecast_features(
